@@ -333,7 +333,11 @@ def season_batting(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def season_top_batters(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The top ``k`` batter names by runs in each season."""
-    return reports.season_top_batters(season_batting(spark, source_dir), k)
+    src = CricketSource(spark, source_dir)
+    totals = reports.season_batting(
+        src.deliveries(), src.matches(), src.lineups(), src.players(), ordered=False
+    )
+    return reports.season_top_batters(totals, k)
 
 
 def powerplay_economy(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,12 +44,17 @@ def _per_player(balls: DataFrame, role: str) -> DataFrame:
 
 
 def season_batting(
-    balls: DataFrame, matches: DataFrame, lineups: DataFrame, players: DataFrame
+    balls: DataFrame,
+    matches: DataFrame,
+    lineups: DataFrame,
+    players: DataFrame,
+    ordered: bool = True,
 ) -> DataFrame:
     """Total bat runs per cleaned batter name and season.
 
     The season comes from the match sheet. Every batter is returned, not just
-    the top scorers. Sorted by season, then runs (most first), then name.
+    the top scorers. Sorted by season, then runs (most first), then name,
+    unless ``ordered`` is false (for callers that rank or aggregate further).
     """
     per_batter = _per_player(legal_deliveries(balls), "striker")
     joined = (
@@ -57,11 +62,10 @@ def season_batting(
         .join(lineups.select(*LINEUP_KEY), LINEUP_KEY)
         .join(_names(players), "player_id")
     )
-    return (
-        joined.groupBy("player_name", "season_year")
-        .agg(F.sum("runs").alias("total_runs"))
-        .orderBy("season_year", F.col("total_runs").desc(), "player_name")
-    )
+    totals = joined.groupBy("player_name", "season_year").agg(F.sum("runs").alias("total_runs"))
+    if not ordered:
+        return totals
+    return totals.orderBy("season_year", F.col("total_runs").desc(), "player_name")
 
 
 def season_top_batters(season_rows: DataFrame, k: int = 10) -> DataFrame:
