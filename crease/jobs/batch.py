@@ -97,9 +97,7 @@ def dedupe_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_latest_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge all delivery records into a table holding the latest-published record per ball."""
     target = f"{run_folder(spark, 'upsert_latest_deliveries')}/latest"
-    merged = merge_latest(
-        CricketSource(spark, source_dir).deliveries(), target, BALL_KEY, "feed_ts", "match_id"
-    )
+    merged = merge_latest(CricketSource(spark, source_dir).deliveries(), target, BALL_KEY, "feed_ts")
     return merged.select(*DELIVERY_COLUMNS)
 
 
@@ -183,6 +181,26 @@ def dismissal_counts_by_season(spark: SparkSession, source_dir: str) -> DataFram
     return deliveries.dismissal_counts(balls, by=("season",))
 
 
+def batter_strike_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs, balls, fours, sixes and strike rate per batter id and season."""
+    return deliveries.batter_strike_rates(CricketSource(spark, source_dir).deliveries())
+
+
+def bowler_economy_by_phase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs conceded per over per bowler in the powerplay, middle and death overs."""
+    return deliveries.bowler_economy_by_phase(CricketSource(spark, source_dir).deliveries())
+
+
+def fielder_dismissals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catches, run-outs and stumpings per fielder."""
+    return deliveries.fielder_dismissals(CricketSource(spark, source_dir).deliveries())
+
+
+def team_powerplay_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs and wickets per innings in the powerplay overs."""
+    return deliveries.team_powerplay_scores(CricketSource(spark, source_dir).deliveries())
+
+
 def prepare_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the enriched delivery table and publish it as ``ball_by_ball``."""
     enriched = prepare.prepare_deliveries(CricketSource(spark, source_dir).deliveries())

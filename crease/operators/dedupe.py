@@ -39,9 +39,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_by: str) -> DataFram
     return reduced.select(*[F.col(c) if c in key else F.col(f"_best.{c}") for c in df.columns])
 
 
-def bucket_of(column: str, buckets: int) -> F.Column:
-    """A stable hash bucket of ``column`` in ``[0, buckets)``."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+def bucket_of(columns: Sequence[str], buckets: int) -> F.Column:
+    """A stable hash bucket of ``columns`` in ``[0, buckets)``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
 def merge_latest(
@@ -49,15 +49,17 @@ def merge_latest(
     target: str,
     key: Sequence[str],
     order_by: str,
-    bucket_column: str,
     buckets: int = 64,
+    bucket_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``target``, keeping the latest row per key.
 
-    The target is partitioned into hash buckets of ``bucket_column`` (a key
-    column such as ``match_id``). Only the buckets a batch touches are read,
-    merged with the batch and rewritten, by dynamic partition overwrite. The
-    merged rows are checkpointed first, which cuts their lineage from the
+    The target is partitioned into ``buckets`` hash buckets of ``bucket_by``
+    (default: the whole key, so that no bucket inherits a hot match). Only
+    the buckets a batch touches are read, merged with the batch and
+    rewritten, by dynamic partition overwrite, one file per bucket. Size
+    ``buckets`` so that one bucket holds about a gigabyte. The merged rows
+    are checkpointed before the write, which cuts their lineage from the
     files about to be replaced. Merging is idempotent and order-free: a
     re-run or a replayed batch leaves the table unchanged, and an older
     record never replaces a newer one.
@@ -66,14 +68,14 @@ def merge_latest(
     """
     spark = updates.sparkSession
     incoming = latest_per_key(updates, key, order_by).withColumn(
-        "_bucket", bucket_of(bucket_column, buckets)
+        "_bucket", bucket_of(bucket_by or key, buckets)
     )
     current = read_if_exists(spark, target)
     if current is not None:
         touched = incoming.select("_bucket").distinct()
         existing = current.join(touched, "_bucket", "left_semi").select(*incoming.columns)
         incoming = latest_per_key(existing.unionByName(incoming), key, order_by)
-    merged = incoming.checkpoint(eager=True)
+    merged = incoming.repartition("_bucket").checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -158,3 +158,80 @@ def dismissal_counts(balls: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """
     kept = legal_deliveries(balls).where(F.col("out_type").isNotNull())
     return kept.groupBy(*by, "out_type").agg(F.count(F.lit(1)).alias("frequency"))
+
+
+# Match phases by over: powerplay 1-6, middle overs 7-15, death overs 16-20.
+PHASES = (("powerplay", 1, 6), ("middle", 7, 15), ("death", 16, 20))
+
+
+def match_phase(over: str = "over_id") -> F.Column:
+    """The phase of an over: ``powerplay``, ``middle``, ``death``, or ``other`` outside 1-20."""
+    expr = None
+    for name, first, last in PHASES:
+        test = F.col(over).between(first, last)
+        expr = F.when(test, name) if expr is None else expr.when(test, name)
+    return expr.otherwise("other")
+
+
+def batter_strike_rates(balls: DataFrame) -> DataFrame:
+    """Runs, legal balls faced, fours, sixes and strike rate per batter id and season.
+
+    Strike rate is bat runs per 100 legal balls faced.
+    """
+    legal = legal_deliveries(balls)
+    return (
+        legal.groupBy("striker", "season")
+        .agg(
+            F.sum("runs_scored").alias("runs"),
+            F.count(F.lit(1)).alias("balls"),
+            F.count_if(F.col("runs_scored") == 4).alias("fours"),
+            F.count_if(F.col("runs_scored") == 6).alias("sixes"),
+        )
+        .withColumn("strike_rate", F.col("runs") * 100.0 / F.col("balls"))
+    )
+
+
+def bowler_economy_by_phase(balls: DataFrame) -> DataFrame:
+    """Runs conceded per six legal balls, per bowler and match phase, over all deliveries.
+
+    Runs conceded are bat runs plus the extras charged to the bowler
+    (``bowler_extras``), NULLs as 0; wides and no-balls add runs but not
+    balls. ``economy`` is NULL for a phase without a legal ball.
+    """
+    conceded = F.coalesce(F.col("runs_scored"), F.lit(0)) + F.coalesce(F.col("bowler_extras"), F.lit(0))
+    out = balls.groupBy("bowler", match_phase().alias("phase")).agg(
+        F.sum(legal_flag()).cast("bigint").alias("legal_balls"),
+        F.sum(conceded).cast("bigint").alias("runs_conceded"),
+    )
+    return out.withColumn(
+        "economy", F.try_divide(F.col("runs_conceded") * 6.0, F.col("legal_balls").cast("double"))
+    )
+
+
+def fielder_dismissals(balls: DataFrame) -> DataFrame:
+    """Catches, run-outs and stumpings credited to each fielder, over all deliveries."""
+    return (
+        balls.where(F.col("fielders").isNotNull())
+        .groupBy(F.col("fielders").alias("fielder"))
+        .agg(
+            F.count_if(F.col("caught") == 1).alias("catches"),
+            F.count_if(F.col("run_out") == 1).alias("run_outs"),
+            F.count_if(F.col("stumped") == 1).alias("stumpings"),
+            F.count(F.lit(1)).alias("deliveries"),
+        )
+    )
+
+
+def team_powerplay_scores(balls: DataFrame, last_over: int = 6) -> DataFrame:
+    """Runs (bat plus extras, NULLs as 0) and wickets per innings in overs 1 to ``last_over``."""
+    return (
+        balls.where(F.col("over_id") <= last_over)
+        .groupBy("match_id", "innings_no", "team_batting")
+        .agg(
+            (
+                F.coalesce(F.sum("runs_scored"), F.lit(0))
+                + F.coalesce(F.sum("extra_runs"), F.lit(0))
+            ).alias("runs"),
+            F.count("player_out").alias("wickets"),
+        )
+    )

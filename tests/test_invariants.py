@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crease.jobs import batch
 from crease.operators import deliveries as d
+from crease.operators import quality
 from crease.operators.dedupe import merge_latest, read_current
 from crease.plans import reports
 from crease.schemas import BALL_KEY
@@ -50,10 +51,13 @@ def test_toss_outcome_counts_sum_to_outcomes_with_a_winner(spark, data_root):
     assert counted == outcomes
 
 
-def test_validation_splits_every_row_once(spark, data_root, src):
-    checked = batch.validate_deliveries(spark, f"{data_root}/odd")
-    total = CricketSource(spark, f"{data_root}/odd").deliveries().count()
-    assert 0 < checked.count() < total
+def test_validation_splits_every_row_once(spark, data_root):
+    odd = CricketSource(spark, f"{data_root}/odd")
+    checked = quality.check_deliveries(odd.deliveries(), odd.matches())
+    total = odd.deliveries().count()
+    bad = quality.rejected(checked).count()
+    assert 0 < bad < total
+    assert quality.accepted(checked).count() + bad == total
 
 
 def test_results_do_not_depend_on_partitioning(spark, src):
@@ -99,25 +103,25 @@ def test_approx_quantiles_within_rank_bound(spark, data_root):
 def test_merge_latest_is_order_free_and_idempotent(spark, src):
     balls = src.deliveries().where("match_id IN (399999, 400000, 400001)")
     one = tempfile.mkdtemp(prefix="crease-merge-") + "/t"
-    merge_latest(balls, one, BALL_KEY, "feed_ts", "match_id", buckets=4)
+    merge_latest(balls, one, BALL_KEY, "feed_ts", buckets=4)
     expected = rows_of(read_current(spark, one).collect())
 
     parts = balls.randomSplit([1.0, 1.0, 1.0], seed=7)
     many = tempfile.mkdtemp(prefix="crease-merge-") + "/t"
     for part in reversed(parts):
-        merge_latest(part, many, BALL_KEY, "feed_ts", "match_id", buckets=4)
+        merge_latest(part, many, BALL_KEY, "feed_ts", buckets=4)
     assert rows_of(read_current(spark, many).collect()) == expected
 
-    merge_latest(parts[0], many, BALL_KEY, "feed_ts", "match_id", buckets=4)
+    merge_latest(parts[0], many, BALL_KEY, "feed_ts", buckets=4)
     assert rows_of(read_current(spark, many).collect()) == expected
 
 
 def test_older_record_never_replaces_newer(spark, src):
-    ball = src.deliveries().where("match_id = 400000").limit(1)
+    ball = src.deliveries().where("match_id = 400000").orderBy(*BALL_KEY, "feed_ts").limit(1)
     newer = ball.withColumn("runs_scored", F.lit(4)).withColumn(
         "feed_ts", F.col("feed_ts") + F.expr("INTERVAL 1 HOUR")
     )
     target = tempfile.mkdtemp(prefix="crease-merge-") + "/t"
-    merge_latest(newer, target, BALL_KEY, "feed_ts", "match_id")
-    merge_latest(ball.withColumn("runs_scored", F.lit(1)), target, BALL_KEY, "feed_ts", "match_id")
+    merge_latest(newer, target, BALL_KEY, "feed_ts")
+    merge_latest(ball.withColumn("runs_scored", F.lit(1)), target, BALL_KEY, "feed_ts")
     assert [r.runs_scored for r in read_current(spark, target).collect()] == [4]
