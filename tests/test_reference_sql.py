@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.jobs import batch, reference_sql, reference_sql_names
+from crease.jobs import batch, reference_sql, reference_sql_names, streams
 
 from .oracle import diff, spark_rows, sql_rows
 
@@ -15,7 +15,7 @@ SOURCES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, data_root, name, source):
     source_dir = f"{data_root}/{source}"
-    job = getattr(batch, name)
+    job = getattr(batch, name, None) or getattr(streams, name)
     cols, actual = spark_rows(job(spark, source_dir))
     want_cols, expected = sql_rows(source_dir, reference_sql(name))
     assert cols == want_cols
