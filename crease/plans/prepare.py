@@ -25,7 +25,7 @@ from crease.operators.deliveries import (
 )
 from crease.operators.matches import add_date_parts, band_win_margin, flag_toss_winner
 from crease.operators.players import prepare_lineups, prepare_players
-from crease.sources.sinks import publish, write_table
+from crease.sources.sinks import publish, write_tables
 from crease.sources.tables import CricketSource
 
 # Names the prepared tables are published under, as the report SQL expects.
@@ -81,12 +81,14 @@ def prepare_all(source: CricketSource, as_of: date | str | None = None) -> dict[
 
 
 def write_and_publish(tables: dict[str, DataFrame], out_dir: str) -> PreparedTables:
-    """Write each prepared table under ``out_dir`` and publish it under its SQL name."""
-    written = {}
-    for table, df in tables.items():
-        name = VIEW_NAMES[table]
-        written[table] = publish(write_table(df, f"{out_dir}/{name}"), name)
-    return PreparedTables(**written)
+    """Write each prepared table under ``out_dir`` and publish it under its SQL name.
+
+    The five writes are independent and run as concurrent jobs.
+    """
+    written = write_tables({VIEW_NAMES[t]: df for t, df in tables.items()}, out_dir)
+    return PreparedTables(
+        **{t: publish(written[VIEW_NAMES[t]], VIEW_NAMES[t]) for t in tables}
+    )
 
 
 def prepare_cricket_tables(

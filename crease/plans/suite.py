@@ -23,7 +23,7 @@ from crease.plans.reports import (
     top_scorers_in_wins,
     venue_scores,
 )
-from crease.sources.sinks import write_table
+from crease.sources.sinks import write_tables
 
 # A report over the published views: bat runs and balls per batting team and season.
 TEAM_SEASON_RUNS_SQL = """
@@ -61,10 +61,10 @@ def cricket_report_suite(
 ) -> DataFrame:
     """Prepare, publish and write every report; returns one row per report with its row count."""
     tables = prepare_cricket_tables(spark, source_dir, f"{out_dir}/tables", as_of)
+    written = write_tables(report_set(tables), f"{out_dir}/reports")
     summary = None
-    for name, report in report_set(tables).items():
-        written = write_table(report, f"{out_dir}/reports/{name}")
-        row = written.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+    for name, report in written.items():
+        row = report.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows"
         )
         summary = row if summary is None else summary.unionByName(row)

@@ -6,7 +6,8 @@ recomputing the plan, and a lost executor costs one task, not the job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,22 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(
+    tables: Mapping[str, DataFrame], out_dir: str, max_concurrent: int = 4
+) -> dict[str, DataFrame]:
+    """Write independent tables to ``out_dir/<name>`` as concurrent Spark jobs.
+
+    Small tables leave most executor cores idle when written one after
+    another; submitting up to ``max_concurrent`` writes at once lets the
+    scheduler fill them. Returns each table read back, by name.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
+        futures = {
+            name: pool.submit(write_table, df, f"{out_dir}/{name}") for name, df in tables.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a session view so SQL text can refer to it by ``name``."""
     df.createOrReplaceTempView(name)
