@@ -73,5 +73,4 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
-    ensure_checkpoint_dir(spark, checkpoint_root(spark))
     return f"{checkpoint_root(spark)}/crease/{job}/{uuid.uuid4().hex}"

@@ -40,6 +40,24 @@ def rows_of(records) -> Counter:
     return Counter(tuple(norm(v) for v in r) for r in records)
 
 
+# DuckDB column types and the Spark types they correspond to.
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "DECIMAL(10,0)": "decimal(10,0)",
+}
+
+
+def sql_types(source_dir: str, text: str) -> list[tuple[str, str]]:
+    rel = duck(source_dir).sql(text)
+    return [(n, DUCK_TO_SPARK.get(str(t), str(t))) for n, t in zip(rel.columns, rel.types)]
+
+
 def sql_rows(source_dir: str, text: str) -> tuple[list[str], Counter]:
     cur = duck(source_dir).execute(text)
     names = [d[0] for d in cur.description]

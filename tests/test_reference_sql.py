@@ -6,7 +6,7 @@ import pytest
 
 from crease.jobs import batch, reference_sql, reference_sql_names, streams
 
-from .oracle import diff, spark_rows, sql_rows
+from .oracle import diff, spark_rows, sql_rows, sql_types
 
 SOURCES = ["sf0.01", "odd"]
 
@@ -16,7 +16,9 @@ SOURCES = ["sf0.01", "odd"]
 def test_job_matches_reference_sql(spark, data_root, name, source):
     source_dir = f"{data_root}/{source}"
     job = getattr(batch, name, None) or getattr(streams, name)
-    cols, actual = spark_rows(job(spark, source_dir))
+    result = job(spark, source_dir)
+    cols, actual = spark_rows(result)
     want_cols, expected = sql_rows(source_dir, reference_sql(name))
     assert cols == want_cols
+    assert result.dtypes == sql_types(source_dir, reference_sql(name))
     assert actual == expected, diff(expected, actual)
