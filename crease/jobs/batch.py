@@ -94,10 +94,13 @@ def dedupe_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(unique, f"{run_folder(spark, 'dedupe_matches')}/matches")
 
 
-def upsert_latest_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_latest_deliveries(
+    spark: SparkSession, source_dir: str, buckets: int = 64
+) -> DataFrame:
     """Merge all delivery records into a table holding the latest-published record per ball."""
     target = f"{run_folder(spark, 'upsert_latest_deliveries')}/latest"
-    merged = merge_latest(CricketSource(spark, source_dir).deliveries(), target, BALL_KEY, "feed_ts")
+    balls = CricketSource(spark, source_dir).deliveries()
+    merged = merge_latest(balls, target, BALL_KEY, "feed_ts", buckets=buckets)
     return merged.select(*DELIVERY_COLUMNS)
 
 

@@ -57,12 +57,15 @@ def merge_latest(
     The target is partitioned into ``buckets`` hash buckets of ``bucket_by``
     (default: the whole key, so that no bucket inherits a hot match). Only
     the buckets a batch touches are read, merged with the batch and
-    rewritten, by dynamic partition overwrite, one file per bucket. Size
-    ``buckets`` so that one bucket holds about a gigabyte. The merged rows
-    are checkpointed before the write, which cuts their lineage from the
-    files about to be replaced. Merging is idempotent and order-free: a
-    re-run or a replayed batch leaves the table unchanged, and an older
-    record never replaces a newer one.
+    rewritten, by dynamic partition overwrite. Every task of the merge
+    writes its share of each bucket, so the write runs at full parallelism
+    and never funnels a bucket through one task; more buckets make a merge
+    touch less data at the price of more, smaller files. A table keeps the
+    bucket count it was first written with. The merged rows are
+    checkpointed before the write, which cuts their lineage from the files
+    about to be replaced. Merging is idempotent and order-free: a re-run or
+    a replayed batch leaves the table unchanged, and an older record never
+    replaces a newer one.
 
     Returns the whole target table as it stands after the merge.
     """
@@ -75,7 +78,7 @@ def merge_latest(
         touched = incoming.select("_bucket").distinct()
         existing = current.join(touched, "_bucket", "left_semi").select(*incoming.columns)
         incoming = latest_per_key(existing.unionByName(incoming), key, order_by)
-    merged = incoming.repartition("_bucket").checkpoint(eager=True)
+    merged = incoming.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

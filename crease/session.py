@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,7 +37,10 @@ def build_session(
 
     ``conf`` entries override the defaults. Jobs also run on a session built
     elsewhere; nothing in the library depends on these settings for
-    correctness.
+    correctness. On a cluster, set ``spark.sql.shuffle.partitions`` to the
+    largest shuffle's bytes over ~128 MB (tens of thousands for a full pass
+    over 100 TB of deliveries); adaptive execution coalesces the smaller
+    shuffles of the pre-aggregated reports back down.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
