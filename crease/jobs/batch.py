@@ -371,7 +371,7 @@ def powerplay_economy_by_season(spark: SparkSession, source_dir: str) -> DataFra
     """Powerplay economy per bowler name and line-up season."""
     src = CricketSource(spark, source_dir)
     econ = reports.powerplay_economy(
-        src.deliveries(), src.lineups(), src.players(), by=("season_year",)
+        src.deliveries(), src.lineups(), src.players(), by=("season_year",), ordered=False
     )
     return econ.select("player_name", "season_year", "avg_runs_per_ball", "total_wickets")
 

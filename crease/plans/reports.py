@@ -91,19 +91,20 @@ def powerplay_economy(
     last_over: int = 6,
     min_balls: int = 1,
     by: tuple[str, ...] = (),
+    ordered: bool = True,
 ) -> DataFrame:
     """Mean bat runs per legal powerplay ball and a wicket-flag count per bowler name.
 
     ``total_wickets`` counts non-NULL ``bowler_wicket`` values, 0s included,
     so it counts flagged balls rather than wickets. ``by`` adds line-up
     columns (such as ``season_year``) to the grouping. Sorted by mean, then
-    ``total_wickets`` (most first), then name.
+    ``total_wickets`` (most first), then name, unless ``ordered`` is false.
     """
     per_bowler = _per_player(powerplay_deliveries(balls, last_over), "bowler")
     joined = per_bowler.join(lineups.select(*LINEUP_KEY, *by), LINEUP_KEY).join(
         _names(players), "player_id"
     )
-    return (
+    economy = (
         joined.groupBy("player_name", *by)
         .agg(
             safe_ratio(F.sum("runs"), F.sum("scored")).alias("avg_runs_per_ball"),
@@ -112,7 +113,11 @@ def powerplay_economy(
         )
         .where(F.col("_balls") >= min_balls)
         .drop("_balls")
-        .orderBy(F.col("avg_runs_per_ball").asc(), F.col("total_wickets").desc(), "player_name")
+    )
+    if not ordered:
+        return economy
+    return economy.orderBy(
+        F.col("avg_runs_per_ball").asc(), F.col("total_wickets").desc(), "player_name"
     )
 
 
