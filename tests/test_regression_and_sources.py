@@ -101,3 +101,15 @@ def test_to_local_refuses_large_results(spark):
 
 def test_read_if_exists(spark):
     assert read_if_exists(spark, tempfile.mkdtemp(prefix="crease-none-") + "/missing") is None
+
+
+def test_preview_and_columns(spark, data_root):
+    from crease.sources.sinks import preview
+    from crease.sources.tables import CricketSource
+
+    balls = CricketSource(spark, f"{data_root}/sf0.001").deliveries()
+    ordered = balls.orderBy("match_id", "innings_no", "over_id", "ball_id", "ball_ts", "feed_ts")
+    first = preview(ordered, 5).collect()
+    assert len(first) == 5
+    assert first == ordered.limit(5).collect()
+    assert balls.columns == DELIVERY_SCHEMA.fieldNames()
