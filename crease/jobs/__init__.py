@@ -10,14 +10,14 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference SQL text of job ``name``, or None when it has none."""
+def expected_sql(name: str) -> str | None:
+    """The expected-result SQL of job ``name``, or None when it has none."""
     path = resources.files(__package__) / f"{name}.sql"
     return path.read_text() if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all jobs that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of all jobs that have expected-result SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

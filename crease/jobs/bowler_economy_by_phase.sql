@@ -1,4 +1,4 @@
--- bowler_economy_by_phase: reference result in DuckDB SQL over the raw tables.
+-- bowler_economy_by_phase: expected result, in DuckDB SQL over the raw tables.
 SELECT bowler, phase, legal_balls, runs_conceded,
   CASE WHEN legal_balls = 0 THEN NULL ELSE runs_conceded * 6.0 / legal_balls END AS economy
 FROM (

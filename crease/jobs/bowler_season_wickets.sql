@@ -1,4 +1,4 @@
--- bowler_season_wickets: reference result in DuckDB SQL over the raw tables.
+-- bowler_season_wickets: expected result, in DuckDB SQL over the raw tables.
 SELECT bowler, season,
   CAST(SUM(CASE WHEN bowler_wicket = 1 THEN 1 ELSE 0 END) AS BIGINT) AS wickets,
   COUNT(*) AS deliveries,

@@ -1,3 +1,3 @@
--- clean_player_names: reference result in DuckDB SQL over the raw tables.
+-- clean_player_names: expected result, in DuckDB SQL over the raw tables.
 SELECT player_sk, player_id, lower(regexp_replace(player_name, '[^a-zA-Z0-9 ]', '', 'g')) AS player_name
 FROM players

@@ -1,2 +1,2 @@
--- dedupe_deliveries: reference result in DuckDB SQL over the raw tables.
+-- dedupe_deliveries: expected result, in DuckDB SQL over the raw tables.
 SELECT DISTINCT * FROM ball_by_ball

@@ -1,4 +1,4 @@
--- deliveries_without_lineup: reference result in DuckDB SQL over the raw tables.
+-- deliveries_without_lineup: expected result, in DuckDB SQL over the raw tables.
 SELECT match_id, role, player_id, COUNT(*) AS deliveries
 FROM (SELECT match_id, 'striker' AS role, striker AS player_id FROM ball_by_ball
       UNION ALL

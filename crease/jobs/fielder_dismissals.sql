@@ -1,4 +1,4 @@
--- fielder_dismissals: reference result in DuckDB SQL over the raw tables.
+-- fielder_dismissals: expected result, in DuckDB SQL over the raw tables.
 SELECT fielders AS fielder,
   CAST(SUM(CASE WHEN caught = 1 THEN 1 ELSE 0 END) AS BIGINT) AS catches,
   CAST(SUM(CASE WHEN run_out = 1 THEN 1 ELSE 0 END) AS BIGINT) AS run_outs,

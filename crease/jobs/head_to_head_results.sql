@@ -1,4 +1,4 @@
--- head_to_head_results: reference result in DuckDB SQL over the raw tables.
+-- head_to_head_results: expected result, in DuckDB SQL over the raw tables.
 SELECT team_a, team_b, COUNT(*) AS matches,
   CAST(SUM(CASE WHEN match_winner = team_a THEN 1 ELSE 0 END) AS BIGINT) AS team_a_wins,
   CAST(SUM(CASE WHEN match_winner = team_b THEN 1 ELSE 0 END) AS BIGINT) AS team_b_wins,

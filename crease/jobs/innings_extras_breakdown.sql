@@ -1,4 +1,4 @@
--- innings_extras_breakdown: reference result in DuckDB SQL over the raw tables.
+-- innings_extras_breakdown: expected result, in DuckDB SQL over the raw tables.
 SELECT match_id, innings_no,
   CAST(coalesce(SUM(wides), 0) AS BIGINT) AS wides, CAST(coalesce(SUM(noballs), 0) AS BIGINT) AS noballs,
   CAST(coalesce(SUM(legbyes), 0) AS BIGINT) AS legbyes, CAST(coalesce(SUM(byes), 0) AS BIGINT) AS byes,

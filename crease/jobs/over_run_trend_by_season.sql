@@ -1,4 +1,4 @@
--- over_run_trend_by_season: reference result in DuckDB SQL over the raw tables.
+-- over_run_trend_by_season: expected result, in DuckDB SQL over the raw tables.
 SELECT season,
   CASE WHEN isnan(regr_intercept(runs_scored, over_id)) THEN NULL ELSE regr_intercept(runs_scored, over_id) END AS intercept,
   CASE WHEN isnan(regr_slope(runs_scored, over_id)) THEN NULL ELSE regr_slope(runs_scored, over_id) END AS slope,

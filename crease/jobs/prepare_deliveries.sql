@@ -1,4 +1,4 @@
--- prepare_deliveries: reference result in DuckDB SQL over the raw tables.
+-- prepare_deliveries: expected result, in DuckDB SQL over the raw tables.
 SELECT match_id, over_id, ball_id, innings_no, team_batting, team_bowling, striker_batting_position,
   extra_type, runs_scored, extra_runs, wides, legbyes, byes, noballs, penalty, bowler_extras, out_type,
   caught, bowled, run_out, CASE lbw WHEN 1 THEN true WHEN 0 THEN false END AS lbw, stumped, caught_and_bowled, hit_wicket, retired_hurt, obstructingfeild,

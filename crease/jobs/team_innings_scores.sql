@@ -1,4 +1,4 @@
--- team_innings_scores: reference result in DuckDB SQL over the raw tables.
+-- team_innings_scores: expected result, in DuckDB SQL over the raw tables.
 SELECT match_id, innings_no, team_batting,
   CAST(coalesce(SUM(runs_scored), 0) + coalesce(SUM(extra_runs), 0) AS BIGINT) AS runs,
   COUNT(player_out) AS wickets,

@@ -1,4 +1,4 @@
--- validate_deliveries: reference result in DuckDB SQL over the raw tables.
+-- validate_deliveries: expected result, in DuckDB SQL over the raw tables.
 SELECT match_id, innings_no, over_id, ball_id, feed_ts, reason FROM (
   SELECT b.*,
     CASE

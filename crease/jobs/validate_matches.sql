@@ -1,4 +1,4 @@
--- validate_matches: reference result in DuckDB SQL over the raw tables.
+-- validate_matches: expected result, in DuckDB SQL over the raw tables.
 SELECT match_sk, match_id, reason FROM (
   SELECT *,
     CASE

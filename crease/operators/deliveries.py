@@ -4,8 +4,8 @@ Deliveries are the fact table and the only one that grows to billions of
 rows, with one match able to hold a large share of them. Every operator here
 is therefore either a narrow filter/projection or an aggregation that Spark
 combines map-side before the shuffle, so a hot match never lands whole in one
-task. The running total, which the published workload expresses as a window
-over each innings, is computed on per-over sums instead and joined back.
+task. The running total, defined as a window over each innings ordered by
+over, is computed on per-over sums instead and joined back.
 """
 
 from __future__ import annotations

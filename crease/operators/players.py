@@ -1,8 +1,8 @@
 """Operators on players and line-ups.
 
-Name cleaning, skill filling and batting style follow the published rules
-to the letter, including the parts that look like mistakes: names are not
-trimmed, and the ``left`` test is case-sensitive.
+Name cleaning, skill filling and batting style follow the report
+definitions to the letter, including the parts that look like mistakes:
+names are not trimmed, and the ``left`` test is case-sensitive.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def clean_player_names(players: DataFrame) -> DataFrame:
     """Rewrite ``player_name``: keep ASCII letters, digits and spaces, then lower-case.
 
     Different players whose cleaned names are equal merge in name-keyed
-    reports; that is the published behaviour.
+    reports; that is how the reports are defined.
     """
     return players.withColumn("player_name", clean_name("player_name"))
 

@@ -1,6 +1,6 @@
 """Preparing the five cricket tables the reports read, and publishing them for SQL.
 
-Order follows the published workload: deliveries are cut to legal balls,
+Preparation order: deliveries are cut to legal balls,
 given the running total and the high-impact flag; match sheets get date
 parts, margin band and toss flag; players get cleaned names, filled skills
 and batting style; line-ups get veteran status and years since the row's

@@ -1,16 +1,16 @@
-"""The published report set and the chart tables drawn from it.
+"""The standard report set and the chart tables drawn from it.
 
 Each report joins legal deliveries to match sheets, line-ups and players.
-The published SQL joins every delivery first and aggregates after; here each
-report aggregates the deliveries per ``(match_id, player)`` (or per match)
-*before* the joins. Sums and counts distribute over the join, so the result
+Written as plain SQL, a report joins every delivery first and aggregates
+after; here each report aggregates the deliveries per ``(match_id, player)``
+(or per match) *before* the joins. Sums and counts distribute over the join, so the result
 is the same, repeated line-up or match rows multiplying exactly as they do
 in the join-first plan, but the shuffle carries one row per player and match
 instead of one per ball, and a hot match is combined map-side rather than
 sent to one reducer.
 
 Reports group by the cleaned player name, so different players whose
-cleaned names are equal merge; that is the published behaviour.
+cleaned names are equal merge; that is how these reports are defined.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Reading the cricket tables.
 
-Two ways in, as the published workload does: Parquet (the default, with
-column pruning and filter pushdown into the scan) and CSV with a header.
-A declared schema is always bound by position and every value that does not
-fit its declared type becomes NULL instead of failing the job.
+Two ways in: Parquet (the default, with column pruning and filter pushdown
+into the scan) and CSV with a header. A declared schema is always bound by
+position and every value that does not fit its declared type becomes NULL
+instead of failing the job.
 """
 
 from __future__ import annotations

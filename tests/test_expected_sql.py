@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns exactly the rows the SQL returns (as a multiset)."""
+"""Every job with expected-result SQL returns exactly the rows the SQL returns (as a multiset)."""
 
 from __future__ import annotations
 
 import pytest
 
-from crease.jobs import batch, reference_sql, reference_sql_names, streams
+from crease.jobs import batch, expected_sql, expected_sql_names, streams
 
 from .oracle import diff, spark_rows, sql_rows, sql_types
 
@@ -12,13 +12,13 @@ SOURCES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("source", SOURCES)
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, data_root, name, source):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_job_matches_expected_sql(spark, data_root, name, source):
     source_dir = f"{data_root}/{source}"
     job = getattr(batch, name, None) or getattr(streams, name)
     result = job(spark, source_dir)
     cols, actual = spark_rows(result)
-    want_cols, expected = sql_rows(source_dir, reference_sql(name))
+    want_cols, expected = sql_rows(source_dir, expected_sql(name))
     assert cols == want_cols
-    assert result.dtypes == sql_types(source_dir, reference_sql(name))
+    assert result.dtypes == sql_types(source_dir, expected_sql(name))
     assert actual == expected, diff(expected, actual)
