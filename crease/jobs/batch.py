@@ -204,6 +204,11 @@ def team_powerplay_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.team_powerplay_scores(CricketSource(spark, source_dir).deliveries())
 
 
+def bowler_extras_conceded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wides, no-balls and extra runs charged per bowler and season."""
+    return deliveries.bowler_extras_conceded(CricketSource(spark, source_dir).deliveries())
+
+
 def prepare_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the enriched delivery table and publish it as ``ball_by_ball``."""
     enriched = prepare.prepare_deliveries(CricketSource(spark, source_dir).deliveries())
@@ -404,6 +409,12 @@ def venue_innings_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.venue_innings_averages(src.deliveries(), src.matches())
 
 
+def venue_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fours, sixes and boundary share of legal balls per venue and season."""
+    src = CricketSource(spark, source_dir)
+    return reports.venue_boundaries(src.deliveries(), src.matches())
+
+
 def season_batting_by_player(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bat runs and balls faced per batter id and season."""
     src = CricketSource(spark, source_dir)

@@ -235,3 +235,22 @@ def team_powerplay_scores(balls: DataFrame, last_over: int = 6) -> DataFrame:
             F.count("player_out").alias("wickets"),
         )
     )
+
+
+def bowler_extras_conceded(balls: DataFrame) -> DataFrame:
+    """Wides and no-balls bowled, and extra runs charged, per bowler and season.
+
+    Over all deliveries; ``wide_balls`` and ``no_balls`` count deliveries
+    whose ``wides`` or ``noballs`` runs are positive, and the run columns
+    sum those runs and ``bowler_extras`` with NULLs skipped (0 when none).
+    """
+    def total(c: str) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"{c}_runs")
+
+    return balls.groupBy("bowler", "season").agg(
+        F.count_if(F.col("wides") > 0).alias("wide_balls"),
+        F.count_if(F.col("noballs") > 0).alias("no_balls"),
+        total("wides"),
+        total("noballs"),
+        total("bowler_extras"),
+    )

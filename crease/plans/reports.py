@@ -212,6 +212,32 @@ def venue_innings_averages(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def venue_boundaries(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Fours, sixes and legal balls per venue and season, with the boundary share of balls.
+
+    Each legal delivery joins its match sheet (repeated sheets multiply, as in
+    every report); deliveries are first counted per match so only one row per
+    match meets the join.
+    """
+    per_match = legal_deliveries(balls).groupBy("match_id").agg(
+        F.count_if(F.col("runs_scored") == 4).alias("fours"),
+        F.count_if(F.col("runs_scored") == 6).alias("sixes"),
+        F.count(F.lit(1)).alias("balls"),
+    )
+    return (
+        per_match.join(matches.select("match_id", "venue_name", "season_year"), "match_id")
+        .groupBy("venue_name", "season_year")
+        .agg(
+            F.sum("fours").alias("fours"),
+            F.sum("sixes").alias("sixes"),
+            F.sum("balls").alias("legal_balls"),
+        )
+        .withColumn(
+            "boundary_share", (F.col("fours") + F.col("sixes")) / F.col("legal_balls")
+        )
+    )
+
+
 def season_batting_by_player(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Bat runs and balls faced per batter id and season, so namesakes stay apart."""
     per_batter = _per_player(legal_deliveries(balls), "striker")
@@ -281,6 +307,7 @@ __all__ = [
     "season_batting_by_player",
     "season_top_batters",
     "top_scorers_in_wins",
+    "venue_boundaries",
     "venue_innings_averages",
     "venue_scores",
     "veteran_run_share",
