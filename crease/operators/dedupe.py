@@ -17,11 +17,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import re
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.sources.sinks import read_if_exists
 
+# A data file of a merge target: <target>/_version=<n>/_bucket=<b>/<file>.
+_VERSIONED_FILE = re.compile(r"/_version=(\d+)/_bucket=(\d+)/[^/]+$")
+
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Distinct rows over all columns, NULL equal to NULL."""
@@ -44,6 +50,31 @@ def bucket_of(columns: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
+def _latest_versions(current: DataFrame) -> dict[int, int]:
+    """For each bucket of a merge target, the newest version that holds it.
+
+    Read from the table's file listing (the one Spark plans the scan
+    with), not from its rows.
+    """
+    latest: dict[int, int] = {}
+    for path in current.inputFiles():
+        found = _VERSIONED_FILE.search(path)
+        if found:
+            version, bucket = int(found.group(1)), int(found.group(2))
+            latest[bucket] = max(latest.get(bucket, version), version)
+    return latest
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current rows of a table written by ``merge_latest``.
+
+    Each bucket is read from its newest version only; older versions are
+    pruned by partition filters and a semi-join on ``(bucket, version)``,
+    whose right side has one row per bucket.
+    """
+    return read_current_with_buckets(spark, target).drop("_bucket")
+
+
 def merge_latest(
     updates: DataFrame,
     target: str,
@@ -52,42 +83,52 @@ def merge_latest(
     buckets: int = 64,
     bucket_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Upsert ``updates`` into the Parquet table at ``target``, keeping the latest row per key.
-
-    The target is partitioned into ``buckets`` hash buckets of ``bucket_by``
-    (default: the whole key, so that no bucket inherits a hot match). Only
-    the buckets a batch touches are read, merged with the batch and
-    rewritten, by dynamic partition overwrite. Every task of the merge
-    writes its share of each bucket, so the write runs at full parallelism
-    and never funnels a bucket through one task; more buckets make a merge
-    touch less data at the price of more, smaller files. A table keeps the
-    bucket count it was first written with. The merged rows are
-    checkpointed before the write, which cuts their lineage from the files
-    about to be replaced. Merging is idempotent and order-free: a re-run or
-    a replayed batch leaves the table unchanged, and an older record never
-    replaces a newer one.
-
-    Returns the whole target table as it stands after the merge.
+    """Upsert ``updates`` into the table at ``target``, keeping the latest row per key.
+
+    The table is split into ``buckets`` hash buckets of ``bucket_by``
+    (default: the whole key, so that no bucket inherits a hot match). A
+    merge reads the current rows of the buckets the batch touches, reduces
+    them with the batch, and writes those buckets as a new version
+    (``_version=N/_bucket=B``); readers take each bucket's newest version.
+    Nothing is overwritten or deleted, so a merge that fails part way
+    leaves the previous version in force. Every task of the merge writes
+    its share of each bucket, so the write runs at full parallelism; more
+    buckets make a merge touch less data at the price of more files. A
+    table keeps the bucket count it was first written with, and one writer
+    merges into a table at a time. Merging is idempotent and order-free: a
+    re-run or a replayed batch leaves the current rows unchanged, and an
+    older record never replaces a newer one.
+
+    Returns the current rows of the table after the merge.
     """
     spark = updates.sparkSession
     incoming = latest_per_key(updates, key, order_by).withColumn(
         "_bucket", bucket_of(bucket_by or key, buckets)
     )
-    current = read_if_exists(spark, target)
-    if current is not None:
+    # Versions only grow; the clock keeps a retried merge off the folder of a
+    # failed attempt.
+    version = time.time_ns()
+    if read_if_exists(spark, target) is not None:
+        newest = max(_latest_versions(spark.read.parquet(target)).values(), default=-1)
+        version = max(version, newest + 1)
         touched = incoming.select("_bucket").distinct()
-        existing = current.join(touched, "_bucket", "left_semi").select(*incoming.columns)
+        existing = (
+            read_current_with_buckets(spark, target)
+            .join(touched, "_bucket", "left_semi")
+            .select(*incoming.columns)
+        )
         incoming = latest_per_key(existing.unionByName(incoming), key, order_by)
     merged = incoming.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(target)
-    )
+    merged.write.partitionBy("_bucket").parquet(f"{target}/_version={version}")
     return read_current(spark, target)
 
 
-def read_current(spark, target: str) -> DataFrame:
-    """The rows of a table written by ``merge_latest``, without its bucket column."""
-    return spark.read.parquet(target).drop("_bucket")
+def read_current_with_buckets(spark: SparkSession, target: str) -> DataFrame:
+    """``read_current`` keeping the ``_bucket`` column, for merging."""
+    current = spark.read.parquet(target)
+    latest = _latest_versions(current)
+    newest = spark.createDataFrame(
+        [(b, v) for b, v in latest.items()], "_bucket int, _version long"
+    )
+    live = current.where(F.col("_version").isin(sorted(set(latest.values()))))
+    return live.join(F.broadcast(newest), ["_bucket", "_version"], "left_semi").drop("_version")

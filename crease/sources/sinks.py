@@ -17,9 +17,13 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    By default the write fails if ``path`` already holds data, so nothing
+    written before is ever replaced; jobs write to fresh folders.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -31,3 +31,11 @@ def spark():
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="crease-tests-"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def handmade_root(spark) -> str:
+    """A source folder holding the small hand-built tables of ``tests/fixtures.py``."""
+    from . import fixtures
+
+    return fixtures.write_source(spark, tempfile.mkdtemp(prefix="crease-handmade-"))

@@ -8,10 +8,20 @@ same shapes as with real tables.
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.schemas import DELIVERY_SCHEMA, LINEUP_SCHEMA, MATCH_SCHEMA, PLAYER_SCHEMA, TEAM_SCHEMA
+from crease.schemas import (
+    CAR_SCHEMA,
+    DELIVERY_SCHEMA,
+    LINEUP_SCHEMA,
+    MATCH_SCHEMA,
+    PLAYER_SCHEMA,
+    TEAM_SCHEMA,
+)
 
 
 def frame(spark: SparkSession, schema, rows: list[dict]) -> DataFrame:
@@ -85,14 +95,34 @@ def teams(spark: SparkSession) -> DataFrame:
     return frame(spark, TEAM_SCHEMA, rows)
 
 
+def cars(spark: SparkSession) -> DataFrame:
+    # Made-up car models: a NULL mpg, a NULL hp, and a cylinder group with one point.
+    rows = [
+        dict(model_id=1, model_name="A", mpg=30.0, cyl=4, hp=60.0),
+        dict(model_id=2, model_name="B", mpg=25.0, cyl=4, hp=90.0),
+        dict(model_id=3, model_name="C", mpg=None, cyl=6, hp=120.0),
+        dict(model_id=4, model_name="D", mpg=18.0, cyl=6, hp=None),
+        dict(model_id=5, model_name="E", mpg=15.0, cyl=8, hp=200.0),
+        dict(model_id=6, model_name="E", mpg=16.5, cyl=6, hp=150.0),
+    ]
+    base = dict(disp=1.0, drat=1.0, wt=1.0, qsec=1.0, vs=0, am=0, gear=4, carb=1)
+    return frame(spark, CAR_SCHEMA, [{**base, **r} for r in rows])
+
+
 def write_source(spark: SparkSession, folder: str) -> str:
-    """Write the fixture tables as a source folder of Parquet files."""
+    """Write the fixture tables into ``folder`` as single Parquet files named like real tables."""
+    staging = tempfile.mkdtemp(prefix="crease-fixture-")
+    # UTC-adjusted microsecond timestamps, as in the real tables.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     for df, name in [
         (deliveries(spark), "ball_by_ball"),
         (matches(spark), "match_info"),
         (players(spark), "players"),
         (lineups(spark), "player_match"),
         (teams(spark), "teams"),
+        (cars(spark), "car_models"),
     ]:
-        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        df.coalesce(1).write.parquet(f"{staging}/{name}")
+        (part,) = glob.glob(f"{staging}/{name}/part-*.parquet")
+        shutil.copyfile(part, f"{folder}/{name}.parquet")
     return folder

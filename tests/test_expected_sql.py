@@ -8,13 +8,17 @@ from crease.jobs import batch, expected_sql, expected_sql_names, streams
 
 from .oracle import diff, spark_rows, sql_rows, sql_types
 
-SOURCES = ["sf0.01", "odd"]
+# Two scales of the test tables, their odd copy, and the small hand-built tables.
+SOURCES = ["sf0.01", "odd", "handmade"]
 
 
 @pytest.mark.parametrize("source", SOURCES)
 @pytest.mark.parametrize("name", expected_sql_names())
-def test_job_matches_expected_sql(spark, data_root, name, source):
-    source_dir = f"{data_root}/{source}"
+def test_job_matches_expected_sql(spark, data_root, request, name, source):
+    if source == "handmade":
+        source_dir = request.getfixturevalue("handmade_root")
+    else:
+        source_dir = f"{data_root}/{source}"
     job = getattr(batch, name, None) or getattr(streams, name)
     result = job(spark, source_dir)
     cols, actual = spark_rows(result)
