@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 # Characters kept by name cleaning: ASCII letters, digits and the space.
 NAME_DROP_PATTERN = "[^a-zA-Z0-9 ]"
 
+# Report thresholds: a ball is high impact above 6 runs including extras; the
+# powerplay runs through over 6; a winning margin is Medium from 50 and High
+# from 100 (runs or wickets alike); a player is a veteran from age 35.
+HIGH_IMPACT_RUNS = 6
+POWERPLAY_LAST_OVER = 6
+MEDIUM_MARGIN = 50
+HIGH_MARGIN = 100
+VETERAN_AGE = 35
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,7 +52,7 @@ def is_high_impact(wicket_is_true: Column) -> Column:
     the other test holds. A plain six without extras does not qualify.
     """
     return F.coalesce(
-        ((F.col("runs_scored") + F.col("extra_runs")) > 6) | wicket_is_true,
+        ((F.col("runs_scored") + F.col("extra_runs")) > HIGH_IMPACT_RUNS) | wicket_is_true,
         F.lit(False),
     )
 
@@ -65,7 +74,9 @@ def batting_style(hand: str | Column = "batting_hand") -> Column:
     return F.when(col(hand).contains("left"), "Left-Handed").otherwise("Right-Handed")
 
 
-def win_margin_band(margin: str | Column = "win_margin", medium: int = 50, high: int = 100) -> Column:
+def win_margin_band(
+    margin: str | Column = "win_margin", medium: int = MEDIUM_MARGIN, high: int = HIGH_MARGIN
+) -> Column:
     """``High`` from ``high``, ``Medium`` from ``medium``, else ``Low`` (NULL included)."""
     m = col(margin)
     return (
@@ -80,7 +91,7 @@ def exactly_equal(a: str | Column, b: str | Column) -> Column:
     return F.coalesce(col(a) == col(b), F.lit(False))
 
 
-def veteran_status(age: str | Column = "age_as_on_match", min_age: int = 35) -> Column:
+def veteran_status(age: str | Column = "age_as_on_match", min_age: int = VETERAN_AGE) -> Column:
     """``Veteran`` from ``min_age`` on, else ``Non-Veteran`` (NULL ages included)."""
     return F.when(col(age) >= min_age, "Veteran").otherwise("Non-Veteran")
 

@@ -64,21 +64,20 @@ def load_teams(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write accepted deliveries to a clean table and rejected ones, with reason, to quarantine."""
+    """Write accepted deliveries to a clean table and rejected ones, with reason, to quarantine.
+
+    Both are partitions of one table written in a single pass.
+    """
     src = CricketSource(spark, source_dir)
     checked = quality.check_deliveries(src.deliveries(), src.matches())
-    out = run_folder(spark, "validate_deliveries")
-    write_table(quality.accepted(checked), f"{out}/clean")
-    bad = write_table(quality.rejected(checked), f"{out}/quarantine")
+    _, bad = quality.write_checked(checked, f"{run_folder(spark, 'validate_deliveries')}/deliveries")
     return bad.select("match_id", "innings_no", "over_id", "ball_id", "feed_ts", "reason")
 
 
 def validate_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write accepted match sheets to a clean table and rejected ones to quarantine."""
     checked = quality.check_matches(CricketSource(spark, source_dir).matches())
-    out = run_folder(spark, "validate_matches")
-    write_table(quality.accepted(checked), f"{out}/clean")
-    bad = write_table(quality.rejected(checked), f"{out}/quarantine")
+    _, bad = quality.write_checked(checked, f"{run_folder(spark, 'validate_matches')}/matches")
     return bad.select("match_sk", "match_id", "reason")
 
 

@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.columns import flag_to_bool, is_high_impact, is_legal, legal_flag
+from crease.functions.columns import (
+    POWERPLAY_LAST_OVER,
+    flag_to_bool,
+    is_high_impact,
+    is_legal,
+    legal_flag,
+)
 
 INNINGS = ["match_id", "innings_no"]
 OVER = ["match_id", "innings_no", "over_id"]
@@ -38,7 +44,7 @@ def lbw_deliveries(balls: DataFrame) -> DataFrame:
     return balls.where(test)
 
 
-def powerplay_deliveries(balls: DataFrame, last_over: int = 6) -> DataFrame:
+def powerplay_deliveries(balls: DataFrame, last_over: int = POWERPLAY_LAST_OVER) -> DataFrame:
     """Legal deliveries with ``over_id <= last_over`` (no lower bound)."""
     return legal_deliveries(balls).where(F.col("over_id") <= last_over)
 
@@ -222,7 +228,9 @@ def fielder_dismissals(balls: DataFrame) -> DataFrame:
     )
 
 
-def team_powerplay_scores(balls: DataFrame, last_over: int = 6) -> DataFrame:
+def team_powerplay_scores(
+    balls: DataFrame, last_over: int = POWERPLAY_LAST_OVER
+) -> DataFrame:
     """Runs (bat plus extras, NULLs as 0) and wickets per innings in overs 1 to ``last_over``."""
     return (
         balls.where(F.col("over_id") <= last_over)

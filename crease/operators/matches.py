@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import exactly_equal, win_margin_band
+from crease.functions.columns import (
+    HIGH_MARGIN,
+    MEDIUM_MARGIN,
+    exactly_equal,
+    win_margin_band,
+)
 
 
 def add_date_parts(matches: DataFrame) -> DataFrame:
@@ -24,7 +29,9 @@ def add_date_parts(matches: DataFrame) -> DataFrame:
     )
 
 
-def band_win_margin(matches: DataFrame, medium: int = 50, high: int = 100) -> DataFrame:
+def band_win_margin(
+    matches: DataFrame, medium: int = MEDIUM_MARGIN, high: int = HIGH_MARGIN
+) -> DataFrame:
     """Add ``win_margin_category``: High, Medium or Low.
 
     ``win_type`` is ignored, so margins in runs and in wickets band alike, and

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import batting_style, clean_name, veteran_status
+from crease.functions.columns import VETERAN_AGE, batting_style, clean_name, veteran_status
 
 
 def clean_player_names(players: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def prepare_players(players: DataFrame) -> DataFrame:
     return add_batting_style(fill_unknown_skills(clean_player_names(players)))
 
 
-def flag_veterans(lineups: DataFrame, min_age: int = 35) -> DataFrame:
+def flag_veterans(lineups: DataFrame, min_age: int = VETERAN_AGE) -> DataFrame:
     """Add ``veteran_status``: Veteran from ``min_age`` on match day, else Non-Veteran."""
     return lineups.withColumn("veteran_status", veteran_status("age_as_on_match", min_age))
 

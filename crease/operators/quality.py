@@ -1,8 +1,8 @@
 """Record checks: accept what the reports can use, quarantine the rest with a reason.
 
 Each row gets the first rule it fails, or NULL when it passes every rule,
-in a single projection; the caller splits accepted and rejected rows on
-that column, so each input row lands in exactly one of the two.
+in a single projection, so each input row lands in exactly one of the two
+outcomes. ``write_checked`` stores both in one pass over the input.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.columns import exactly_equal
+from crease.sources.sinks import write_table
 
 
 def check_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
@@ -66,3 +67,17 @@ def accepted(checked: DataFrame) -> DataFrame:
 def rejected(checked: DataFrame) -> DataFrame:
     """Rows that failed a rule, with their ``reason``."""
     return checked.where(F.col("reason").isNotNull())
+
+
+def write_checked(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write checked rows once, partitioned into ``status=clean`` and ``status=quarantine``.
+
+    One scan of the input feeds both tables. Returns the clean table
+    (without ``reason``) and the quarantine table (with it); each reads only
+    its own partition.
+    """
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    table = write_table(checked.withColumn("status", status), path, partition_by=["status"])
+    clean = table.where(F.col("status") == "clean").drop("status", "reason")
+    quarantine = table.where(F.col("status") == "quarantine").drop("status")
+    return clean, quarantine

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import (
+    POWERPLAY_LAST_OVER,
+    VETERAN_AGE,
     batting_style,
     clean_name,
     safe_ratio,
@@ -88,7 +90,7 @@ def powerplay_economy(
     balls: DataFrame,
     lineups: DataFrame,
     players: DataFrame,
-    last_over: int = 6,
+    last_over: int = POWERPLAY_LAST_OVER,
     min_balls: int = 1,
     by: tuple[str, ...] = (),
     ordered: bool = True,
@@ -261,7 +263,9 @@ def batting_style_runs(balls: DataFrame, lineups: DataFrame, players: DataFrame)
     )
 
 
-def veteran_run_share(balls: DataFrame, lineups: DataFrame, min_age: int = 35) -> DataFrame:
+def veteran_run_share(
+    balls: DataFrame, lineups: DataFrame, min_age: int = VETERAN_AGE
+) -> DataFrame:
     """Bat runs and balls faced by veteran and non-veteran batters per line-up season."""
     per_batter = _per_player(legal_deliveries(balls), "striker")
     status = lineups.select(

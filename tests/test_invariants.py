@@ -58,6 +58,11 @@ def test_validation_splits_every_row_once(spark, data_root):
     bad = quality.rejected(checked).count()
     assert 0 < bad < total
     assert quality.accepted(checked).count() + bad == total
+    clean, quarantine = quality.write_checked(checked, tempfile.mkdtemp(prefix="crease-q-") + "/t")
+    assert clean.columns == odd.deliveries().columns
+    assert quarantine.columns == odd.deliveries().columns + ["reason"]
+    assert (clean.count(), quarantine.count()) == (total - bad, bad)
+    assert rows_of(quarantine.collect()) == rows_of(quality.rejected(checked).collect())
 
 
 def test_results_do_not_depend_on_partitioning(spark, src):
