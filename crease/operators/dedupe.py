@@ -118,8 +118,10 @@ def merge_latest(
             .select(*incoming.columns)
         )
         incoming = latest_per_key(existing.unionByName(incoming), key, order_by)
-    merged = incoming.checkpoint(eager=True)
-    merged.write.partitionBy("_bucket").parquet(f"{target}/_version={version}")
+    # The new version goes to a folder no reader of this plan touches, and
+    # the versions it reads are never changed, so the lineage is safe to
+    # recompute after a lost executor; no checkpoint is needed.
+    incoming.write.partitionBy("_bucket").parquet(f"{target}/_version={version}")
     return read_current(spark, target)
 
 
