@@ -18,6 +18,12 @@ from crease.streaming import feed as f
 
 FEED_FILE = "ball_by_ball.parquet"
 
+# Hash buckets of each keyed result table: live aggregates hold one row per
+# innings, dismissal type or match-hour, far fewer than the one row per ball
+# of the latest-record table.
+AGGREGATE_BUCKETS = 8
+LATEST_BUCKETS = 64
+
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return f.read_feed(spark, source_dir, FEED_FILE)
@@ -41,7 +47,10 @@ def stream_innings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live innings totals and means of bat runs over legal deliveries."""
     run = run_folder(spark, "stream_innings_totals")
     stream = f.live_innings_totals(_feed(spark, source_dir))
-    f.upsert_by_key(stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "innings_no"])
+    f.upsert_by_key(
+        stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "innings_no"],
+        buckets=AGGREGATE_BUCKETS,
+    )
     return f.read_upserted(spark, f"{run}/table").select(
         "match_id", "innings_no", "total_runs", "average_runs"
     )
@@ -51,7 +60,7 @@ def stream_dismissal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live counts of legal deliveries per dismissal type."""
     run = run_folder(spark, "stream_dismissal_counts")
     stream = f.live_dismissal_counts(_feed(spark, source_dir))
-    f.upsert_by_key(stream, f"{run}/table", f"{run}/checkpoint", ["out_type"])
+    f.upsert_by_key(stream, f"{run}/table", f"{run}/checkpoint", ["out_type"], buckets=1)
     return f.read_upserted(spark, f"{run}/table").select("out_type", "frequency")
 
 
@@ -60,7 +69,7 @@ def stream_latest_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_latest_deliveries")
     f.upsert_by_key(
         _feed(spark, source_dir), f"{run}/table", f"{run}/checkpoint", BALL_KEY,
-        order_by="feed_ts", output_mode="append",
+        order_by="feed_ts", output_mode="append", buckets=LATEST_BUCKETS,
     )
     return f.read_upserted(spark, f"{run}/table").select(*DELIVERY_COLUMNS)
 
@@ -69,7 +78,10 @@ def stream_hourly_feed_activity(spark: SparkSession, source_dir: str) -> DataFra
     """Deliveries and bat runs per match and clock hour of play."""
     run = run_folder(spark, "stream_hourly_feed_activity")
     stream = f.hourly_feed_activity(_feed(spark, source_dir))
-    f.upsert_by_key(stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "window_start"])
+    f.upsert_by_key(
+        stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "window_start"],
+        buckets=AGGREGATE_BUCKETS,
+    )
     return f.read_upserted(spark, f"{run}/table").select(
         "match_id", "window_start", "deliveries", "runs"
     )

@@ -15,10 +15,9 @@ on arrival order or batching.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import re
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,27 +49,30 @@ def bucket_of(columns: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-def _latest_versions(current: DataFrame) -> dict[int, int]:
-    """For each bucket of a merge target, the newest version that holds it.
+def _versions(current: DataFrame) -> tuple[dict[int, int], set[tuple[int, int]]]:
+    """The newest version of each bucket of a merge target, and every (bucket, version) present.
 
     Read from the table's file listing (the one Spark plans the scan
     with), not from its rows.
     """
     latest: dict[int, int] = {}
+    present: set[tuple[int, int]] = set()
     for path in current.inputFiles():
         found = _VERSIONED_FILE.search(path)
         if found:
             version, bucket = int(found.group(1)), int(found.group(2))
+            present.add((bucket, version))
             latest[bucket] = max(latest.get(bucket, version), version)
-    return latest
+    return latest, present
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of a table written by ``merge_latest``.
 
-    Each bucket is read from its newest version only; older versions are
-    pruned by partition filters and a semi-join on ``(bucket, version)``,
-    whose right side has one row per bucket.
+    Each bucket is read from its newest version only: a partition filter
+    drops versions that hold no current bucket, and where a version folder
+    still holds superseded buckets, a semi-join on ``(bucket, version)``
+    with one row per bucket drops those.
     """
     return read_current_with_buckets(spark, target).drop("_bucket")
 
@@ -109,7 +111,7 @@ def merge_latest(
     # failed attempt.
     version = time.time_ns()
     if read_if_exists(spark, target) is not None:
-        newest = max(_latest_versions(spark.read.parquet(target)).values(), default=-1)
+        newest = max(_versions(spark.read.parquet(target))[0].values(), default=-1)
         version = max(version, newest + 1)
         touched = incoming.select("_bucket").distinct()
         existing = (
@@ -128,9 +130,13 @@ def merge_latest(
 def read_current_with_buckets(spark: SparkSession, target: str) -> DataFrame:
     """``read_current`` keeping the ``_bucket`` column, for merging."""
     current = spark.read.parquet(target)
-    latest = _latest_versions(current)
-    newest = spark.createDataFrame(
-        [(b, v) for b, v in latest.items()], "_bucket int, _version long"
-    )
-    live = current.where(F.col("_version").isin(sorted(set(latest.values()))))
-    return live.join(F.broadcast(newest), ["_bucket", "_version"], "left_semi").drop("_version")
+    latest, present = _versions(current)
+    live_versions = set(latest.values())
+    live = current.where(F.col("_version").isin(sorted(live_versions)))
+    stale = {(b, v) for b, v in present if v in live_versions and latest[b] != v}
+    if stale:
+        # Some version folder also holds superseded buckets: keep only each
+        # bucket's newest version (one row per bucket on the broadcast side).
+        newest = spark.createDataFrame(list(latest.items()), "_bucket int, _version long")
+        live = live.join(F.broadcast(newest), ["_bucket", "_version"], "left_semi")
+    return live.drop("_version")
