@@ -8,7 +8,7 @@ instead of failing the job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +73,9 @@ def read_table(
     return df if schema is None else bind_by_position(df, schema)
 
 
-def table_path(source_dir: str, table: str) -> str:
+def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     """Path of a logical table (``deliveries``, ``matches``...) in a source folder."""
-    return f"{source_dir.rstrip('/')}/{TABLE_FILES[table]}.parquet"
+    return f"{source_dir.rstrip('/')}/{TABLE_FILES[table]}.{fmt}"
 
 
 DECLARED = {
@@ -90,14 +90,25 @@ DECLARED = {
 
 @dataclass
 class CricketSource:
-    """The tables of one source folder, read lazily and on demand."""
+    """The tables of one source folder, read lazily and on demand.
+
+    ``fmt="parquet"`` (the default) reads ``<table>.parquet`` with the file's
+    own schema. ``fmt="csv"`` reads ``<table>.csv`` files with a header row,
+    always with the declared schema bound by position, so 0/1 flags stay
+    integers and values that do not parse become NULL; ``csv_options``
+    (``nullValue``, ``dateFormat``, ``timestampFormat``...) pass through.
+    """
 
     spark: SparkSession
     root: str
+    fmt: str = "parquet"
+    csv_options: dict[str, str] = field(default_factory=dict)
 
     def read(self, table: str, declared: bool = False) -> DataFrame:
-        schema = DECLARED[table] if declared else None
-        return read_table(self.spark, table_path(self.root, table), schema)
+        path = table_path(self.root, table, self.fmt)
+        if self.fmt == "csv":
+            return read_table(self.spark, path, DECLARED[table], fmt="csv", **self.csv_options)
+        return read_table(self.spark, path, DECLARED[table] if declared else None, fmt=self.fmt)
 
     def deliveries(self) -> DataFrame:
         return self.read("deliveries")

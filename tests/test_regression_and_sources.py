@@ -113,3 +113,27 @@ def test_preview_and_columns(spark, data_root):
     assert len(first) == 5
     assert first == ordered.limit(5).collect()
     assert balls.columns == DELIVERY_SCHEMA.fieldNames()
+
+
+def test_reports_read_a_folder_of_csv_tables(spark):
+    """The hand-built tables written as CSV give the same reports as from Parquet."""
+    from crease.plans import reports
+    from crease.sources.tables import CricketSource, table_path
+
+    from . import fixtures
+
+    folder = tempfile.mkdtemp(prefix="crease-csvsrc-")
+    for df, table in [
+        (fixtures.deliveries(spark), "deliveries"),
+        (fixtures.matches(spark), "matches"),
+        (fixtures.players(spark), "players"),
+        (fixtures.lineups(spark), "lineups"),
+    ]:
+        df.coalesce(1).write.option("header", "true").csv(table_path(folder, table, "csv"))
+    src = CricketSource(spark, folder, fmt="csv")
+    balls = src.deliveries()
+    assert balls.schema == DELIVERY_SCHEMA
+    out = reports.season_batting(balls, src.matches(), src.lineups(), src.players())
+    assert [tuple(r) for r in out.collect()] == [("a rao", 2010, 14)]
+    economy = reports.powerplay_economy(balls, src.lineups(), src.players())
+    assert [tuple(r) for r in economy.collect()] == [("dsouzale", 3.25, 3)]
