@@ -5,7 +5,8 @@ rows, with one match able to hold a large share of them. Every operator here
 is therefore either a narrow filter/projection or an aggregation that Spark
 combines map-side before the shuffle, so a hot match never lands whole in one
 task. The running total, defined as a window over each innings ordered by
-over, is computed on per-over sums instead and joined back.
+over, is computed on per-over sums instead and joined back, with any hot
+over's rows spread over several join tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from crease.functions.columns import (
     is_legal,
     legal_flag,
 )
+from crease.operators.skew import HOT_ROWS, SALTS, hot_keys, salted_left_join
 
 INNINGS = ["match_id", "innings_no"]
 OVER = ["match_id", "innings_no", "over_id"]
@@ -72,6 +74,19 @@ def flag_high_impact(balls: DataFrame) -> DataFrame:
     return balls.withColumn("high_impact", is_high_impact(_wicket_is_true(balls)))
 
 
+def _over_totals(legal: DataFrame) -> DataFrame:
+    """Per over: bat runs, legal balls, and the innings total through the over's end."""
+    per_over = legal.groupBy(*OVER).agg(
+        F.sum("runs_scored").alias("over_runs"), F.count(F.lit(1)).alias("balls")
+    )
+    through_over = (
+        Window.partitionBy(*INNINGS)
+        .orderBy("over_id")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return per_over.withColumn("cumulative_runs", F.sum("over_runs").over(through_over))
+
+
 def over_runs(legal: DataFrame) -> DataFrame:
     """Bat runs per over and the innings total through the end of each over.
 
@@ -80,26 +95,24 @@ def over_runs(legal: DataFrame) -> DataFrame:
     sees at most a few dozen rows per innings however many records a match
     holds.
     """
-    per_over = legal.groupBy(*OVER).agg(F.sum("runs_scored").alias("over_runs"))
-    through_over = (
-        Window.partitionBy(*INNINGS)
-        .orderBy("over_id")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return per_over.withColumn("cumulative_runs", F.sum("over_runs").over(through_over))
+    return _over_totals(legal).select(*OVER, "over_runs", "cumulative_runs")
 
 
-def add_running_total(legal: DataFrame) -> DataFrame:
+def add_running_total(
+    legal: DataFrame, hot_rows: int = HOT_ROWS, salts: int = SALTS
+) -> DataFrame:
     """Add ``running_total_runs``: the innings' bat runs through the end of this ball's over.
 
     Every ball of an over shows the over's end total (a RANGE frame on
     ``over_id``), whatever the order of balls within it. The totals come from
-    ``over_runs`` and are joined back on the over key; adaptive execution
-    broadcasts them when small and otherwise splits a hot match's partitions.
+    the per-over sums and are joined back on the over key. An over with more
+    than ``hot_rows`` records (a re-sent hot match) has its rows spread over
+    ``salts`` join tasks; see ``crease.operators.skew``.
     """
-    totals = over_runs(legal).select(*OVER, F.col("cumulative_runs").alias("running_total_runs"))
-    joined = legal.join(totals, on=OVER, how="left")
-    return joined.select(*legal.columns, "running_total_runs")
+    totals = _over_totals(legal)
+    hot = hot_keys(totals, OVER, "balls", hot_rows)
+    back = totals.select(*OVER, F.col("cumulative_runs").alias("running_total_runs"))
+    return salted_left_join(legal, back, OVER, hot, salts)
 
 
 def innings_totals(legal: DataFrame) -> DataFrame:

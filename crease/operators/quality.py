@@ -11,20 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.columns import exactly_equal
+from crease.operators.skew import HOT_ROWS, SALTS, hot_keys, salted_left_join
 from crease.sources.sinks import write_table
 
 
-def check_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def check_deliveries(
+    balls: DataFrame, matches: DataFrame, hot_rows: int = HOT_ROWS, salts: int = SALTS
+) -> DataFrame:
     """Add ``reason`` to each delivery: the first failing rule, or NULL.
 
     Rules, in order: ``unknown_match`` when no match sheet has the
     ``match_id``; ``missing_value`` when runs, extras, wides or no-balls is
     NULL; ``out_of_range`` when the innings is not 1 or 2 or the over is not
     1 to 20. The known match ids are reduced to distinct keys before the
-    left join, so repeated sheets cannot multiply deliveries.
+    left join, so repeated sheets cannot multiply deliveries, and a match
+    with more than ``hot_rows`` deliveries has its rows spread over
+    ``salts`` join tasks.
     """
     known = matches.select("match_id").distinct().withColumn("_known", F.lit(True))
-    joined = balls.join(known, "match_id", "left")
+    per_match = balls.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
+    hot = hot_keys(per_match, ["match_id"], "rows", hot_rows)
+    joined = salted_left_join(balls, known, ["match_id"], hot, salts)
     reason = (
         F.when(F.col("_known").isNull(), "unknown_match")
         .when(
