@@ -7,6 +7,7 @@ checkpoints and published results live under the folder the cluster names in
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,25 @@ def build_session(
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan settings for jobs that read about ``input_bytes``.
+
+    The widest shuffles here (de-duplication, latest record per ball, the
+    running-total join-back) move about as much data as they read, so the
+    initial shuffle partition count is input over ``partition_bytes``, each
+    partition then fitting comfortably in an executor core's memory share;
+    adaptive execution coalesces the small shuffles of the pre-aggregated
+    reports back down. Scan splits match the same size.
+    """
+    partitions = max(200, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -20,3 +20,13 @@ def test_runs_a_job_and_writes_its_result(spark, data_root, capsys):
     assert spark.read.parquet(out).count() > 0
     assert main(["toss_conversion", f"{data_root}/sf0.001", "--show", "3"]) == 0
     assert "wins_after_toss" in capsys.readouterr().out
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from crease.session import scale_conf
+
+    small = scale_conf(10 * 2**20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_conf(100 * 2**40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 2**20)
