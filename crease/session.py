@@ -51,22 +51,26 @@ def build_session(
     return builder.getOrCreate()
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+def scale_conf(
+    input_bytes: int,
+    shuffle_partition_bytes: int = 1 << 30,
+    split_bytes: int = 512 << 20,
+) -> dict[str, str]:
     """Shuffle and scan settings for jobs that read about ``input_bytes``.
 
     The widest shuffles here (de-duplication, latest record per ball, the
     running-total join-back) move about as much data as they read, so the
-    initial shuffle partition count is input over ``partition_bytes``, each
-    partition then fitting comfortably in an executor core's memory share;
-    adaptive execution coalesces the small shuffles of the pre-aggregated
-    reports back down. Scan splits match the same size.
+    initial shuffle partition count is input over ``shuffle_partition_bytes``
+    (1 GiB: large enough that mappers times reducers stays a manageable
+    number of shuffle blocks, small enough to sort within a core's memory
+    share with spill). Adaptive execution coalesces the small shuffles of the
+    pre-aggregated reports back down. Scan splits are ``split_bytes``.
     """
-    partitions = max(200, math.ceil(input_bytes / partition_bytes))
+    partitions = max(200, math.ceil(input_bytes / shuffle_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
     }
 
 

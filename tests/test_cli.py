@@ -28,5 +28,5 @@ def test_scale_conf_sizes_partitions_from_input():
     small = scale_conf(10 * 2**20)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = scale_conf(100 * 2**40)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
-    assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 2**20)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**10
+    assert big["spark.sql.files.maxPartitionBytes"] == str(512 * 2**20)
