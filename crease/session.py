@@ -38,10 +38,8 @@ def build_session(
 
     ``conf`` entries override the defaults. Jobs also run on a session built
     elsewhere; nothing in the library depends on these settings for
-    correctness. On a cluster, set ``spark.sql.shuffle.partitions`` to the
-    largest shuffle's bytes over ~128 MB (tens of thousands for a full pass
-    over 100 TB of deliveries); adaptive execution coalesces the smaller
-    shuffles of the pre-aggregated reports back down.
+    correctness. On a cluster, pass ``conf=scale_conf(input_bytes)`` to size
+    shuffle partitions and scan splits from the input.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
