@@ -11,6 +11,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crease.jobs import batch
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
@@ -116,3 +117,23 @@ def test_watermarked_over_runs_emit_final_overs_only_once(spark, feed_parts):
     key = ["match_id", "innings_no", "over_id", "over_start"]
     assert got.count() > 0
     assert got.select(*key).distinct().count() == got.count()
+
+
+def test_heavily_resent_record_is_passed_on_once(spark):
+    from . import fixtures
+
+    balls = fixtures.deliveries(spark)
+    hot = balls.where("over_id = 2 AND ball_id = 1")
+    copies = hot.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(256)))).drop("_n")
+    staging = tempfile.mkdtemp(prefix="crease-resent-")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    copies.unionByName(balls).coalesce(1).write.parquet(f"{staging}/a")
+    copies.coalesce(1).write.parquet(f"{staging}/b")
+    feed_dir = tempfile.mkdtemp(prefix="crease-feed-")
+    for part in ("a", "b"):
+        (path,) = [p for p in os.listdir(f"{staging}/{part}") if p.endswith(".parquet")]
+        os.link(f"{staging}/{part}/{path}", f"{feed_dir}/feed-{part}.parquet")
+    work = tempfile.mkdtemp(prefix="crease-stream-")
+    stream = f.read_feed(spark, feed_dir, "feed-*.parquet", max_files_per_trigger=1)
+    f.append_to_table(f.dedupe_feed(stream, salts=4), f"{work}/t", f"{work}/c")
+    same_rows(spark.read.parquet(f"{work}/t").select(*DELIVERY_COLUMNS), balls)
