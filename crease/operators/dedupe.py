@@ -107,12 +107,8 @@ def merge_latest(
     incoming = latest_per_key(updates, key, order_by).withColumn(
         "_bucket", bucket_of(bucket_by or key, buckets)
     )
-    # Versions only grow; the clock keeps a retried merge off the folder of a
-    # failed attempt.
-    version = time.time_ns()
-    if read_if_exists(spark, target) is not None:
-        newest = max(_versions(spark.read.parquet(target))[0].values(), default=-1)
-        version = max(version, newest + 1)
+    version, has_rows = _next_version(spark, target)
+    if has_rows:
         touched = incoming.select("_bucket").distinct()
         existing = (
             read_current_with_buckets(spark, target)
@@ -127,6 +123,31 @@ def merge_latest(
     return read_current(spark, target)
 
 
+def _next_version(spark: SparkSession, target: str) -> tuple[int, bool]:
+    """A version number above every version of ``target``, and whether it holds rows yet.
+
+    The clock keeps a retried write off the folder of a failed attempt.
+    """
+    current = read_if_exists(spark, target)
+    if current is None:
+        return time.time_ns(), False
+    newest = max(_versions(current)[0].values(), default=-1)
+    return max(time.time_ns(), newest + 1), True
+
+
+def compact(spark: SparkSession, target: str) -> DataFrame:
+    """Write every current bucket of a merge target as one new version.
+
+    Readers then take all buckets from a single version folder, and the
+    partition filter skips the older ones. Older versions stay on disk:
+    removing them is up to whoever owns the storage. Returns the current rows.
+    """
+    version, _ = _next_version(spark, target)
+    current = read_current_with_buckets(spark, target)
+    current.write.partitionBy("_bucket").parquet(f"{target}/_version={version}")
+    return read_current(spark, target)
+
+
 def read_current_with_buckets(spark: SparkSession, target: str) -> DataFrame:
     """``read_current`` keeping the ``_bucket`` column, for merging."""
     current = spark.read.parquet(target)

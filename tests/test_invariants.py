@@ -130,3 +130,17 @@ def test_older_record_never_replaces_newer(spark, src):
     merge_latest(newer, target, BALL_KEY, "feed_ts")
     merge_latest(ball.withColumn("runs_scored", F.lit(1)), target, BALL_KEY, "feed_ts")
     assert [r.runs_scored for r in read_current(spark, target).collect()] == [4]
+
+
+def test_compaction_keeps_rows_and_leaves_one_live_version(spark, src):
+    from crease.operators.dedupe import _versions, compact
+
+    balls = src.deliveries().where("match_id IN (399999, 400000)")
+    target = tempfile.mkdtemp(prefix="crease-compact-") + "/t"
+    for part in balls.randomSplit([1.0, 1.0, 1.0], seed=3):
+        merge_latest(part, target, BALL_KEY, "feed_ts", buckets=4)
+    before = rows_of(read_current(spark, target).collect())
+    after = rows_of(compact(spark, target).collect())
+    assert after == before
+    latest, _ = _versions(spark.read.parquet(target))
+    assert len(set(latest.values())) == 1
