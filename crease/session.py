@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 # Settings that suit the workload on any cluster: adaptive execution re-plans
 # joins from runtime sizes and splits skewed partitions (one match can hold a
 # large share of all deliveries), and the RocksDB state store keeps streaming
-# state off the JVM heap.
+# state off the JVM heap, uploading only each batch's changes to the
+# checkpoint (changelog checkpointing) rather than whole snapshots.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +26,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
