@@ -73,3 +73,55 @@ def test_season_ranking_limits_before_the_shuffle(spark, root):
 def test_fitted_values_use_a_scalar_subquery_not_a_join(spark, root):
     plan = plan_of(batch.fitted_values(spark, root))
     assert "Join" not in plan.split("===== Subqueries =====")[0]
+
+
+def _tree(plan: str) -> list[str]:
+    return plan.split("\n\n")[0].splitlines()
+
+
+def _windows_over_raw_rows(lines: list[str]) -> list[str]:
+    """Window operators with no aggregate below them (a window over raw rows)."""
+    bad = []
+    for i, line in enumerate(lines):
+        if "Window" not in line or "WindowGroupLimit" in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :|+-"))
+        below = []
+        for deeper in lines[i + 1:]:
+            if len(deeper) - len(deeper.lstrip(" :|+-")) <= depth:
+                break
+            below.append(deeper)
+        if not any("HashAggregate" in b for b in below):
+            bad.append(line.strip())
+    return bad
+
+
+def _batch_jobs():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(batch, inspect.isfunction)
+        if fn.__module__ == batch.__name__ and not name.startswith("_")
+    )
+
+
+@pytest.mark.parametrize("name", _batch_jobs())
+def test_every_job_windows_only_aggregated_rows(spark, data_root, name):
+    plan = plan_of(getattr(batch, name)(spark, f"{data_root}/sf0.001"))
+    assert _windows_over_raw_rows(_tree(plan)) == []
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert banned not in plan
+
+
+def test_window_check_flags_a_window_over_raw_rows(spark, data_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from crease.sources.tables import CricketSource
+
+    balls = CricketSource(spark, f"{data_root}/sf0.001").deliveries()
+    raw = balls.withColumn(
+        "n", F.sum("runs_scored").over(Window.partitionBy("match_id", "innings_no").orderBy("over_id"))
+    )
+    assert _windows_over_raw_rows(_tree(plan_of(raw)))
