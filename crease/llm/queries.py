@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, packing, personal_data, secrets, url_filter
+from crease.llm import decontamination, ngram_join, packing, personal_data, secrets, url_filter
 from crease.llm.spans import count_of, span_list
 
 URL_RULES = [
@@ -66,3 +66,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, source_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents grouped by the overlap of their four-word sequences."""
+    found = ngram_join.jaccard_groups(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
