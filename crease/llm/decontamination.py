@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.storage import broadcast_within, written
+from crease.llm.storage import broadcast_within, drop_texts, written
 
 # Words are runs of a-z, 0-9 and everything beyond ASCII, once A-Z is folded.
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -133,10 +133,4 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, found: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """``docs`` without the rows that ``find_contamination`` judged contaminated."""
-    bad = written(
-        found.filter("contaminated").select(F.col("doc_id").alias("_bad_id"), F.col("text_hash").alias("_bad_hash")).distinct(),
-        "contaminated",
-    )
-    bad = broadcast_within(bad, max_broadcast_rows)
-    same = docs["doc_id"].eqNullSafe(bad["_bad_id"]) & (F.xxhash64(docs["text"]) == bad["_bad_hash"])
-    return docs.join(bad, same, "left_anti")
+    return drop_texts(docs, found.filter("contaminated"), max_broadcast_rows)

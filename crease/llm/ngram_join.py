@@ -11,13 +11,8 @@ compared on their own:
   scattered over the order between others.
 * Counts. A pair's overlap is counted fragment by fragment and summed.
 
-Equal sets are one node throughout. Near copies are first compared with the
-best connected node they share a fragment with, their leader. What is still
-apart afterwards is compared across components: pair by pair in small groups,
-and in large ones in blocks, where a matrix product per fragment counts all
-overlaps and only a spanning set of links leaves the task. Groups of copies
-thus never expand into all their pairs, and no link between components is
-missed.
+Equal sets are one node throughout, and groups of near copies never expand into
+all their pairs.
 """
 
 from __future__ import annotations
@@ -26,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.components import connected_components
+from crease.llm.set_groups import similar_groups
 from crease.llm.storage import broadcast_within, written
 from crease.llm.text_hash import mix, windows, word_hashes
 
@@ -37,10 +32,6 @@ NGRAM = 4
 MIN_PERCENT = 85
 # Sizes within one class share a fragment count; classes grow by this factor.
 CLASS_GROWTH = 1.5
-# Groups of more nodes than this are compared in blocks.
-SMALL_GROUP = 200
-# N-grams that one block holds; two blocks meet in a task.
-BLOCK_NGRAMS = 400_000
 # Fragments in which overlaps are counted.
 COUNT_FRAGMENTS = 8
 
@@ -97,7 +88,7 @@ def fragment_keys(grams: np.ndarray, min_percent: int) -> np.ndarray:
 
 
 def _ngram_keys(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
-    """``doc_id``, ``node``, ``n_ngrams`` and the fragment ``keys`` of a node's first row in each task."""
+    """``row``, ``doc_id``, ``node``, ``n_ngrams`` and the fragment ``keys`` of a node's first row in each task."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -110,10 +101,11 @@ def _ngram_keys(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
                 sizes.append(len(grams))
                 keys.append(None if node is None or node in seen else fragment_keys(grams, min_percent).view(np.int64))
                 seen.add(node)
-            columns = [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "n_ngrams", "keys"])
+            columns = [batch.column(2), batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "node", "n_ngrams", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, "doc_id long, node long, n_ngrams long, keys array<long>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
+    return rows.mapInArrow(scan, "row long, doc_id long, node long, n_ngrams long, keys array<long>")
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -134,136 +126,39 @@ def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(scan, "node long, fragment int, grams array<long>").dropDuplicates(["node", "fragment"])
 
 
-def _fragments_of(nodes: DataFrame, docs: DataFrame, places: DataFrame, n: int, max_broadcast_rows: int) -> DataFrame:
-    """Written fragments of the sets in ``nodes`` (``node``); ``places`` names a document of each."""
-    wanted = written(places.join(nodes, "node").select("doc_id").distinct(), "wanted_documents")
-    return written(_fragments(docs, broadcast_within(wanted, max_broadcast_rows), n), "fragments")
-
-
-def _pair_links(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose exact Jaccard index reaches ``min_percent``."""
-    a = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("a_grams"))
-    b = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("b_grams"))
-    shared = (
-        pairs.join(a, "a")
-        .join(b, ["b", "fragment"])
-        .groupBy("a", "b")
-        .agg(
-            F.sum(F.size(F.array_intersect("a_grams", "b_grams"))).alias("both"),
-            F.sum(F.size("a_grams") + F.size("b_grams")).alias("sizes"),
-        )
-    )
-    return shared.filter(100 * F.col("both") >= min_percent * (F.col("sizes") - F.col("both"))).select("a", "b")
-
-
-def _overlaps(place: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
-    """Common n-grams of each two of ``count`` sets, given as (set, n-gram) entries."""
-    _, gram = np.unique(grams, return_inverse=True)
-    total = np.zeros((count, count), dtype=np.float32)
-    width = 4096
-    order = np.argsort(gram, kind="stable")
-    place, gram = place[order], gram[order]
-    for low in range(0, int(gram[-1]) + 1 if len(gram) else 0, width):
-        i, j = np.searchsorted(gram, [low, low + width])
-        part = np.zeros((count, width), dtype=np.float32)
-        part[place[i:j], gram[i:j] - low] = 1
-        total += part @ part.T
-    return total
-
-
-def _block_links(groups: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
-    """Links that connect what belongs together within each group (``leader``, ``node``).
-
-    A group is dealt into blocks of about ``BLOCK_NGRAMS`` n-grams, and every two
-    blocks meet in one task.
-    """
-    sizes = fragments.groupBy("node").agg(F.sum(F.size("grams")).alias("size"))
-    blocks = groups.join(sizes, "node").groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = groups.join(blocks, "leader").select("leader", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    met = met.select("leader", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-
-    def link(table: pa.Table) -> pa.Table:
-        nodes, place = np.unique(table["node"].to_numpy(), return_inverse=True)
-        fragment, grams = table["fragment"].to_numpy(), table["grams"].combine_chunks()
-        both = np.zeros((len(nodes), len(nodes)), dtype=np.float32)
-        size = np.zeros(len(nodes), dtype=np.float32)
-        for f in np.unique(fragment):
-            rows = np.flatnonzero(fragment == f)
-            lists = grams.take(pa.array(rows))
-            entries = np.repeat(place[rows], np.diff(lists.offsets.to_numpy()))
-            both += _overlaps(entries, lists.flatten().to_numpy(), len(nodes))
-            size += np.bincount(entries, minlength=len(nodes))
-        linked = 100 * both >= min_percent * (size[:, None] + size[None, :] - both)
-        # Every node takes the smallest label it is linked with until none changes.
-        label = np.arange(len(nodes))
-        while True:
-            least = np.where(linked, label[None, :], len(nodes)).min(axis=1)
-            least = np.minimum(least, label)
-            least = least[least]
-            if (least == label).all():
-                break
-            label = least
-        apart = np.flatnonzero(label != np.arange(len(nodes)))
-        return pa.table({"a": pa.array(nodes[label[apart]], pa.int64()), "b": pa.array(nodes[apart], pa.int64())})
-
-    return met.join(fragments, "node").groupBy("leader", "x", "y").applyInArrow(link, "a long, b long")
-
-
 def jaccard_groups(
     docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCENT, max_broadcast_rows: int = 2_000_000
 ) -> DataFrame:
-    """One row per document row: ``doc_id``, ``n_ngrams`` and ``component_id``.
+    """One row per document row: ``row``, ``doc_id``, ``n_ngrams``, ``component`` and ``component_id``.
 
     Two documents are linked when the Jaccard index of their sets of distinct
     word ``n``-grams is at least ``min_percent`` percent; a text of fewer words
     is one shorter n-gram. ``component_id`` is the smallest doc_id that links
-    reach. Null and wordless texts have an empty set and stand alone. Repeated
+    reach; ``component`` identifies the group even where doc_ids repeat. Null and
+    wordless texts have an empty set, stand alone and have no ``component``. Repeated
     rows share a component; other columns are ignored.
     """
     rows = written(_ngram_keys(docs, n, min_percent), "ngram_keys")
     nodes = written(rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
 
-    keys = rows.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("holders"))
-    shared = shared.filter("least <> most").select("key", "holders")
-    members = written(keys.join(shared, "key").distinct(), "members")
-
-    # The node that shares most fragments with others leads each fragment it has.
-    standing = members.groupBy("node").agg(F.sum("holders").alias("standing"))
-    ranked = members.join(standing, "node")
-    leaders = ranked.groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
-    members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members")
-    led = written(members.select("leader", "node").distinct(), "led")
-    fragments = _fragments_of(led.select("node").distinct(), docs, nodes, n, max_broadcast_rows)
-
-    def pair(first: str, second: str) -> list[Column]:
-        return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
-
-    tested = led.filter("node <> leader").select(*pair("node", "leader")).distinct()
-    links = written(_pair_links(tested, fragments, min_percent), "leader_links")
-    groups = connected_components(links)
-
-    # Fragments whose holders are still in several components: compare across components.
-    placed = members.join(groups, "node", "left").select("key", "leader", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("key")
-    apart = written(placed.join(split, "key"), "apart")
-    sizes = apart.select("leader", "node").distinct().groupBy("leader").agg(F.count("*").alias("size"))
-    sizes = written(sizes, "group_sizes")
-    small = apart.join(sizes.filter(F.col("size") <= SMALL_GROUP), "leader").select("key", "node", "component")
-    other = small.select("key", F.col("node").alias("node2"), F.col("component").alias("component2"))
-    rest = small.join(other, "key").filter("component < component2").select(*pair("node", "node2")).distinct()
-    more = _pair_links(rest.join(tested, ["a", "b"], "left_anti"), fragments, min_percent)
-    large = sizes.filter(F.col("size") > SMALL_GROUP)
-    if not large.isEmpty():
-        more = more.unionByName(_block_links(apart.join(large, "leader").select("leader", "node").distinct(), fragments, min_percent))
-    more = written(more, "more_links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    def load(wanted: DataFrame) -> DataFrame:
+        places = written(nodes.join(wanted, "node").select("doc_id").distinct(), "wanted_documents")
+        return _fragments(docs, broadcast_within(places, max_broadcast_rows), n)
+
+    groups = similar_groups(rows.select("node", F.explode("keys").alias("key")), load, min_percent)
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    placed_nodes = labelled.join(smallest, "component").select("node", "component_id")
-    return rows.select("doc_id", "node", "n_ngrams").join(placed_nodes, "node", "left").select(
-        "doc_id", "n_ngrams", F.coalesce("component_id", "doc_id").alias("component_id")
+    placed_nodes = labelled.join(smallest, "component").select("node", "component", "component_id")
+    return rows.drop("keys").join(placed_nodes, "node", "left").select(
+        "row", "doc_id", "n_ngrams", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, groups: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """``docs`` with only the row of the smallest doc_id of each group that ``jaccard_groups`` found in it."""
+    groups = written(groups.filter("component is not null").select("row", "doc_id", "component"), "groups")
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+    others = written(groups.join(first, ["component", "row"], "left_anti").select(F.col("row").alias("_row")), "copies")
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.join(broadcast_within(others, max_broadcast_rows), "_row", "left_anti").select(*docs.columns)

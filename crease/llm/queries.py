@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, ngram_join, packing, personal_data, secrets, url_filter
+from crease.llm import decontamination, licences, line_dedup, ngram_join, packing, personal_data, quality, secrets, url_filter
 from crease.llm.spans import count_of, span_list
 
 URL_RULES = [
@@ -72,3 +72,21 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents grouped by the overlap of their four-word sequences."""
     found = ngram_join.jaccard_groups(_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text measures of every document and whether its quality suffices for training."""
+    found = quality.judge_quality(_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity"
+    )
+
+
+def distinct_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the lines removed that repeat, or nearly repeat, an earlier line of any document."""
+    return line_dedup.drop_repeated_lines(_table(spark, source_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def licence_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which licence each document is, and which licences its lines name."""
+    return licences.find_licences(_table(spark, source_dir, "documents"), licences.known_digests(spark))

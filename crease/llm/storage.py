@@ -27,3 +27,11 @@ def broadcast_within(df: DataFrame, max_rows: int) -> DataFrame:
     is returned as it is and Spark plans a shuffled join.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def drop_texts(docs: DataFrame, unwanted: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` and text are in ``unwanted`` (``doc_id``, ``text_hash``)."""
+    keys = unwanted.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct()
+    keys = broadcast_within(written(keys, "unwanted"), max_broadcast_rows)
+    same = docs["doc_id"].eqNullSafe(keys["_doc_id"]) & (F.xxhash64(docs["text"]) == keys["_text_hash"])
+    return docs.join(keys, same, "left_anti")
