@@ -22,36 +22,67 @@ SHINGLE_CHARS = 8
 MIN_PERCENT = 80
 # Shorter lines, such as headings and single words, repeat by nature and stay.
 MIN_LINE_CHARS = 24
-# At a Jaccard index of 0.8, 14 bands of 5 hashes find 99.6 % of the pairs.
-BANDS, BAND_HASHES = 14, 5
+# Line numbers that may be broadcast: 4 bytes each, and some more per document.
+MAX_BROADCAST_LINES = 2_000_000
+# At a Jaccard index of 0.8, 12 bands of 4 hashes find 99.8 % of the pairs.
+BANDS, BAND_HASHES = 12, 4
 
-_random = np.random.Generator(np.random.PCG64(7))
-_FACTORS = _random.integers(1, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Where an empty place of a signature looks for a value, attempt by attempt.
+_ELSEWHERE = np.random.Generator(np.random.PCG64(7)).integers(0, BANDS * BAND_HASHES, (200, BANDS * BAND_HASHES))
 _PLACES = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 
-def shingles(line: str) -> np.ndarray:
-    """Distinct hashes of the line's character sequences."""
-    chars = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    size = min(SHINGLE_CHARS, len(chars))
-    out = np.zeros(len(chars) - size + 1, dtype=np.uint64)
-    for i in range(size):
-        out = out * np.uint64(0x100000001B3) + chars[i : i + len(out)]
-    return np.unique(mix(out))
-
-
-def band_keys(grams: np.ndarray) -> np.ndarray:
-    """One key per band of the MinHash signature; long lines are hashed in parts."""
-    signature = np.full(len(_FACTORS), 2**64 - 1, dtype=np.uint64)
-    for at in range(0, len(grams), 4096):
-        part = grams[at : at + 4096, None] * _FACTORS[None, :]
-        np.minimum(signature, (part ^ (part >> np.uint64(31))).min(axis=0), out=signature)
-    keys = _PLACES.copy()
-    for column in signature.reshape(BANDS, BAND_HASHES).T:
-        keys = mix(keys ^ column)
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character sequence of the lines: the line's place in the list, and a hash."""
+    padded = [line.ljust(SHINGLE_CHARS, "\0") for line in lines]
+    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    counts = np.array([len(line) for line in padded])
+    hashes = np.zeros(len(chars) - SHINGLE_CHARS + 1, dtype=np.uint64)
+    for i in range(SHINGLE_CHARS):
+        hashes = hashes * np.uint64(0x100000001B3) + chars[i : i + len(hashes)]
+    # Sequences that run into the next line do not count.
+    left = np.repeat(np.cumsum(counts), counts)[: len(hashes)] - np.arange(len(hashes))
+    inside = left >= SHINGLE_CHARS
+    return np.repeat(np.arange(len(lines)), counts)[: len(hashes)][inside], mix(hashes[inside])
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row per line with a key per band of its MinHash signature.
+
+    One hash function serves all places: each hash competes for the place its
+    top half names, and empty places borrow from others in a fixed random order.
+    """
+    size = BANDS * BAND_HASHES
+    line, hashes = shingle_hashes(lines)
+    none = np.uint64(2**64 - 1)
+    signature = np.full(len(lines) * size, none)
+    place = ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+    np.minimum.at(signature, line * size + place, hashes & np.uint64(2**32 - 1))
+    signature = signature.reshape(len(lines), size)
+    filled = signature.copy()
+    for elsewhere in _ELSEWHERE:
+        row, column = np.nonzero(filled == none)
+        if not len(row):
+            break
+        filled[row, column] = signature[row, elsewhere[column]]
+    keys = np.tile(_PLACES, (len(lines), 1))
+    for i in range(BAND_HASHES):
+        keys = mix(keys ^ filled[:, i::BAND_HASHES])
     return keys
 
 
+def _portions(lines: list[str], most_chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of the list with about ``most_chars`` characters each."""
+    start = chars = 0
+    for i, line in enumerate(lines):
+        chars += len(line)
+        if chars >= most_chars:
+            yield start, i + 1
+            start, chars = i + 1, 0
+    if start < len(lines):
+        yield start, len(lines)
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """``row``, ``doc_id``, ``line_no``, ``node`` (equal lines are one) and ``line`` of all lines long enough."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -70,10 +101,12 @@ def line_groups(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys = []
-            for node, line in zip(batch.column(3).to_pylist(), batch.column(4)):
-                keys.append(None if node in seen else band_keys(shingles(line.as_py())).view(np.int64))
-                seen.add(node)
+            nodes, lines = batch.column(3).to_pylist(), batch.column(4).to_pylist()
+            new = [i for i, node in enumerate(nodes) if not (node in seen or seen.add(node))]
+            keys: list[np.ndarray | None] = [None] * len(nodes)
+            for start, end in _portions([lines[i] for i in new]):
+                for i, row in zip(new[start:end], band_keys([lines[i] for i in new[start:end]]).view(np.int64)):
+                    keys[i] = row
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(keys, pa.list_(pa.int64()))], names=["row", "doc_id", "line_no", "node", "keys"])
 
     def load(wanted: DataFrame) -> DataFrame:
@@ -81,13 +114,14 @@ def line_groups(
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                grams = [shingles(line.as_py()).view(np.int64) for line in batch.column(1)]
-                columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int64()))]
+                # 32 bits keep a wrong count of common sequences below 1 in 10,000 pairs.
+                grams = [np.unique(shingle_hashes([line.as_py()])[1].astype(np.uint32)).view(np.int32) for line in batch.column(1)]
+                columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams"])
 
         wanted = broadcast_within(written(wanted, "wanted_lines"), max_broadcast_rows)
         lines = _lines(docs, min_chars).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        return lines.mapInArrow(sets, "node long, fragment int, grams array<long>")
+        return lines.mapInArrow(sets, "node long, fragment int, grams array<int>")
 
     lines = written(_lines(docs, min_chars).mapInArrow(sign, "row long, doc_id long, line_no int, node long, keys array<long>"), "signed_lines")
     groups = similar_groups(lines.select("node", F.explode("keys").alias("key")), load, min_percent)
@@ -113,6 +147,8 @@ def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_cha
     dropped = line_groups(docs, min_percent, min_chars).filter("not keep")
     dropped = dropped.groupBy("row").agg(F.collect_list("line_no").alias("_drop")).withColumnRenamed("row", "_row")
     dropped = written(dropped, "dropped_lines")
+    if (dropped.agg(F.sum(F.size("_drop"))).first()[0] or 0) <= MAX_BROADCAST_LINES:
+        dropped = F.broadcast(dropped)
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_drop", i))
     marked = docs.withColumn("_row", F.monotonically_increasing_id()).join(dropped, "_row", "left")

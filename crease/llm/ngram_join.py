@@ -33,7 +33,7 @@ MIN_PERCENT = 85
 # Sizes within one class share a fragment count; classes grow by this factor.
 CLASS_GROWTH = 1.5
 # Fragments in which overlaps are counted.
-COUNT_FRAGMENTS = 8
+COUNT_FRAGMENTS = 4
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -87,43 +87,57 @@ def fragment_keys(grams: np.ndarray, min_percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
-def _ngram_keys(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
-    """``row``, ``doc_id``, ``node``, ``n_ngrams`` and the fragment ``keys`` of a node's first row in each task."""
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
+
+
+def _nodes(docs: DataFrame, n: int) -> DataFrame:
+    """``row``, ``doc_id``, ``node`` and ``n_ngrams`` of every document row."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            nodes, sizes, keys = [], [], []
-            for text in batch.column(1):
+            sets = [ngram_set(text.as_py(), n) for text in batch.column(1)]
+            columns = [batch.column(2), batch.column(0), pa.array(map(node_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "node", "n_ngrams"])
+
+    return _numbered(docs).mapInArrow(scan, "row long, doc_id long, node long, n_ngrams long")
+
+
+def _keys(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
+    """``node`` and ``key`` of all fragments; each task sends equal sets once."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
+        for batch in batches:
+            for text in batch.column(0):
                 grams = ngram_set(text.as_py(), n)
                 node = node_of(grams)
-                nodes.append(node)
-                sizes.append(len(grams))
-                keys.append(None if node is None or node in seen else fragment_keys(grams, min_percent).view(np.int64))
-                seen.add(node)
-            columns = [batch.column(2), batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "node", "n_ngrams", "keys"])
+                if node not in seen:
+                    seen.add(node)
+                    keys = fragment_keys(grams, min_percent).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node)), pa.array(keys)], names=["node", "key"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
-    return rows.mapInArrow(scan, "row long, doc_id long, node long, n_ngrams long, keys array<long>")
+    return docs.select("text").mapInArrow(scan, "node long, key long")
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``node``, ``fragment`` and its ``grams`` for the documents in ``wanted`` (``doc_id``)."""
+    """``node``, ``fragment`` and its ``grams`` for the document rows in ``wanted`` (``row``).
+
+    The fragment is the top of an n-gram's hash and ``grams`` keep its lowest
+    32 bits, so two sets of 500 n-grams have a chance of 1 in 60,000 to be
+    counted one n-gram too similar.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column(0):
                 grams = ngram_set(text.as_py(), n)
-                if not len(grams):
-                    continue
                 cuts = np.searchsorted(grams, np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // COUNT_FRAGMENTS))
-                parts = [p.view(np.int64) for p in np.split(grams, cuts)]
-                columns = [pa.array([node_of(grams)] * COUNT_FRAGMENTS, pa.int64()), pa.array(range(COUNT_FRAGMENTS), pa.int32()), pa.array(parts, pa.list_(pa.int64()))]
+                parts = [p.astype(np.uint32).view(np.int32) for p in np.split(grams, cuts)]
+                columns = [pa.array([node_of(grams)] * COUNT_FRAGMENTS, pa.int64()), pa.array(range(COUNT_FRAGMENTS), pa.int32()), pa.array(parts, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi").select("text")
-    return texts.mapInArrow(scan, "node long, fragment int, grams array<long>").dropDuplicates(["node", "fragment"])
+    return _numbered(docs).join(wanted, "row", "left_semi").select("text").mapInArrow(scan, "node long, fragment int, grams array<int>")
 
 
 def jaccard_groups(
@@ -138,19 +152,19 @@ def jaccard_groups(
     wordless texts have an empty set, stand alone and have no ``component``. Repeated
     rows share a component; other columns are ignored.
     """
-    rows = written(_ngram_keys(docs, n, min_percent), "ngram_keys")
-    nodes = written(rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
+    rows = written(_nodes(docs, n), "document_nodes")
+    nodes = written(rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "nodes")
 
     def load(wanted: DataFrame) -> DataFrame:
-        places = written(nodes.join(wanted, "node").select("doc_id").distinct(), "wanted_documents")
+        places = written(nodes.join(wanted, "node").select("row"), "wanted_documents")
         return _fragments(docs, broadcast_within(places, max_broadcast_rows), n)
 
-    groups = similar_groups(rows.select("node", F.explode("keys").alias("key")), load, min_percent)
+    groups = similar_groups(_keys(docs, n, min_percent), load, min_percent)
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed_nodes = labelled.join(smallest, "component").select("node", "component", "component_id")
-    return rows.drop("keys").join(placed_nodes, "node", "left").select(
+    return rows.join(placed_nodes, "node", "left").select(
         "row", "doc_id", "n_ngrams", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -18,20 +18,21 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.storage import written
+from crease.llm.storage import broadcast_within, written
 
 # Groups of more nodes than this are compared in blocks.
-SMALL_GROUP = 200
+SMALL_GROUP = 32
 # Set members that one block holds; two blocks meet in a task.
 BLOCK_MEMBERS = 400_000
 
 
-def pair_links(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
+def pair_links(pairs: DataFrame, fragments: DataFrame, min_percent: int, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """The pairs (``a``, ``b``) whose exact Jaccard index reaches ``min_percent``."""
+    pairs = broadcast_within(written(pairs, "pairs"), max_broadcast_rows)
     a = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     b = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("b_grams"))
     shared = (
@@ -110,12 +111,12 @@ def similar_groups(keys: DataFrame, load: Callable[[DataFrame], DataFrame], min_
     ``keys`` holds ``node`` and ``key``; two nodes that share a key are linked
     if their sets' Jaccard index is at least ``min_percent`` percent.
     ``load`` gets a table of nodes and returns their fragments (``node``,
-    ``fragment``, ``grams``).
+    ``fragment``, ``grams``), each once.
     """
-    # 32-bit hashes tell whether a key has several holders and keep this widest shuffle narrow.
-    short = F.hash("node")
-    shared = keys.groupBy("key").agg(F.min(short).alias("least"), F.max(short).alias("most")).filter("least <> most").select("key")
-    members = written(keys.join(shared, "key").distinct(), "members")
+    # One shuffle of all keys; most have a single holder and end here.
+    holders = Window.partitionBy("key")
+    shared = keys.select("key", "node", F.min("node").over(holders).alias("least"), F.max("node").over(holders).alias("most"))
+    members = written(shared.filter("least <> most").select("key", "node").distinct(), "members")
 
     # The node that shares most keys with others leads each key it has.
     holders = members.groupBy("key").agg(F.count("*").alias("holders"))
