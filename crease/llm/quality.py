@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.storage import drop_texts, written
+from crease.llm.storage import broadcast_within, drop_texts, written
 
 SYMBOLS = 32
 ORDER = 4
@@ -222,6 +222,7 @@ def judge_quality(docs: DataFrame, band_ranges: float = BAND_RANGES, max_languag
     reach = band_ranges * (F.col("q")[1] - F.col("q")[0])
     bands = bands.select("lang", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
     stray = CHAR_SPREAD / F.sqrt(F.greatest("word_chars", F.lit(1)))
+    bands = broadcast_within(written(bands, "bands"), 100_000)  # a row per language; most documents share one
     inside = F.col("log_perplexity").between(F.col("low") - stray, F.col("high") + stray)
     return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True))).drop("low", "high")
 
