@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source_dir", nargs="?", help="folder holding the raw tables")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--run", help="folder of a streaming job's or merge's table and progress; name it again to resume")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from the environment")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -51,8 +52,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
 
+    options = {"run": args.run} if args.run else {}
+    if options and "run" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} keeps no progress, so --run does not apply")
+
     spark = build_session(f"crease-{args.job}", master=args.master)
-    result = jobs[args.job](spark, args.source_dir)
+    result = jobs[args.job](spark, args.source_dir, **options)
     if args.out:
         write_table(result, args.out)
         print(f"wrote {args.out}")

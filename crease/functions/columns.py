@@ -40,9 +40,12 @@ def legal_flag() -> Column:
 
 
 def flag_to_bool(c: str | Column) -> Column:
-    """A 0/1 flag as a boolean: 1 is true, 0 is false, anything else NULL."""
-    c = col(c)
-    return F.when(c == 1, F.lit(True)).when(c == 0, F.lit(False))
+    """A flag as a boolean, whether stored as 0/1, as a boolean or as text.
+
+    Text may be true/false, t/f, yes/no, y/n or 1/0 in either case; anything
+    else, such as the number 2, is NULL.
+    """
+    return col(c).cast("string").try_cast("boolean")
 
 
 def is_high_impact(wicket_is_true: Column) -> Column:

@@ -94,12 +94,15 @@ def dedupe_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_latest_deliveries(
-    spark: SparkSession, source_dir: str, buckets: int = 64
+    spark: SparkSession, source_dir: str, buckets: int = 64, run: str | None = None
 ) -> DataFrame:
-    """Merge all delivery records into a table holding the latest-published record per ball."""
-    target = f"{run_folder(spark, 'upsert_latest_deliveries')}/latest"
+    """Merge all delivery records into a table holding the latest-published record per ball.
+
+    The table is in the folder ``run``, by default a new one; an existing one is merged into.
+    """
+    target = f"{run or run_folder(spark, 'upsert_latest_deliveries')}/latest"
     balls = CricketSource(spark, source_dir).deliveries()
-    merged = merge_latest(balls, target, BALL_KEY, "feed_ts", buckets=buckets)
+    merged = merge_latest(balls, target, BALL_KEY, "feed_ts", buckets=buckets, bucket_by=deliveries.OVER)
     return merged.select(*DELIVERY_COLUMNS)
 
 
@@ -499,6 +502,7 @@ def cricket_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def sql_over_views(
     spark: SparkSession, source_dir: str, text: str = suite.TEAM_SEASON_RUNS_SQL
 ) -> DataFrame:
-    """Publish the prepared tables, then run SQL ``text`` over them."""
-    prepare.prepare_cricket_tables(spark, source_dir, run_folder(spark, "sql_over_views"))
+    """Publish the prepared tables as views, then run SQL ``text`` over them; nothing is written."""
+    for table, df in prepare.prepare_all(CricketSource(spark, source_dir)).items():
+        publish(df, prepare.VIEW_NAMES[table])
     return suite.run_sql(spark, text)

@@ -1,22 +1,24 @@
 """Streaming jobs: the delivery feed of a source folder, processed until caught up.
 
 Each job reads ``ball_by_ball.parquet`` of the source folder as a feed,
-runs its streaming query with a checkpoint in a fresh folder under the
-session's shared checkpoint root, stops once every available record is
-processed, and returns the resulting table. Restarting a query on the same
-checkpoint and target (the library functions in ``crease.streaming.feed``)
-resumes it without losing or repeating records.
+keeps its table and progress in the folder ``run``, stops once every available
+record is processed, and returns the resulting table. Called again with the
+same folder, a job reads only what has arrived since, without losing or
+repeating records. Without one it starts afresh in a new folder under the
+session's shared checkpoint root.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.operators.deliveries import OVER
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
 from crease.session import run_folder
 from crease.streaming import feed as f
 
-FEED_FILE = "ball_by_ball.parquet"
+# A glob, as the table may be one file or a folder of them.
+FEED_FILES = "ball_by_ball[.]parquet"
 
 # Hash buckets of each keyed result table: live aggregates hold one row per
 # innings, dismissal type or match-hour, far fewer than the one row per ball
@@ -26,26 +28,26 @@ LATEST_BUCKETS = 64
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return f.read_feed(spark, source_dir, FEED_FILE)
+    return f.read_feed(spark, f"{source_dir}/{FEED_FILES}")
 
 
-def stream_deliveries_to_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_deliveries_to_table(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Ingest the feed into a delivery table, every record exactly once."""
-    run = run_folder(spark, "stream_deliveries_to_table")
+    run = run or run_folder(spark, "stream_deliveries_to_table")
     f.append_to_table(_feed(spark, source_dir), f"{run}/table", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/table").select(*DELIVERY_COLUMNS)
 
 
-def stream_dedupe_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dedupe_deliveries(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Pass the feed on with exact re-sent records removed."""
-    run = run_folder(spark, "stream_dedupe_deliveries")
+    run = run or run_folder(spark, "stream_dedupe_deliveries")
     f.append_to_table(f.dedupe_feed(_feed(spark, source_dir)), f"{run}/table", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/table").select(*DELIVERY_COLUMNS)
 
 
-def stream_innings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_innings_totals(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Live innings totals and means of bat runs over legal deliveries."""
-    run = run_folder(spark, "stream_innings_totals")
+    run = run or run_folder(spark, "stream_innings_totals")
     stream = f.live_innings_totals(_feed(spark, source_dir))
     f.upsert_by_key(
         stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "innings_no"],
@@ -56,27 +58,27 @@ def stream_innings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stream_dismissal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dismissal_counts(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Live counts of legal deliveries per dismissal type."""
-    run = run_folder(spark, "stream_dismissal_counts")
+    run = run or run_folder(spark, "stream_dismissal_counts")
     stream = f.live_dismissal_counts(_feed(spark, source_dir))
     f.upsert_by_key(stream, f"{run}/table", f"{run}/checkpoint", ["out_type"], buckets=1)
     return f.read_upserted(spark, f"{run}/table").select("out_type", "frequency")
 
 
-def stream_latest_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_latest_deliveries(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Upsert the feed into a table of the latest-published record per ball."""
-    run = run_folder(spark, "stream_latest_deliveries")
+    run = run or run_folder(spark, "stream_latest_deliveries")
     f.upsert_by_key(
         _feed(spark, source_dir), f"{run}/table", f"{run}/checkpoint", BALL_KEY,
-        order_by="feed_ts", output_mode="append", buckets=LATEST_BUCKETS,
+        order_by="feed_ts", output_mode="append", buckets=LATEST_BUCKETS, bucket_by=OVER,
     )
     return f.read_upserted(spark, f"{run}/table").select(*DELIVERY_COLUMNS)
 
 
-def stream_hourly_feed_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_feed_activity(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Deliveries and bat runs per match and clock hour of play."""
-    run = run_folder(spark, "stream_hourly_feed_activity")
+    run = run or run_folder(spark, "stream_hourly_feed_activity")
     stream = f.hourly_feed_activity(_feed(spark, source_dir))
     f.upsert_by_key(
         stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "window_start"],
@@ -87,9 +89,16 @@ def stream_hourly_feed_activity(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def stream_watermarked_over_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_watermarked_over_runs(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Runs per over, emitted once event time passes the lateness threshold."""
-    run = run_folder(spark, "stream_watermarked_over_runs")
+    run = run or run_folder(spark, "stream_watermarked_over_runs")
     stream = f.watermarked_over_runs(_feed(spark, source_dir))
-    f.append_to_table(stream, f"{run}/table", f"{run}/checkpoint")
+    # Each task then merges its balls into sessions before the shuffle, so a hot over stays small.
+    merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge_early)
+    spark.conf.set(merge_early, "true")
+    try:
+        f.append_to_table(stream, f"{run}/table", f"{run}/checkpoint")
+    finally:
+        spark.conf.set(merge_early, before)
     return spark.read.parquet(f"{run}/table")

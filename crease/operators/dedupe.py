@@ -15,7 +15,6 @@ on arrival order or batching.
 
 from __future__ import annotations
 
-import re
 import time
 from collections.abc import Sequence
 
@@ -24,9 +23,6 @@ from pyspark.sql import functions as F
 
 from crease.sources.sinks import read_if_exists
 
-# A data file of a merge target: <target>/_version=<n>/_bucket=<b>/<file>.
-_VERSIONED_FILE = re.compile(r"/_version=(\d+)/_bucket=(\d+)/[^/]+$")
-
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Distinct rows over all columns, NULL equal to NULL."""
@@ -49,32 +45,50 @@ def bucket_of(columns: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-def _versions(current: DataFrame) -> tuple[dict[int, int], set[tuple[int, int]]]:
-    """The newest version of each bucket of a merge target, and every (bucket, version) present.
+def live_versions(spark: SparkSession, target: str) -> dict[int, int]:
+    """The newest finished version of each bucket of a merge target: one entry per bucket.
 
-    Read from the table's file listing (the one Spark plans the scan
-    with), not from its rows.
+    A version counts once its record in ``commits`` exists, which is written
+    after all its rows; what a merge that was cut short left behind is ignored.
     """
-    latest: dict[int, int] = {}
-    present: set[tuple[int, int]] = set()
-    for path in current.inputFiles():
-        found = _VERSIONED_FILE.search(path)
-        if found:
-            version, bucket = int(found.group(1)), int(found.group(2))
-            present.add((bucket, version))
-            latest[bucket] = max(latest.get(bucket, version), version)
-    return latest, present
+    commits = read_if_exists(spark, f"{target}/commits")
+    if commits is None:
+        return {}
+    newest = commits.groupBy("bucket").agg(F.max("version").alias("version"))
+    return {r.bucket: r.version for r in newest.collect()}
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows of a table written by ``merge_latest``.
+def _read_buckets(spark: SparkSession, target: str, live: dict[int, int]) -> DataFrame:
+    """The rows of the given buckets in the given versions, with ``_bucket``."""
+    rows = f"{target}/rows"
+    folders = [f"{rows}/_version={v}/_bucket={b}" for b, v in sorted(live.items())]
+    return spark.read.option("basePath", rows).parquet(*folders).drop("_version")
+
+
+def _write_version(rows: DataFrame, target: str, newest: int) -> None:
+    """Write ``rows`` (with ``_bucket``) as a version above ``newest``, then record it as finished.
 
-    Each bucket is read from its newest version only: a partition filter
-    drops versions that hold no current bucket, and where a version folder
-    still holds superseded buckets, a semi-join on ``(bucket, version)``
-    with one row per bucket drops those.
+    The clock keeps a retried write off the folder of a failed attempt. The
+    rows of a bucket are brought together first, so a version has about one
+    file per bucket, and more only where a bucket is large.
     """
-    return read_current_with_buckets(spark, target).drop("_bucket")
+    spark = rows.sparkSession
+    version = max(time.time_ns(), newest + 1)
+    folder = f"{target}/rows/_version={version}"
+    rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+    stored = read_if_exists(spark, folder)
+    if stored is not None:
+        record = stored.select(F.col("_bucket").alias("bucket"), F.lit(version).alias("version")).distinct()
+        # One file, which appears whole or not at all.
+        record.coalesce(1).write.mode("append").parquet(f"{target}/commits")
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current rows of a table written by ``merge_latest``: each bucket's newest version."""
+    live = live_versions(spark, target)
+    if not live:
+        return spark.read.parquet(f"{target}/columns")
+    return _read_buckets(spark, target, live).drop("_bucket")
 
 
 def merge_latest(
@@ -87,77 +101,47 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``updates`` into the table at ``target``, keeping the latest row per key.
 
-    The table is split into ``buckets`` hash buckets of ``bucket_by``
-    (default: the whole key, so that no bucket inherits a hot match). A
-    merge reads the current rows of the buckets the batch touches, reduces
+    The table is split into ``buckets`` hash buckets of ``bucket_by``, columns
+    of the key (default: all of them). Choose columns whose values a batch
+    shares, such as the over in play, and a small batch touches few buckets.
+    A merge reads the current rows of the buckets the batch touches, reduces
     them with the batch, and writes those buckets as a new version
-    (``_version=N/_bucket=B``); readers take each bucket's newest version.
+    (``rows/_version=N/_bucket=B``), which readers use once it is finished.
     Nothing is overwritten or deleted, so a merge that fails part way
-    leaves the previous version in force. Every task of the merge writes
-    its share of each bucket, so the write runs at full parallelism; more
-    buckets make a merge touch less data at the price of more files. A
-    table keeps the bucket count it was first written with, and one writer
-    merges into a table at a time. Merging is idempotent and order-free: a
-    re-run or a replayed batch leaves the current rows unchanged, and an
-    older record never replaces a newer one.
+    leaves the previous version in force. A table keeps the bucket count and
+    columns it was first written with, and one writer merges into a table at
+    a time. Merging is idempotent and order-free: a re-run or a replayed batch
+    leaves the current rows unchanged, and an older record never replaces a
+    newer one. An empty batch changes nothing.
 
     Returns the current rows of the table after the merge.
     """
     spark = updates.sparkSession
-    incoming = latest_per_key(updates, key, order_by).withColumn(
-        "_bucket", bucket_of(bucket_by or key, buckets)
-    )
-    version, has_rows = _next_version(spark, target)
-    if has_rows:
-        touched = incoming.select("_bucket").distinct()
-        existing = (
-            read_current_with_buckets(spark, target)
-            .join(touched, "_bucket", "left_semi")
-            .select(*incoming.columns)
-        )
-        incoming = latest_per_key(existing.unionByName(incoming), key, order_by)
+    if read_if_exists(spark, f"{target}/columns") is None:
+        # No rows, only their columns: what readers get before the first row arrives.
+        spark.createDataFrame([], updates.schema).write.mode("append").parquet(f"{target}/columns")
+    rows = updates.withColumn("_bucket", bucket_of(bucket_by or key, buckets))
+    live = live_versions(spark, target)
+    if live:
+        touched = {r["_bucket"] for r in rows.select("_bucket").distinct().collect()}
+        existing = {b: v for b, v in live.items() if b in touched}
+        if existing:
+            rows = rows.unionByName(_read_buckets(spark, target, existing))
     # The new version goes to a folder no reader of this plan touches, and
     # the versions it reads are never changed, so the lineage is safe to
     # recompute after a lost executor; no checkpoint is needed.
-    incoming.write.partitionBy("_bucket").parquet(f"{target}/_version={version}")
+    _write_version(latest_per_key(rows, key, order_by), target, max(live.values(), default=-1))
     return read_current(spark, target)
 
 
-def _next_version(spark: SparkSession, target: str) -> tuple[int, bool]:
-    """A version number above every version of ``target``, and whether it holds rows yet.
-
-    The clock keeps a retried write off the folder of a failed attempt.
-    """
-    current = read_if_exists(spark, target)
-    if current is None:
-        return time.time_ns(), False
-    newest = max(_versions(current)[0].values(), default=-1)
-    return max(time.time_ns(), newest + 1), True
-
-
 def compact(spark: SparkSession, target: str) -> DataFrame:
     """Write every current bucket of a merge target as one new version.
 
-    Readers then take all buckets from a single version folder, and the
-    partition filter skips the older ones. Older versions stay on disk:
-    removing them is up to whoever owns the storage. Returns the current rows.
+    Readers then take all buckets from a single version folder. Older versions
+    stay on disk: removing them is up to whoever owns the storage. Returns the
+    current rows.
     """
-    version, _ = _next_version(spark, target)
-    current = read_current_with_buckets(spark, target)
-    current.write.partitionBy("_bucket").parquet(f"{target}/_version={version}")
+    live = live_versions(spark, target)
+    if live:
+        _write_version(_read_buckets(spark, target, live), target, max(live.values()))
     return read_current(spark, target)
-
-
-def read_current_with_buckets(spark: SparkSession, target: str) -> DataFrame:
-    """``read_current`` keeping the ``_bucket`` column, for merging."""
-    current = spark.read.parquet(target)
-    latest, present = _versions(current)
-    live_versions = set(latest.values())
-    live = current.where(F.col("_version").isin(sorted(live_versions)))
-    stale = {(b, v) for b, v in present if v in live_versions and latest[b] != v}
-    if stale:
-        # Some version folder also holds superseded buckets: keep only each
-        # bucket's newest version (one row per bucket on the broadcast side).
-        newest = spark.createDataFrame(list(latest.items()), "_bucket int, _version long")
-        live = live.join(F.broadcast(newest), ["_bucket", "_version"], "left_semi")
-    return live.drop("_version")

@@ -21,7 +21,6 @@ from crease.functions.columns import (
     is_legal,
     legal_flag,
 )
-from crease.operators.skew import HOT_ROWS, SALTS, hot_keys, salted_left_join
 
 INNINGS = ["match_id", "innings_no"]
 OVER = ["match_id", "innings_no", "over_id"]
@@ -39,11 +38,9 @@ def legal_deliveries(balls: DataFrame) -> DataFrame:
 def lbw_deliveries(balls: DataFrame) -> DataFrame:
     """Deliveries whose ``lbw`` flag is set, taken before wides and no-balls are removed.
 
-    Accepts the raw 0/1 flag or a boolean. ``out_type`` is not consulted.
+    Accepts the raw 0/1 flag, a boolean or its text. ``out_type`` is not consulted.
     """
-    flag = F.col("lbw")
-    test = flag if dict(balls.dtypes)["lbw"] == "boolean" else flag == 1
-    return balls.where(test)
+    return balls.where(flag_to_bool("lbw"))
 
 
 def powerplay_deliveries(balls: DataFrame, last_over: int = POWERPLAY_LAST_OVER) -> DataFrame:
@@ -52,10 +49,10 @@ def powerplay_deliveries(balls: DataFrame, last_over: int = POWERPLAY_LAST_OVER)
 
 
 def normalise_flags(balls: DataFrame, flags: tuple[str, ...] = ("lbw", "bowler_wicket")) -> DataFrame:
-    """Turn the 0/1 dismissal flags the reports test into booleans, in place.
+    """Turn the dismissal flags the reports test into booleans, in place.
 
-    1 becomes true, 0 false, NULL or any other value NULL, so a count of
-    non-NULL flags still counts the 0s.
+    Flags may be 0/1, booleans or text (see ``flag_to_bool``). What is neither
+    true nor false becomes NULL, so a count of non-NULL flags still counts the 0s.
     """
     return balls.withColumns({name: flag_to_bool(name) for name in flags})
 
@@ -98,21 +95,17 @@ def over_runs(legal: DataFrame) -> DataFrame:
     return _over_totals(legal).select(*OVER, "over_runs", "cumulative_runs")
 
 
-def add_running_total(
-    legal: DataFrame, hot_rows: int = HOT_ROWS, salts: int = SALTS
-) -> DataFrame:
+def add_running_total(legal: DataFrame) -> DataFrame:
     """Add ``running_total_runs``: the innings' bat runs through the end of this ball's over.
 
     Every ball of an over shows the over's end total (a RANGE frame on
     ``over_id``), whatever the order of balls within it. The totals come from
-    the per-over sums and are joined back on the over key. An over with more
-    than ``hot_rows`` records (a re-sent hot match) has its rows spread over
-    ``salts`` join tasks; see ``crease.operators.skew``.
+    the per-over sums and are joined back on the over key. Adaptive execution
+    splits an over with very many records (a re-sent hot match), and the join
+    is left out where the total is not read.
     """
-    totals = _over_totals(legal)
-    hot = hot_keys(totals, OVER, "balls", hot_rows)
-    back = totals.select(*OVER, F.col("cumulative_runs").alias("running_total_runs"))
-    return salted_left_join(legal, back, OVER, hot, salts)
+    back = _over_totals(legal).select(*OVER, F.col("cumulative_runs").alias("running_total_runs"))
+    return legal.join(back, OVER, "left").select(*legal.columns, "running_total_runs")
 
 
 def innings_totals(legal: DataFrame) -> DataFrame:

@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.columns import exactly_equal
-from crease.operators.skew import HOT_ROWS, SALTS, hot_keys, salted_left_join
+from crease.operators.skew import salted_left_join, split_counts
 from crease.sources.sinks import write_table
 
 
-def check_deliveries(
-    balls: DataFrame, matches: DataFrame, hot_rows: int = HOT_ROWS, salts: int = SALTS
-) -> DataFrame:
+def check_deliveries(balls: DataFrame, matches: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add ``reason`` to each delivery: the first failing rule, or NULL.
 
     Rules, in order: ``unknown_match`` when no match sheet has the
@@ -25,13 +23,15 @@ def check_deliveries(
     NULL; ``out_of_range`` when the innings is not 1 or 2 or the over is not
     1 to 20. The known match ids are reduced to distinct keys before the
     left join, so repeated sheets cannot multiply deliveries, and a match
-    with more than ``hot_rows`` deliveries has its rows spread over
-    ``salts`` join tasks.
+    with more than an even share of the deliveries is split over as many of
+    the ``tasks`` join tasks (default: the session's shuffle partitions) as
+    its share amounts to.
     """
+    tasks = tasks or int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = matches.select("match_id").distinct().withColumn("_known", F.lit(True))
     per_match = balls.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
-    hot = hot_keys(per_match, ["match_id"], "rows", hot_rows)
-    joined = salted_left_join(balls, known, ["match_id"], hot, salts)
+    splits = split_counts(per_match, ["match_id"], "rows", tasks)
+    joined = salted_left_join(balls, known, ["match_id"], splits)
     reason = (
         F.when(F.col("_known").isNull(), "unknown_match")
         .when(

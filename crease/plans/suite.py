@@ -36,23 +36,26 @@ GROUP BY t.team_name, m.season_year
 
 
 def report_set(tables: PreparedTables) -> dict[str, DataFrame]:
-    """The seven reports and three chart tables over prepared tables."""
+    """The seven reports over prepared tables."""
     balls, matches = tables.deliveries, tables.matches
     lineups, players = tables.lineups, tables.players
-    economy = powerplay_economy(balls, lineups, players)
-    in_wins = batting_in_wins(balls, matches, lineups, players)
-    outcomes = toss_outcomes(matches)
     return {
         "season_batting": season_batting(balls, matches, lineups, players),
-        "powerplay_economy": economy,
-        "toss_outcomes": outcomes,
-        "batting_in_wins": in_wins,
+        "powerplay_economy": powerplay_economy(balls, lineups, players),
+        "toss_outcomes": toss_outcomes(matches),
+        "batting_in_wins": batting_in_wins(balls, matches, lineups, players),
         "venue_scores": venue_scores(balls, matches),
         "dismissal_counts": dismissal_counts(balls).orderBy(F.col("frequency").desc(), "out_type"),
         "toss_conversion": toss_conversion(matches),
-        "most_economical": most_economical(economy),
-        "top_scorers_in_wins": top_scorers_in_wins(in_wins),
-        "toss_outcome_counts": toss_outcome_counts(outcomes),
+    }
+
+
+def chart_set(reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three chart tables, each derived from a report."""
+    return {
+        "most_economical": most_economical(reports["powerplay_economy"]),
+        "top_scorers_in_wins": top_scorers_in_wins(reports["batting_in_wins"]),
+        "toss_outcome_counts": toss_outcome_counts(reports["toss_outcomes"]),
     }
 
 
@@ -62,6 +65,7 @@ def cricket_report_suite(
     """Prepare, publish and write every report; returns one row per report with its row count."""
     tables = prepare_cricket_tables(spark, source_dir, f"{out_dir}/tables", as_of)
     written = write_tables(report_set(tables), f"{out_dir}/reports")
+    written |= write_tables(chart_set(written), f"{out_dir}/reports")
     summary = None
     for name, report in written.items():
         row = report.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(

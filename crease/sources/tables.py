@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from crease.functions.columns import flag_to_bool
 from crease.schemas import (
     CAR_SCHEMA,
     DELIVERY_SCHEMA,
@@ -78,6 +79,9 @@ def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{TABLE_FILES[table]}.{fmt}"
 
 
+# 0/1 columns that some CSV exports spell as true/false.
+FLAGS = ("lbw", "bowler_wicket")
+
 DECLARED = {
     "deliveries": DELIVERY_SCHEMA,
     "matches": MATCH_SCHEMA,
@@ -94,8 +98,8 @@ class CricketSource:
 
     ``fmt="parquet"`` (the default) reads ``<table>.parquet`` with the file's
     own schema. ``fmt="csv"`` reads ``<table>.csv`` files with a header row,
-    always with the declared schema bound by position, so 0/1 flags stay
-    integers and values that do not parse become NULL; ``csv_options``
+    always with the declared schema bound by position, so flags are 0/1
+    integers, however spelled, and values that do not parse become NULL; ``csv_options``
     (``nullValue``, ``dateFormat``, ``timestampFormat``...) pass through.
     """
 
@@ -107,7 +111,9 @@ class CricketSource:
     def read(self, table: str, declared: bool = False) -> DataFrame:
         path = table_path(self.root, table, self.fmt)
         if self.fmt == "csv":
-            return read_table(self.spark, path, DECLARED[table], fmt="csv", **self.csv_options)
+            fields = [StructField(f.name, StringType()) if f.name in FLAGS else f for f in DECLARED[table]]
+            df = read_table(self.spark, path, StructType(fields), fmt="csv", **self.csv_options)
+            return df.withColumns({c: flag_to_bool(c).cast("int") for c in FLAGS if c in df.columns})
         return read_table(self.spark, path, DECLARED[table] if declared else None, fmt=self.fmt)
 
     def deliveries(self) -> DataFrame:

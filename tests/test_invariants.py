@@ -133,7 +133,7 @@ def test_older_record_never_replaces_newer(spark, src):
 
 
 def test_compaction_keeps_rows_and_leaves_one_live_version(spark, src):
-    from crease.operators.dedupe import _versions, compact
+    from crease.operators.dedupe import compact, live_versions
 
     balls = src.deliveries().where("match_id IN (399999, 400000)")
     target = tempfile.mkdtemp(prefix="crease-compact-") + "/t"
@@ -142,5 +142,44 @@ def test_compaction_keeps_rows_and_leaves_one_live_version(spark, src):
     before = rows_of(read_current(spark, target).collect())
     after = rows_of(compact(spark, target).collect())
     assert after == before
-    latest, _ = _versions(spark.read.parquet(target))
-    assert len(set(latest.values())) == 1
+    assert len(set(live_versions(spark, target).values())) == 1
+
+
+def test_unfinished_merge_is_ignored(spark, src):
+    from crease.operators.dedupe import live_versions
+
+    balls = src.deliveries().where("match_id IN (399999, 400000)")
+    target = tempfile.mkdtemp(prefix="crease-unfinished-") + "/t"
+    merge_latest(balls, target, BALL_KEY, "feed_ts", buckets=4)
+    expected = rows_of(read_current(spark, target).collect())
+    # A later version with part of one bucket, whose merge never finished.
+    bucket, version = min(live_versions(spark, target).items())
+    part = spark.read.parquet(f"{target}/rows/_version={version}/_bucket={bucket}").limit(1)
+    part.write.parquet(f"{target}/rows/_version={version + 1}/_bucket={bucket}")
+    assert rows_of(read_current(spark, target).collect()) == expected
+    merge_latest(balls.where("match_id = 400000"), target, BALL_KEY, "feed_ts", buckets=4)
+    assert rows_of(read_current(spark, target).collect()) == expected
+
+
+def test_empty_batches_change_nothing(spark, src):
+    balls = src.deliveries().where("match_id = 400000")
+    target = tempfile.mkdtemp(prefix="crease-empty-") + "/t"
+    assert merge_latest(balls.limit(0), target, BALL_KEY, "feed_ts").count() == 0
+    expected = merge_latest(balls, target, BALL_KEY, "feed_ts").count()
+    assert expected > 0
+    assert merge_latest(balls.limit(0), target, BALL_KEY, "feed_ts").count() == expected
+
+
+def test_small_batch_leaves_most_buckets_untouched(spark, src):
+    from crease.operators.dedupe import live_versions
+
+    over = ["match_id", "innings_no", "over_id"]
+    target = tempfile.mkdtemp(prefix="crease-touched-") + "/t"
+    merge_latest(src.deliveries(), target, BALL_KEY, "feed_ts", buckets=16, bucket_by=over)
+    before = live_versions(spark, target)
+    files = spark.read.parquet(f"{target}/rows").inputFiles()
+    assert len(files) <= 2 * len(before)
+    batch = src.deliveries().where("match_id = 400000 AND innings_no = 1 AND over_id = 3")
+    merge_latest(batch, target, BALL_KEY, "feed_ts", buckets=16, bucket_by=over)
+    after = live_versions(spark, target)
+    assert sum(after[b] != before[b] for b in before) == 1

@@ -6,11 +6,12 @@ import decimal
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from crease.operators import regression
 from crease.schemas import DELIVERY_SCHEMA, MATCH_SCHEMA
 from crease.sources.sinks import read_if_exists, to_local
-from crease.sources.tables import read_table
+from crease.sources.tables import CricketSource, read_table
 
 
 def points(spark, rows):
@@ -137,3 +138,22 @@ def test_reports_read_a_folder_of_csv_tables(spark):
     assert [tuple(r) for r in out.collect()] == [("a rao", 2010, 14)]
     economy = reports.powerplay_economy(balls, src.lineups(), src.players())
     assert [tuple(r) for r in economy.collect()] == [("dsouzale", 3.25, 3)]
+
+
+def test_flags_may_be_spelled_any_way(spark, data_root):
+    from crease.operators.deliveries import lbw_deliveries
+    from crease.plans.prepare import prepare_deliveries
+
+    raw = CricketSource(spark, f"{data_root}/sf0.001").deliveries()
+    flags = ["lbw", "bowler_wicket"]
+    as_bool = raw.withColumns({c: F.col(c).cast("boolean") for c in flags})
+    sources = [raw, as_bool]
+    for df in (raw, as_bool):
+        root = tempfile.mkdtemp(prefix="crease-flags-")
+        df.write.option("header", "true").csv(f"{root}/ball_by_ball.csv")
+        sources.append(CricketSource(spark, root, "csv").deliveries())
+    ids = ["match_id", "innings_no", "over_id", "ball_id"]
+    found = [sorted(map(tuple, lbw_deliveries(df).select(*ids).collect())) for df in sources]
+    ready = [sorted(map(str, prepare_deliveries(df).select(*ids, *flags, "high_impact").collect())) for df in sources]
+    assert found[0] and all(f == found[0] for f in found)
+    assert ready[0] and all(r == ready[0] for r in ready)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import tempfile
 
 from pyspark.sql import functions as F
 
 from crease.operators import deliveries as d
 from crease.operators import quality
-from crease.operators.skew import hot_keys, salted_left_join
+from crease.operators.skew import salted_left_join, split_counts
 from crease.sources.tables import CricketSource
 
 from .oracle import rows_of
@@ -28,26 +29,53 @@ def test_salted_join_equals_plain_join(spark):
     )
     small = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k int, name string")
     counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    hot = hot_keys(counts, ["k"], "n", hot_rows=50)
-    assert [r.k for r in hot.collect()] == [1]
-    salted = salted_left_join(big, small, ["k"], hot, salts=8)
+    splits = split_counts(counts, ["k"], "n", tasks=8)
+    assert [(r.k, r.splits) for r in splits.collect()] == [(1, 8)]
+    salted = salted_left_join(big, small, ["k"], splits)
     plain = big.join(small, "k", "left").select("k", "v", "name")
     assert salted.columns == ["k", "v", "name"]
     assert rows_of(salted.collect()) == rows_of(plain.collect())
 
 
-def test_hot_overs_keep_the_running_total(spark, data_root):
-    # In the odd tables one match repeats its ball positions many times, so
-    # with a low threshold its overs are hot and get salted.
-    legal = d.legal_deliveries(CricketSource(spark, f"{data_root}/odd").deliveries())
-    plain = d.add_running_total(legal)
-    salted = d.add_running_total(legal, hot_rows=200, salts=7)
-    assert "Generate explode" in plan_of(salted)
-    assert rows_of(salted.collect()) == rows_of(plain.collect())
+def test_splits_grow_with_a_keys_rows(spark):
+    def splits(hot_rows):
+        counts = spark.createDataFrame([("hot", hot_rows)] + [(str(i), 10) for i in range(100)], "k string, n long")
+        return {r.k: r.splits for r in split_counts(counts, ["k"], "n", tasks=100).collect()}
+
+    assert splits(10) == {}
+    assert splits(100) == {"hot": 10}
+    assert splits(1000) == {"hot": 50}
+
+
+def test_adaptive_execution_splits_a_hot_over(spark, data_root):
+    # Deliveries of one made-up over in many files, joined with low skew thresholds.
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    balls = CricketSource(spark, f"{data_root}/sf0.01").deliveries()
+    hot = F.when(F.col("match_id") % 2 == 0, F.lit(1))
+    balls = balls.withColumns({"match_id": F.coalesce(hot, "match_id"), "innings_no": F.coalesce(hot, "innings_no"), "over_id": F.coalesce(hot, "over_id")})
+    path = tempfile.mkdtemp(prefix="crease-hot-over-") + "/t"
+    balls.repartition(16).write.parquet(path)
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        total = d.add_running_total(d.legal_deliveries(spark.read.parquet(path)))
+        total.collect()
+        assert "skew=true" in plan_of(total)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_hot_matches_keep_the_validation_result(spark, data_root):
     odd = CricketSource(spark, f"{data_root}/odd")
-    plain = quality.check_deliveries(odd.deliveries(), odd.matches())
-    salted = quality.check_deliveries(odd.deliveries(), odd.matches(), hot_rows=1000, salts=5)
-    assert rows_of(salted.collect()) == rows_of(plain.collect())
+    whole = quality.check_deliveries(odd.deliveries(), odd.matches(), tasks=1)
+    split = quality.check_deliveries(odd.deliveries(), odd.matches(), tasks=50)
+    assert rows_of(split.collect()) == rows_of(whole.collect())

@@ -6,6 +6,7 @@ record lost or counted twice across restarts and replays.
 
 from __future__ import annotations
 
+import inspect
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from crease.jobs import batch
+from crease.jobs import batch, streams
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
 from crease.streaming import feed as f
 
@@ -137,3 +138,42 @@ def test_heavily_resent_record_is_passed_on_once(spark):
     stream = f.read_feed(spark, feed_dir, "feed-*.parquet", max_files_per_trigger=1)
     f.append_to_table(f.dedupe_feed(stream, salts=4), f"{work}/t", f"{work}/c")
     same_rows(spark.read.parquet(f"{work}/t").select(*DELIVERY_COLUMNS), balls)
+
+
+STREAM_JOBS = [fn for name, fn in inspect.getmembers(streams, inspect.isfunction) if name.startswith("stream_")]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda fn: fn.__name__)
+def test_jobs_resume_over_a_folder_of_files(spark, data_root, job):
+    # The made-up split puts rows without dismissals into the first file.
+    source = tempfile.mkdtemp(prefix="crease-folder-")
+    run = tempfile.mkdtemp(prefix="crease-resumed-")
+    whole = f"{data_root}/sf0.001"
+    balls = spark.read.parquet(f"{whole}/ball_by_ball.parquet").orderBy("ball_ts")
+    balls.where("out_type IS NULL").coalesce(1).write.parquet(f"{source}/ball_by_ball.parquet")
+    # What is late depends on the batches, so the watermarked job gets all rows in one.
+    if job is not streams.stream_watermarked_over_runs:
+        job(spark, source, run)
+    balls.where("out_type IS NOT NULL").coalesce(1).write.mode("append").parquet(f"{source}/ball_by_ball.parquet")
+    same_rows(job(spark, source, run), job(spark, whole))
+
+
+def test_late_balls_of_a_final_over_are_dropped(spark, data_root):
+    source, run = tempfile.mkdtemp(prefix="crease-late-"), tempfile.mkdtemp(prefix="crease-late-run-")
+    ball = spark.read.parquet(f"{data_root}/sf0.001/ball_by_ball.parquet").where("wides = 0 AND noballs = 0").limit(1)
+
+    def deliver(*places):
+        # Made-up balls: (match, minutes after noon), one run each.
+        rows = spark.createDataFrame(places, "m int, minute int")
+        made = ball.crossJoin(rows).withColumns({
+            "match_id": F.col("m").cast(ball.schema["match_id"].dataType),
+            "runs_scored": F.lit(1).cast(ball.schema["runs_scored"].dataType),
+            "ball_ts": (F.lit("2020-01-01 12:00:00").cast("timestamp") + F.make_dt_interval(mins="minute")).cast(ball.schema["ball_ts"].dataType),
+        })
+        made.drop("m", "minute").coalesce(1).write.mode("append").parquet(f"{source}/ball_by_ball.parquet")
+        return {(r.match_id, r.runs) for r in streams.stream_watermarked_over_runs(spark, source, run).collect()}
+
+    deliver((1, 0), (1, 1), (2, 300))
+    # Match 1's over is final by now, so its third ball comes too late; match 3's is new and in time.
+    deliver((1, 2), (3, 310))
+    assert deliver((4, 900), (4, 901)) == {(1, 2), (2, 1), (3, 1)}
