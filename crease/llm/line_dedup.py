@@ -116,12 +116,12 @@ def line_groups(
             for batch in batches:
                 # 32 bits keep a wrong count of common sequences below 1 in 10,000 pairs.
                 grams = [np.unique(shingle_hashes([line.as_py()])[1].astype(np.uint32)).view(np.int32) for line in batch.column(1)]
-                columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams"])
+                columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int32())), pa.array(map(len, grams), pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams", "size"])
 
         wanted = broadcast_within(written(wanted, "wanted_lines"), max_broadcast_rows)
         lines = _lines(docs, min_chars).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        return lines.mapInArrow(sets, "node long, fragment int, grams array<int>")
+        return lines.mapInArrow(sets, "node long, fragment int, grams array<int>, size int")
 
     lines = written(_lines(docs, min_chars).mapInArrow(sign, "row long, doc_id long, line_no int, node long, keys array<long>"), "signed_lines")
     groups = similar_groups(lines.select("node", F.explode("keys").alias("key")), load, min_percent)

@@ -121,7 +121,7 @@ def _keys(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``node``, ``fragment`` and its ``grams`` for the document rows in ``wanted`` (``row``).
+    """``node``, ``fragment``, its ``grams`` and the set's ``size`` for the document rows in ``wanted`` (``row``).
 
     The fragment is the top of an n-gram's hash and ``grams`` keep its lowest
     32 bits, so two sets of 500 n-grams have a chance of 1 in 60,000 to be
@@ -134,10 +134,10 @@ def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 grams = ngram_set(text.as_py(), n)
                 cuts = np.searchsorted(grams, np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // COUNT_FRAGMENTS))
                 parts = [p.astype(np.uint32).view(np.int32) for p in np.split(grams, cuts)]
-                columns = [pa.array([node_of(grams)] * COUNT_FRAGMENTS, pa.int64()), pa.array(range(COUNT_FRAGMENTS), pa.int32()), pa.array(parts, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams"])
+                columns = [pa.array([node_of(grams)] * COUNT_FRAGMENTS, pa.int64()), pa.array(range(COUNT_FRAGMENTS), pa.int32()), pa.array(parts, pa.list_(pa.int32())), pa.array([len(grams)] * COUNT_FRAGMENTS, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams", "size"])
 
-    return _numbered(docs).join(wanted, "row", "left_semi").select("text").mapInArrow(scan, "node long, fragment int, grams array<int>")
+    return _numbered(docs).join(wanted, "row", "left_semi").select("text").mapInArrow(scan, "node long, fragment int, grams array<int>, size int")
 
 
 def jaccard_groups(

@@ -8,8 +8,8 @@ a spanning set of links leaves the task. A group of near copies thus never
 expands into all its pairs, and every pair that shares a key is settled.
 
 Sets come as fragments: each row holds the members of one set (``node``) that
-fall into one part (``fragment``) of the global order. Overlaps are counted
-fragment by fragment and summed.
+fall into one part (``fragment``, from 0) of the global order, and the whole
+set's ``size``. Overlaps are counted fragment by fragment and summed.
 """
 
 from __future__ import annotations
@@ -30,21 +30,36 @@ SMALL_GROUP = 32
 BLOCK_MEMBERS = 400_000
 
 
+def _common(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``a``, ``b``, ``both`` (members in common), ``sizes`` (of both sets) and ``left`` (most that other fragments can add)."""
+    a = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("a_grams"), F.col("size").alias("a_size"))
+    b = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("b_grams"), F.col("size").alias("b_size"))
+    b = b.join(pairs.select("b"), "b", "left_semi")
+    return pairs.select("a", "b").join(a, "a").join(b, ["b", "fragment"]).select(
+        "a",
+        "b",
+        F.size(F.array_intersect("a_grams", "b_grams")).alias("both"),
+        (F.col("a_size") + F.col("b_size")).alias("sizes"),
+        F.least(F.col("a_size") - F.size("a_grams"), F.col("b_size") - F.size("b_grams")).alias("left"),
+    )
+
+
 def pair_links(pairs: DataFrame, fragments: DataFrame, min_percent: int, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The pairs (``a``, ``b``) whose exact Jaccard index reaches ``min_percent``."""
+    """The pairs (``a``, ``b``) whose exact Jaccard index reaches ``min_percent``.
+
+    The first fragment settles most pairs: they miss the threshold even if the
+    sets agree in all others. Only the rest is counted to the end.
+    """
+
+    def reached(both: Column) -> Column:
+        return 100 * both >= min_percent * (F.col("sizes") - both)
+
     pairs = broadcast_within(written(pairs, "pairs"), max_broadcast_rows)
-    a = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("a_grams"))
-    b = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("b_grams"))
-    shared = (
-        pairs.join(a, "a")
-        .join(b, ["b", "fragment"])
-        .groupBy("a", "b")
-        .agg(
-            F.sum(F.size(F.array_intersect("a_grams", "b_grams"))).alias("both"),
-            F.sum(F.size("a_grams") + F.size("b_grams")).alias("sizes"),
-        )
-    )
-    return shared.filter(100 * F.col("both") >= min_percent * (F.col("sizes") - F.col("both"))).select("a", "b")
+    first = _common(pairs, fragments.filter("fragment = 0")).filter(reached(F.col("both") + F.col("left")))
+    first = broadcast_within(written(first.drop("left"), "open_pairs"), max_broadcast_rows)
+    others = _common(first, fragments.filter("fragment > 0")).drop("left")
+    counted = first.unionByName(others).groupBy("a", "b", "sizes").agg(F.sum("both").alias("both"))
+    return counted.filter(reached(F.col("both"))).select("a", "b")
 
 
 def _overlaps(place: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
@@ -62,17 +77,19 @@ def _overlaps(place: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
     return total
 
 
-def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
+def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Links that connect what belongs together within each group (``leader``, ``node``).
 
     A group is dealt into blocks of about ``BLOCK_MEMBERS`` set members, and every two
     blocks meet in one task.
     """
-    sizes = fragments.groupBy("node").agg(F.sum(F.size("grams")).alias("size"))
+    groups = written(groups, "large_groups")
+    sizes = fragments.filter("fragment = 0").select("node", "size")
     blocks = groups.join(sizes, "node").groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     met = groups.join(blocks, "leader").select("leader", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     met = met.select("leader", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    met = broadcast_within(written(met, "meetings"), max_broadcast_rows)
 
     def link(table: pa.Table) -> pa.Table:
         nodes, place = np.unique(table["node"].to_numpy(), return_inverse=True)
@@ -98,7 +115,7 @@ def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int) -> Da
         apart = np.flatnonzero(label != np.arange(len(nodes)))
         return pa.table({"a": pa.array(nodes[label[apart]], pa.int64()), "b": pa.array(nodes[apart], pa.int64())})
 
-    return met.join(fragments, "node").groupBy("leader", "x", "y").applyInArrow(link, "a long, b long")
+    return met.join(fragments.drop("size"), "node").groupBy("leader", "x", "y").applyInArrow(link, "a long, b long")
 
 
 def _pair(first: str, second: str) -> list[Column]:
@@ -111,7 +128,7 @@ def similar_groups(keys: DataFrame, load: Callable[[DataFrame], DataFrame], min_
     ``keys`` holds ``node`` and ``key``; two nodes that share a key are linked
     if their sets' Jaccard index is at least ``min_percent`` percent.
     ``load`` gets a table of nodes and returns their fragments (``node``,
-    ``fragment``, ``grams``), each once.
+    ``fragment``, ``grams``, ``size``), each once.
     """
     # One shuffle of all keys; most have a single holder and end here.
     holders = Window.partitionBy("key")
