@@ -96,8 +96,9 @@ def _nodes(docs: DataFrame, n: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(text.as_py(), n) for text in batch.column(1)]
-            columns = [batch.column(2), batch.column(0), pa.array(map(node_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64())]
+            sets = (ngram_set(text.as_py(), n) for text in batch.column(1))  # one at a time in memory
+            found = [(node_of(grams), len(grams)) for grams in sets]
+            columns = [batch.column(2), batch.column(0), *[pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]]
             yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "node", "n_ngrams"])
 
     return _numbered(docs).mapInArrow(scan, "row long, doc_id long, node long, n_ngrams long")

@@ -14,7 +14,7 @@ _BYTES[65:91] = _BYTES[97:123]  # A-Z count as a-z
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 # Longer texts are hashed in parts cut between words, which bounds memory.
-_PART = 1 << 20
+_PART = 1 << 18
 
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
