@@ -1,6 +1,7 @@
 """Removal of repeated lines across documents, near copies included.
 
-Lines are sets of character sequences. MinHash signatures cut into bands find
+Equal lines are found by their hash, whatever their length. For near copies,
+lines are sets of character sequences. MinHash signatures cut into bands find
 lines that are probably similar, exact Jaccard indexes confirm them, and
 distributed union-find groups them. The first line of each group stays.
 """
@@ -18,10 +19,11 @@ from crease.llm.set_groups import similar_groups
 from crease.llm.storage import broadcast_within, written
 from crease.llm.text_hash import mix
 
-SHINGLE_CHARS = 8
+# Short enough that a changed character inside a line of 39 or more keeps the index above 0.8.
+SHINGLE_CHARS = 4
 MIN_PERCENT = 80
-# Shorter lines, such as headings and single words, repeat by nature and stay.
-MIN_LINE_CHARS = 24
+# In shorter lines one other character can be another meaning, so only equal ones repeat each other.
+MIN_NEAR_CHARS = 24
 # Line numbers that may be broadcast: 4 bytes each, and some more per document.
 MAX_BROADCAST_LINES = 2_000_000
 # At a Jaccard index of 0.8, 12 bands of 4 hashes find 99.8 % of the pairs.
@@ -83,18 +85,19 @@ def _portions(lines: list[str], most_chars: int = 1 << 18) -> Iterator[tuple[int
         yield start, len(lines)
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``row``, ``doc_id``, ``line_no``, ``node`` (equal lines are one) and ``line`` of all lines long enough."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``row``, ``doc_id``, ``line_no``, ``node`` (equal lines are one) and ``line`` of all lines that are not blank."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.length("line") >= min_chars).select("row", "doc_id", "line_no", F.xxhash64("line").alias("node"), "line")
+    return lines.filter(F.col("line").rlike(r"[^\s\p{Z}]")).select("row", "doc_id", "line_no", F.xxhash64("line").alias("node"), "line")
 
 
 def line_groups(
-    docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_LINE_CHARS, max_broadcast_rows: int = 2_000_000
+    docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_NEAR_CHARS, max_broadcast_rows: int = 2_000_000
 ) -> DataFrame:
-    """``row``, ``doc_id``, ``line_no``, ``component`` and ``keep`` for every line of ``min_chars`` or more.
+    """``row``, ``doc_id``, ``line_no``, ``component`` and ``keep`` for every line that is not blank.
 
+    Lines under ``min_chars`` characters are grouped with equal ones only.
     ``keep`` marks the first line of each group in the order of doc_id, row and line.
     """
 
@@ -102,7 +105,7 @@ def line_groups(
         seen: set[int] = set()
         for batch in batches:
             nodes, lines = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-            new = [i for i, node in enumerate(nodes) if not (node in seen or seen.add(node))]
+            new = [i for i, node in enumerate(nodes) if len(lines[i]) >= min_chars and not (node in seen or seen.add(node))]
             keys: list[np.ndarray | None] = [None] * len(nodes)
             for start, end in _portions([lines[i] for i in new]):
                 for i, row in zip(new[start:end], band_keys([lines[i] for i in new[start:end]]).view(np.int64)):
@@ -120,10 +123,10 @@ def line_groups(
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams", "size"])
 
         wanted = broadcast_within(written(wanted, "wanted_lines"), max_broadcast_rows)
-        lines = _lines(docs, min_chars).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
+        lines = _lines(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
         return lines.mapInArrow(sets, "node long, fragment int, grams array<int>, size int")
 
-    lines = written(_lines(docs, min_chars).mapInArrow(sign, "row long, doc_id long, line_no int, node long, keys array<long>"), "signed_lines")
+    lines = written(_lines(docs).mapInArrow(sign, "row long, doc_id long, line_no int, node long, keys array<long>"), "signed_lines")
     groups = similar_groups(lines.select("node", F.explode("keys").alias("key")), load, min_percent)
     # Equal lines are counted per node and the first is found before anything is joined.
     place = F.struct("doc_id", "row", "line_no")
@@ -134,13 +137,14 @@ def line_groups(
     return lines.drop("keys").join(nodes, "node").select("row", "doc_id", "line_no", "component", (place == F.col("kept")).alias("keep"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """``docs`` with every repeated line removed from ``text``, and ``n_lines`` and ``n_dropped`` added.
 
-    Two lines of at least ``min_chars`` characters repeat each other when the
-    Jaccard index of their sets of ``SHINGLE_CHARS``-character sequences is at
-    least ``min_percent`` percent; of all lines so connected the first stays.
-    Null and empty texts stay as they are. A document may lose all its lines,
+    Equal lines repeat each other, and so do two lines of at least
+    ``min_chars`` characters when the Jaccard index of their sets of
+    ``SHINGLE_CHARS``-character sequences is at least ``min_percent`` percent;
+    of all lines so connected the first stays. Blank lines separate paragraphs
+    and stay, as do null and empty texts. A document may lose all its lines,
     which leaves an empty text. All columns are kept; ``docs`` should be a
     stored table, as rows are told apart by their place in it.
     """
