@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
@@ -26,8 +26,10 @@ from crease.llm.storage import broadcast_within, written
 
 # Groups of more nodes than this are compared in blocks.
 SMALL_GROUP = 32
-# Set members that one block holds; two blocks meet in a task.
+# Set members and sets that one block holds; two blocks meet in a task, whose
+# matrices have a row and a column for each of their sets.
 BLOCK_MEMBERS = 400_000
+BLOCK_SETS = 1_000
 
 
 def _common(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -80,12 +82,13 @@ def _overlaps(place: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
 def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Links that connect what belongs together within each group (``leader``, ``node``).
 
-    A group is dealt into blocks of about ``BLOCK_MEMBERS`` set members, and every two
-    blocks meet in one task.
+    A group is dealt into blocks of about ``BLOCK_MEMBERS`` set members or
+    ``BLOCK_SETS`` sets, whichever are smaller, and every two blocks meet in one task.
     """
     groups = written(groups, "large_groups")
     sizes = fragments.filter("fragment = 0").select("node", "size")
-    blocks = groups.join(sizes, "node").groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    needed = F.greatest(F.ceil(F.sum("size") / BLOCK_MEMBERS), F.ceil(F.count("*") / BLOCK_SETS))
+    blocks = groups.join(sizes, "node").groupBy("leader").agg(needed.cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     met = groups.join(blocks, "leader").select("leader", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     met = met.select("leader", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
@@ -122,7 +125,9 @@ def _pair(first: str, second: str) -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
-def similar_groups(keys: DataFrame, load: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
+def similar_groups(
+    keys: DataFrame, load: Callable[[DataFrame], DataFrame], min_percent: int, max_broadcast_rows: int = 1_000_000
+) -> DataFrame:
     """``node`` and ``component`` for every node linked to another.
 
     ``keys`` holds ``node`` and ``key``; two nodes that share a key are linked
@@ -130,10 +135,10 @@ def similar_groups(keys: DataFrame, load: Callable[[DataFrame], DataFrame], min_
     ``load`` gets a table of nodes and returns their fragments (``node``,
     ``fragment``, ``grams``, ``size``), each once.
     """
-    # One shuffle of all keys; most have a single holder and end here.
-    holders = Window.partitionBy("key")
-    shared = keys.select("key", "node", F.min("node").over(holders).alias("least"), F.max("node").over(holders).alias("most"))
-    members = written(shared.filter("least <> most").select("key", "node").distinct(), "members")
+    # Most keys have a single holder and end here; a key with many is combined before the shuffle.
+    ends = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    shared = broadcast_within(written(ends.filter("least <> most").select("key"), "shared_keys"), max_broadcast_rows)
+    members = written(keys.join(shared, "key").select("key", "node").distinct(), "members")
 
     # The node that shares most keys with others leads each key it has.
     holders = members.groupBy("key").agg(F.count("*").alias("holders"))
