@@ -7,6 +7,8 @@ hash join finds them all.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,13 @@ from crease.llm.storage import broadcast_within, written
 
 # Spellings that licence matching treats as the same, applied to lower-case text.
 EQUIVALENT = [("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"), ("https:", "http:"), ("&", " and ")]
-COPYRIGHT_LINE = r"(?i)^[^\p{L}©(]*(?:copyright|©|\(c\)|all rights reserved)"
+# Lines that begin with a notice: a sign, year, placeholder or holder follows. Licence texts
+# themselves wrap into lines such as "copyright notice and this permission notice".
+COPYRIGHT_LINE = (
+    r"^[^\p{L}©(]*(?:©|(?i:all rights reserved|\(c\)\s*(?:copyright|[0-9]{4})|copyright[\s:,]*(?:©|\(c\)|[0-9]{2}|[\[<{]|by\s))"
+    r"|[Cc]opyright\s+(?!Holder|Owner|Notice|Licen|Law|Act\b)\p{Lu})"
+)
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -46,7 +54,7 @@ LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
 OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-# SPDX identifier and text: whole licences, and the notices that stand for longer ones.
+# SPDX identifier and text: short licences, and the notices that stand for longer ones.
 KNOWN = [
     ("MIT", "MIT License\n" + MIT),
     ("MIT", MIT),
@@ -61,6 +69,22 @@ KNOWN = [
 ]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of the licences in ``licence_texts``.
+
+    A file's name is the identifier, with "+" and a word for a further wording.
+    Where instructions follow the terms, the terms alone count too.
+    """
+    texts = []
+    for file in files("crease.llm").joinpath("licence_texts").iterdir():
+        licence, text = file.name.removesuffix(".txt").split("+")[0], file.read_text("utf-8")
+        texts.append((licence, text))
+        terms, end, _ = text.partition(END_OF_TERMS)
+        if end:
+            texts += [(licence, terms), (licence, terms + end)]
+    return texts
+
+
 def canonical_lines(text: Column) -> Column:
     """The text's lines without copyright lines, case, punctuation and spelling variants."""
 
@@ -77,9 +101,9 @@ def _digest(canonical: Column) -> Column:
     return F.when(F.length(canonical) > 0, F.sha2(canonical, 256))
 
 
-def known_digests(spark, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """``digest`` and ``licence`` of (identifier, text) pairs; one identifier per digest."""
-    texts = spark.createDataFrame(known, "licence string, text string")
+def known_digests(spark, known: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``digest`` and ``licence`` of (identifier, text) pairs, by default all that the library has; one identifier per digest."""
+    texts = spark.createDataFrame(KNOWN + full_texts() if known is None else known, "licence string, text string")
     digests = texts.select("licence", _digest(F.array_join(canonical_lines(F.col("text")), "")).alias("digest"))
     return digests.groupBy("digest").agg(F.min("licence").alias("licence"))
 
