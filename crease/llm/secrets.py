@@ -2,7 +2,7 @@
 
 The patterns' finds are labelled examples. Their character formats (which
 class of character follows which) train one probabilistic automaton per kind by
-merging statistically compatible states of a prefix tree. Long tokens that the
+merging statistically compatible states of a prefix tree. Tokens that the
 patterns miss are scored by the automata and added when their format is as
 likely as that of known credentials.
 """
@@ -23,8 +23,8 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Tokens worth scoring: 16 to 128 characters with letters and digits in them.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,127}[0-9])(?=[0-9+/_=-]{0,127}[A-Za-z])[A-Za-z0-9+/_=-]{16,128}(?![A-Za-z0-9+/_=-])")
+# Tokens worth scoring: as long as a labelled credential or longer, with letters and digits in them.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{8,}")
 
 # Character classes of a format: a-f, other lower case, upper case, digit; the rest stand for themselves.
 CLASSES = str.maketrans({c: "h" for c in "abcdef"} | {c: "l" for c in "ghijklmnopqrstuvwxyz"} | {chr(c): "U" for c in range(65, 91)} | {c: "d" for c in "0123456789"})
