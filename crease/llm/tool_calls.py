@@ -1,13 +1,14 @@
-"""Linking tool calls with their results in chat logs.
+"""Chat logs with tool calls as training conversations.
 
-Calls and results are joined by identifier, put into an order in which every
-result follows its call, checked against the tools' schemas and written as
-canonical JSON.
+Calls and results are joined by identifier and by how often it has been used
+before, since many chats number their calls anew each turn. With the ordinary
+turns they are put into an order in which every result follows its call,
+checked against the tools' schemas and written as canonical JSON.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Variant type names that each declared type accepts.
@@ -26,23 +27,54 @@ def _type_name(value: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
 
 
-def read_calls(messages: DataFrame) -> DataFrame:
-    """Calls in assistant messages: ``conv_id``, ``call_id``, ``turn``, ``item``, ``name``, ``arguments`` (variant map)."""
-    calls = F.from_json("text", "struct<tool_calls: array<struct<id: string, name: string, arguments: string>>>")["tool_calls"]
-    calls = messages.filter((F.col("role") == "assistant") & F.col("text").contains("tool_calls")).select("conv_id", "turn", F.posexplode(calls).alias("item", "call"))
-    return calls.select("conv_id", F.col("call.id").alias("call_id"), "turn", "item", F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments"))
-
-
-def read_results(messages: DataFrame) -> DataFrame:
-    """Tool messages: ``conv_id``, ``call_id``, ``result_turn`` and ``result``."""
+def _read(messages: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``role`` and ``text`` with the parsed ``calls`` and ``result``, null where a message has none."""
+    call = F.from_json("text", "struct<content: string, tool_calls: array<struct<id: string, name: string, arguments: string>>>")
     result = F.from_json("text", "struct<tool_call_id: string, content: string>")
-    return messages.filter(F.col("role") == "tool").select(
-        "conv_id", result["tool_call_id"].alias("call_id"), F.col("turn").alias("result_turn"), result["content"].alias("result")
+    read = messages.select(
+        "conv_id",
+        "turn",
+        "role",
+        "text",
+        F.when((F.col("role") == "assistant") & F.col("text").contains("tool_calls"), call).alias("calls"),
+        F.when(F.col("role") == "tool", result).alias("result"),
     )
+    return read.withColumn("calls", F.when(F.size("calls.tool_calls") > 0, F.col("calls"))).withColumn("result", F.when(F.col("result.tool_call_id").isNotNull(), F.col("result")))
+
+
+def _events(read: DataFrame) -> DataFrame:
+    """One row per call and per result: ``conv_id``, ``call_id``, ``turn``, ``item``, ``is_call``, ``name``, ``arguments`` and ``result``."""
+    calls = F.transform("calls.tool_calls", lambda c, i: F.struct(c["id"].alias("call_id"), i.alias("item"), F.lit(True).alias("is_call"), c["name"].alias("name"), c["arguments"].alias("arguments"), F.lit(None).cast("string").alias("result")))
+    none = F.lit(None).cast("string")
+    result = F.array(F.struct(F.col("result.tool_call_id").alias("call_id"), F.lit(0).alias("item"), F.lit(False).alias("is_call"), none.alias("name"), none.alias("arguments"), F.col("result.content").alias("result")))
+    events = read.filter("calls is not null or result is not null").select("conv_id", "turn", F.explode(F.when(F.col("calls").isNotNull(), calls).otherwise(result)).alias("e"))
+    return events.select("conv_id", "turn", "e.*")
+
+
+def _numbered(events: DataFrame) -> DataFrame:
+    """Add ``use``, equal for a call and its result, and ``last``, which marks the call that a result of that use belongs to.
+
+    A result belongs to the latest call of its identifier before it. One that
+    finds no open call there was logged early and waits for the next call. A
+    call that follows an open one takes over its use, and the older stays
+    unanswered.
+    """
+    # In Spark's order false comes first, so a call precedes a result of its own turn.
+    order = Window.partitionBy("conv_id", "call_id").orderBy("turn", ~F.col("is_call"), "item")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calls = F.sum(F.col("is_call").cast("long")).over(so_far)
+    results = F.sum((~F.col("is_call")).cast("long")).over(so_far)
+    counted = events.withColumn("calls", calls).withColumn("results", results)
+    taken_over = F.greatest(F.lit(0), F.max(F.col("calls") - F.col("results") - 1).over(so_far))
+    use = F.when(F.col("is_call"), F.col("calls") - taken_over).otherwise(F.col("results"))
+    numbered = counted.withColumn("use", use).drop("calls", "results")
+    # Calls of one use follow each other without a result between, so the next row tells the last one.
+    following = F.lead(F.when(F.col("is_call"), F.col("use"))).over(order)
+    return numbered.withColumn("last", F.col("is_call") & ~following.eqNullSafe(F.col("use")))
 
 
 def _argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``errors`` of calls that break their tool's schema."""
+    """``calls`` with ``errors``, in which they break their tool's schema."""
     tools = schemas.groupBy("name").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("parameters"))
     checked = calls.join(tools, "name", "left").withColumn("given", F.from_json("arguments", "map<string, variant>"))
     accepts = F.create_map(*[x for k, v in ACCEPTS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
@@ -65,27 +97,30 @@ def _argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call, and one per result without a call.
+    """One row per call, per result without a call, and per ordinary turn.
 
     ``messages`` holds ``conv_id``, ``turn``, ``role`` and ``text``: assistant
-    texts may be ``{"tool_calls": [{"id", "name", "arguments"}]}`` and texts of
-    role ``tool`` are ``{"tool_call_id", "content"}``. ``schemas`` lists
-    ``name``, ``parameter``, ``type`` and ``required``.
+    texts may be ``{"content", "tool_calls": [{"id", "name", "arguments"}]}``
+    and texts of role ``tool`` are ``{"tool_call_id", "content"}``. ``schemas``
+    lists ``name``, ``parameter``, ``type`` and ``required``.
 
-    Returns ``conv_id``, ``call_id``, ``status`` (linked, unanswered or
-    orphan), ``errors`` (empty when the arguments fit the schema), ``call_place``
+    Returns ``conv_id``, ``call_id``, ``status`` (linked, unanswered, orphan or
+    turn), ``errors`` (empty when the arguments fit the schema), ``call_place``
     and ``result_place`` and ``message``, canonical JSON with sorted keys. The
     places are (turn, step, item) and sort a conversation so that each result
-    follows its call: a result logged too early moves right behind it. Of
-    several calls or results with one identifier the first counts. Messages
-    that are null or no such JSON, and calls without an identifier, are left
-    out. Other columns are ignored.
+    follows its call: a result logged too early moves right behind it.
+    Ordinary turns have their place in ``call_place`` and no ``call_id``; text
+    beside calls comes before them. An identifier may be used again: each
+    result belongs to the latest call before it that is open. Null messages
+    are left out. Other columns are ignored.
     """
-    # The first of each identifier is an aggregate, so a conversation of any length spreads over the tasks.
-    calls = read_calls(messages).filter("call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "item", "name", "arguments")).alias("c"))
-    calls = _argument_errors(calls.select("conv_id", "call_id", "c.*"), schemas)
-    results = read_results(messages).filter("call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("result_turn", "result")).alias("r"))
-    linked = calls.join(results.select("conv_id", "call_id", "r.*"), ["conv_id", "call_id"], "full")
+    read = _read(messages)
+    events = _numbered(_events(read))
+    calls = _argument_errors(events.filter("is_call").drop("is_call", "result"), schemas)
+    # A call that another took over keeps its row but meets no result.
+    calls = calls.withColumn("use", F.when(F.col("last"), F.col("use"))).drop("last")
+    results = events.filter("not is_call").select("conv_id", "call_id", "use", F.col("turn").alias("result_turn"), "result")
+    linked = calls.join(results, ["conv_id", "call_id", "use"], "full")
 
     called, answered = F.col("turn").isNotNull(), F.col("result_turn").isNotNull()
     early = called & (F.col("result_turn") <= F.col("turn"))
@@ -96,12 +131,25 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     # Parsing to a variant and back sorts the keys of objects at every depth.
     arguments = F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.struct(F.col("arguments").alias("text"))))
     message = F.to_json(F.struct(F.when(called, arguments).alias("arguments"), F.col("call_id").alias("id"), "name", "result"))
-    return linked.select(
+    no_errors = F.array().cast("array<string>")
+    tools = linked.select(
         "conv_id",
         "call_id",
         F.when(called & answered, "linked").when(called, "unanswered").otherwise("orphan").alias("status"),
-        F.coalesce("errors", F.array().cast("array<string>")).alias("errors"),
+        F.coalesce("errors", no_errors).alias("errors"),
         F.when(called, place(F.col("turn"), F.lit(0), F.col("item"))).alias("call_place"),
         F.when(answered, place(F.when(early, F.col("turn")).otherwise(F.col("result_turn")), F.when(early, 1).otherwise(0), F.coalesce("item", F.lit(0)))).alias("result_place"),
         message.alias("message"),
     )
+    content = F.when(F.col("calls").isNull(), F.col("text")).otherwise(F.nullif(F.col("calls.content"), F.lit("")))
+    turns = read.filter("result is null").withColumn("content", content).filter("content is not null")
+    turns = turns.select(
+        "conv_id",
+        F.lit(None).cast("string").alias("call_id"),
+        F.lit("turn").alias("status"),
+        no_errors.alias("errors"),
+        place(F.col("turn"), F.lit(-1), F.lit(0)).alias("call_place"),
+        F.lit(None).cast(tools.schema["result_place"].dataType).alias("result_place"),
+        F.to_json(F.struct("content", "role")).alias("message"),
+    )
+    return tools.unionByName(turns)
