@@ -1,9 +1,10 @@
 """Personal data: e-mail addresses, IP addresses, card and phone numbers.
 
-Fixed patterns find the well-formed ones. They also serve as seeds: the labels
-that introduce them ("phone: +1 ...") become lexical patterns, and a pattern
-that mostly introduces known data marks the other values behind it as data of
-the same kind, such as phone numbers written without a country code.
+Fixed patterns find the well-formed ones. They also serve as seeds: the words
+around them ("phone: +1 ...", "call me at +1 ... or") become lexical patterns,
+and a pattern that mostly surrounds known data marks the other values in its
+place as data of the same kind, such as phone numbers written without a country
+code.
 """
 
 from __future__ import annotations
@@ -29,9 +30,17 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 # 14 to 19 digits with single blanks or hyphens between, not part of a longer such number.
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-LABELLED = r"(?<![A-Za-z])[A-Za-z][A-Za-z_-]{1,30} ?[:=#] ?[^\s,;]{6,60}"
-LABEL = r"^([A-Za-z][A-Za-z_-]*)"
-VALUE = r"^[A-Za-z][A-Za-z_-]* ?[:=#] ?(.*)$"
+# What may be personal data: numbers with blanks, brackets, dots and hyphens in them, and other
+# words with a digit or @. A label written right before a value is not part of it.
+NUMBER = r"\+?\(?[0-9](?:[0-9().-]| (?=[0-9(])){4,60}(?<=[0-9])(?![A-Za-z0-9@])"
+WORD = r"(?![A-Za-z][A-Za-z_-]{0,30}[:=#])(?=[^\s,;]{0,60}[0-9@])[^\s,;:=#][^\s,;]{5,59}"
+VALUE = rf"(?<![^\s:=#(\"'<])(?:{NUMBER}|{WORD})"
+# Characters around a value in which its context is looked for.
+NEARBY = 64
+LABEL = r"([A-Za-z][A-Za-z_-]*) ?[:=#] ?$"
+WORDS_BEFORE = r"(\p{L}+[^\p{L}\p{N}\n]{1,3}\p{L}+[^\p{L}\p{N}\n]{0,3})$"
+WORD_BEFORE = r"(\p{L}+[^\p{L}\p{N}\n]{0,3})$"
+WORD_AFTER = r"^([^\p{L}\p{N}\n]{0,3}\p{L}+)"
 
 
 def _digits(value: Column) -> Column:
@@ -65,14 +74,30 @@ def _with_matches(df: DataFrame, name: str, pattern: str, needs: Column) -> Data
     return df.withColumn(name, match_spans(F.col("text"), pattern, F.col(f"{name}_found"))).drop(f"{name}_found")
 
 
+def contexts(before: Column, after: Column) -> Column:
+    """The lexical patterns that a value between two texts stands in, "_" being its place.
+
+    These are its label, the two words before it, and the words on both sides.
+    """
+    label, two = F.regexp_extract(before, LABEL, 1), F.regexp_extract(before, WORDS_BEFORE, 1)
+    one, following = F.regexp_extract(before, WORD_BEFORE, 1), F.regexp_extract(after, WORD_AFTER, 1)
+    found = F.array(
+        F.when(label != "", F.concat(label, F.lit(": _"))),
+        F.when(two != "", F.concat(two, F.lit("_"))),
+        F.when((one != "") & (following != ""), F.concat(one, F.lit("_"), following)),
+    )
+    return F.transform(F.array_compact(found), F.lower)
+
+
 def pattern_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``row``, ``spans`` (kind, start, end, value) and ``labelled`` (label, value, place)."""
+    """``doc_id``, ``row``, ``spans`` (kind, start, end, value) and ``values`` (labels, value, start, end)."""
     df = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     digit = F.col("text").rlike("[0-9]")
     needs = {"email": F.contains("text", F.lit("@")), "ip": digit, "card": digit, "phone": F.contains("text", F.lit("+")) & digit}
     for kind, pattern in zip(KINDS, (EMAIL, IP, CARD, PHONE)):
         df = _with_matches(df, kind, pattern, needs[kind])
-    df = _with_matches(df, "labelled", LABELLED, F.col("text").rlike("[:=#]"))
+    df = _with_matches(df, "candidates", VALUE, digit | F.contains("text", F.lit("@")))
+    between = F.when(F.size("candidates") > 0, F.split("text", VALUE, -1))
 
     def tagged(order: int, kind: str) -> Column:
         return F.transform(
@@ -80,20 +105,20 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
             lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value")),
         )
 
-    labelled = F.transform(
-        "labelled",
-        lambda s: F.struct(
-            F.lower(F.regexp_extract(s["value"], LABEL, 1)).alias("label"),
-            F.regexp_extract(s["value"], VALUE, 1).alias("value"),
-            (s["end"] - F.length(F.regexp_extract(s["value"], VALUE, 1))).alias("start"),
-            s["end"].alias("end"),
+    values = F.transform(
+        F.arrays_zip(F.col("candidates").alias("s"), F.slice(between, F.lit(1), F.size("candidates")).alias("before"), F.slice(between, F.lit(2), F.size("candidates")).alias("after")),
+        lambda x: F.struct(
+            contexts(F.right(x["before"], F.lit(NEARBY)), F.left(x["after"], F.lit(NEARBY))).alias("labels"),
+            x["s"]["value"].alias("value"),
+            x["s"]["start"].alias("start"),
+            x["s"]["end"].alias("end"),
         ),
     )
     return df.select(
         "doc_id",
         "row",
         F.sort_array(F.concat(*[tagged(i, k) for i, k in enumerate(KINDS)])).alias("spans"),
-        labelled.alias("labelled"),
+        F.filter(values, lambda v: F.size(v["labels"]) > 0).alias("values"),
     )
 
 
@@ -157,13 +182,16 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_score: float = 0.8,
     are told apart by their place in it. Other columns are ignored.
     """
     found = written(pattern_spans(docs), "pattern_spans")
-    one = found.filter(F.size("labelled") > 0).select("row", "spans", F.explode("labelled").alias("x")).select("row", "spans", "x.*")
+    one = found.filter(F.size("values") > 0).select("row", "spans", F.explode("values").alias("x")).select("row", "spans", "x.*")
     inside = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    one = one.select("row", "label", "value", "start", "end", F.get(inside, F.lit(0))["kind"].alias("seed_kind"), shape_of(F.col("value")).alias("shape"))
+    one = one.select("row", F.explode("labels").alias("label"), "value", "start", "end", F.get(inside, F.lit(0))["kind"].alias("seed_kind"), shape_of(F.col("value")).alias("shape"))
     labels = learn_labels(one, rounds, min_score, min_values)
     more = (
         one.filter(F.col("seed_kind").isNull() & F.col("value").rlike("[0-9@]"))
         .join(labels, "label")
+        # Several patterns may mark one value; the surest names its kind.
+        .groupBy("row", "start", "end", "value")
+        .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
         .groupBy("row")
         .agg(
             F.collect_list(
