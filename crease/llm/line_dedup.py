@@ -26,25 +26,27 @@ MIN_PERCENT = 80
 MIN_NEAR_CHARS = 24
 # Line numbers that may be broadcast: 4 bytes each, and some more per document.
 MAX_BROADCAST_LINES = 2_000_000
-# At a Jaccard index of 0.8, 12 bands of 4 hashes find 99.8 % of the pairs.
-BANDS, BAND_HASHES = 12, 4
+# Signatures are taken over longer sequences, which unrelated lines hardly share. Lines with an
+# index of 0.8 have one of about 0.71 there, and 14 bands of 4 hashes find 98 % of such pairs.
+SIGNED_CHARS = 6
+BANDS, BAND_HASHES = 14, 4
 
 # Where an empty place of a signature looks for a value, attempt by attempt.
 _ELSEWHERE = np.random.Generator(np.random.PCG64(7)).integers(0, BANDS * BAND_HASHES, (200, BANDS * BAND_HASHES))
 _PLACES = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 
-def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each character sequence of the lines: the line's place in the list, and a hash."""
-    padded = [line.ljust(SHINGLE_CHARS, "\0") for line in lines]
+def shingle_hashes(lines: list[str], length: int = SHINGLE_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """For each sequence of ``length`` characters in the lines: the line's place in the list, and a hash."""
+    padded = [line.ljust(length, "\0") for line in lines]
     chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     counts = np.array([len(line) for line in padded])
-    hashes = np.zeros(len(chars) - SHINGLE_CHARS + 1, dtype=np.uint64)
-    for i in range(SHINGLE_CHARS):
+    hashes = np.zeros(len(chars) - length + 1, dtype=np.uint64)
+    for i in range(length):
         hashes = hashes * np.uint64(0x100000001B3) + chars[i : i + len(hashes)]
     # Sequences that run into the next line do not count.
     left = np.repeat(np.cumsum(counts), counts)[: len(hashes)] - np.arange(len(hashes))
-    inside = left >= SHINGLE_CHARS
+    inside = left >= length
     return np.repeat(np.arange(len(lines)), counts)[: len(hashes)][inside], mix(hashes[inside])
 
 
@@ -55,7 +57,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
     top half names, and empty places borrow from others in a fixed random order.
     """
     size = BANDS * BAND_HASHES
-    line, hashes = shingle_hashes(lines)
+    line, hashes = shingle_hashes(lines, SIGNED_CHARS)
     none = np.uint64(2**64 - 1)
     signature = np.full(len(lines) * size, none)
     place = ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
