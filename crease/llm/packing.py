@@ -46,7 +46,7 @@ class Encoder(dict):
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        to_byte = {c: b for b, c in _byte_characters().items()}
+        to_byte = {c: b for b, c in byte_characters().items()}
         ranks = {
             bytes(to_byte[c] for c in token): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token not in special
         }
@@ -69,7 +69,7 @@ class Encoder(dict):
         return self._encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level BPE vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]

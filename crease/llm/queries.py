@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, licences, line_dedup, ngram_join, packing, personal_data, quality, secrets, url_filter
+from crease.llm import (
+    decontamination,
+    licences,
+    line_dedup,
+    ngram_join,
+    packing,
+    personal_data,
+    quality,
+    residual_packing,
+    secrets,
+    url_filter,
+)
 from crease.llm.spans import count_of, span_list
 
 URL_RULES = [
@@ -90,3 +101,10 @@ def distinct_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def licence_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which licence each document is, and which licences its lines name."""
     return licences.find_licences(_table(spark, source_dir, "documents"), licences.known_digests(spark))
+
+
+def best_fit_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents tokenised and packed, uncut where possible, into as few sequences of 4,096 tokens as possible."""
+    return residual_packing.pack_best_fit(_table(spark, source_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
