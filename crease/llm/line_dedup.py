@@ -15,17 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.set_groups import similar_groups
-from crease.llm.storage import broadcast_within, written
+from crease.llm.set_groups import similar_groups, sketches
+from crease.llm.storage import ROW, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix
+from crease.operators.skew import salted_left_join, split_counts
 
 # Short enough that a changed character inside a line of 39 or more keeps the index above 0.8.
 SHINGLE_CHARS = 4
 MIN_PERCENT = 80
 # In shorter lines one other character can be another meaning, so only equal ones repeat each other.
 MIN_NEAR_CHARS = 24
-# Line numbers that may be broadcast: 4 bytes each, and some more per document.
-MAX_BROADCAST_LINES = 2_000_000
 # Signatures are taken over longer sequences, which unrelated lines hardly share. Lines with an
 # index of 0.8 have one of about 0.71 there, and 14 bands of 4 hashes find 98 % of such pairs.
 SIGNED_CHARS = 6
@@ -87,20 +86,30 @@ def _portions(lines: list[str], most_chars: int = 1 << 18) -> Iterator[tuple[int
         yield start, len(lines)
 
 
+def described(lines: list[str]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Size and sketch of each line's set, and its band keys."""
+    place, hashes = shingle_hashes(lines)
+    # Distinct sequences of each line, found by sorting (line, hash) pairs.
+    order = np.lexsort((hashes, place))
+    place, hashes = place[order], hashes[order]
+    new = np.r_[True, (place[1:] != place[:-1]) | (hashes[1:] != hashes[:-1])]
+    sizes = np.bincount(place[new], minlength=len(lines))
+    return list(zip(sizes.tolist(), sketches(place, hashes, len(lines)), band_keys(lines).view(np.int64)))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``line_no``, ``node`` (equal lines are one) and ``line`` of all lines that are not blank."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(row_place(), F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.filter(F.col("line").rlike(r"[^\s\p{Z}]")).select("row", "doc_id", "line_no", F.xxhash64("line").alias("node"), "line")
 
 
-def line_groups(
-    docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_NEAR_CHARS, max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
-    """``row``, ``doc_id``, ``line_no``, ``component`` and ``keep`` for every line that is not blank.
+def repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+    """``row`` and ``line_no`` of every line that repeats an earlier one.
 
-    Lines under ``min_chars`` characters are grouped with equal ones only.
-    ``keep`` marks the first line of each group in the order of doc_id, row and line.
+    Blank lines repeat nothing. Lines under ``min_chars`` characters are
+    compared with equal ones only. Of each group, the first line in the order of doc_id,
+    row and line is none of these. ``row`` is the row's place in the files of ``docs``.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,35 +117,43 @@ def line_groups(
         for batch in batches:
             nodes, lines = batch.column(3).to_pylist(), batch.column(4).to_pylist()
             new = [i for i, node in enumerate(nodes) if len(lines[i]) >= min_chars and not (node in seen or seen.add(node))]
-            keys: list[np.ndarray | None] = [None] * len(nodes)
+            sets: list[tuple] = [(None, None, None)] * len(nodes)
             for start, end in _portions([lines[i] for i in new]):
-                for i, row in zip(new[start:end], band_keys([lines[i] for i in new[start:end]]).view(np.int64)):
-                    keys[i] = row
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(keys, pa.list_(pa.int64()))], names=["row", "doc_id", "line_no", "node", "keys"])
+                for i, found in zip(new[start:end], described([lines[i] for i in new[start:end]])):
+                    sets[i] = found
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            columns = [pa.array([x[i] for x in sets], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], names=["row", "doc_id", "line_no", "node", "size", "sketch", "keys"])
 
     def load(wanted: DataFrame) -> DataFrame:
-        """Shingle sets of the lines wanted; each task sends equal lines once."""
+        """Shingle sets of the lines wanted; equal lines count once."""
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                # 32 bits keep a wrong count of common sequences below 1 in 10,000 pairs.
-                grams = [np.unique(shingle_hashes([line.as_py()])[1].astype(np.uint32)).view(np.int32) for line in batch.column(1)]
-                columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int32())), pa.array(map(len, grams), pa.int32())]
+                grams = [np.unique(shingle_hashes([line.as_py()])[1]).view(np.int64) for line in batch.column(1)]
+                columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int64())), pa.array(map(len, grams), pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams", "size"])
 
-        wanted = broadcast_within(written(wanted, "wanted_lines"), max_broadcast_rows)
-        lines = _lines(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        return lines.mapInArrow(sets, "node long, fragment int, grams array<int>, size int")
-
-    lines = written(_lines(docs).mapInArrow(sign, "row long, doc_id long, line_no int, node long, keys array<long>"), "signed_lines")
-    groups = similar_groups(lines.select("node", F.explode("keys").alias("key")), load, min_percent)
-    # Equal lines are counted per node and the first is found before anything is joined.
-    place = F.struct("doc_id", "row", "line_no")
-    nodes = lines.groupBy("node").agg(F.min(place).alias("first"))
-    nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    firsts = nodes.groupBy("component").agg(F.min("first").alias("kept"))
-    nodes = nodes.join(firsts, "component").select("node", "component", "kept")
-    return lines.drop("keys").join(nodes, "node").select("row", "doc_id", "line_no", "component", (place == F.col("kept")).alias("keep"))
+        lines = _lines(docs).join(written(wanted, "wanted_lines"), "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
+        return lines.mapInArrow(sets, "node long, fragment int, grams array<long>, size int")
+
+    with temporary_tables(docs.sparkSession):
+        signed = _lines(docs).mapInArrow(sign, f"{ROW}, doc_id long, line_no int, node long, size long, sketch array<long>, keys array<long>")
+        signed = written(signed, "signed_lines")
+        groups = similar_groups(signed, load, min_percent)
+        # Equal lines are counted per node before anything is joined; a line that stands alone ends here.
+        place = F.struct("doc_id", "row", "line_no")
+        nodes = signed.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
+        nodes = written(nodes.join(groups, "node", "left").filter("lines > 1 or component is not null"), "repeated_nodes")
+        component = F.coalesce("component", "node")
+        firsts = nodes.groupBy(component.alias("component")).agg(F.min("first").alias("kept"))
+        nodes = nodes.withColumn("component", component).join(firsts, "component").select("node", "kept", "lines")
+        nodes = written(nodes, "kept_lines")
+        # A line that stands in very many documents is dealt over several tasks.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        splits = written(split_counts(nodes, ["node"], "lines", tasks), "frequent_lines")
+        lines = salted_left_join(signed.select("node", "doc_id", "row", "line_no"), nodes.drop("lines"), ["node"], splits)
+        return written(lines.filter(place != F.col("kept")).select("row", "line_no"), "repeated_lines", result=True)
 
 
 def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
@@ -147,19 +164,22 @@ def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_cha
     ``SHINGLE_CHARS``-character sequences is at least ``min_percent`` percent;
     of all lines so connected the first stays. Blank lines separate paragraphs
     and stay, as do null and empty texts. A document may lose all its lines,
-    which leaves an empty text. All columns are kept; ``docs`` should be a
-    stored table, as rows are told apart by their place in it.
+    which leaves an empty text. All other columns are kept, but for those named
+    ``n_lines`` and ``n_dropped``, which are replaced. A table that does not
+    come straight from files is stored first, as rows are told apart by their place there.
     """
-    dropped = line_groups(docs, min_percent, min_chars).filter("not keep")
-    dropped = dropped.groupBy("row").agg(F.collect_list("line_no").alias("_drop")).withColumnRenamed("row", "_row")
-    dropped = written(dropped, "dropped_lines")
-    if (dropped.agg(F.sum(F.size("_drop"))).first()[0] or 0) <= MAX_BROADCAST_LINES:
-        dropped = F.broadcast(dropped)
+    docs = stored(docs)
+    place, drop = unused_name(docs, "row"), unused_name(docs, "drop")
+    with temporary_tables(docs.sparkSession):
+        dropped = repeated_lines(docs, min_percent, min_chars)
+        dropped = dropped.groupBy(F.col("row").alias(place)).agg(F.collect_list("line_no").alias(drop))
+        dropped = written(dropped, "dropped_lines", result=True)
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_drop", i))
-    marked = docs.withColumn("_row", F.monotonically_increasing_id()).join(dropped, "_row", "left")
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(drop, i)), "\n")
+    marked = docs.withColumn(place, row_place()).join(dropped, place, "left")
+    text = F.when(F.col(drop).isNull(), F.col("text")).otherwise(kept).alias("text")
     return marked.select(
-        *[F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+        *[text if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size(drop), F.lit(0)).cast("long").alias("n_dropped"),
     )

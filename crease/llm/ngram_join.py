@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.set_groups import similar_groups
-from crease.llm.storage import broadcast_within, written
+from crease.llm.set_groups import similar_groups, sketches
+from crease.llm.storage import ROW, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix, windows, word_hashes
 
 NGRAM = 4
@@ -87,63 +87,51 @@ def fragment_keys(grams: np.ndarray, min_percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
+def _documents(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
+    """``row``, ``doc_id`` and n-gram set of every document row: ``node``, ``size``, ``sketch`` and fragment ``keys``.
 
-
-def _nodes(docs: DataFrame, n: int) -> DataFrame:
-    """``row``, ``doc_id``, ``node`` and ``n_ngrams`` of every document row."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = (ngram_set(text.as_py(), n) for text in batch.column(1))  # one at a time in memory
-            found = [(node_of(grams), len(grams)) for grams in sets]
-            columns = [batch.column(2), batch.column(0), *[pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "node", "n_ngrams"])
-
-    return _numbered(docs).mapInArrow(scan, "row long, doc_id long, node long, n_ngrams long")
-
-
-def _keys(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
-    """``node`` and ``key`` of all fragments; each task sends equal sets once."""
+    Each task gives equal sets their keys once; the others have null there.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}
         for batch in batches:
-            for text in batch.column(0):
-                grams = ngram_set(text.as_py(), n)
+            found = []
+            for text in batch.column(2):
+                grams = ngram_set(text.as_py(), n)  # one at a time in memory
                 node = node_of(grams)
-                if node not in seen:
+                if node in seen:
+                    found.append((node, len(grams), None, None))
+                else:
                     seen.add(node)
-                    keys = fragment_keys(grams, min_percent).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node)), pa.array(keys)], names=["node", "key"])
+                    sketch = sketches(np.zeros(len(grams), dtype=np.int64), grams, 1)[0]
+                    found.append((node, len(grams), sketch, fragment_keys(grams, min_percent).view(np.int64)))
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["row", "doc_id", "node", "size", "sketch", "keys"])
 
-    return docs.select("text").mapInArrow(scan, "node long, key long")
+    rows = docs.select(row_place(), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(scan, f"{ROW}, doc_id long, node long, size long, sketch array<long>, keys array<long>")
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``node``, ``fragment``, its ``grams`` and the set's ``size`` for the document rows in ``wanted`` (``row``).
-
-    The fragment is the top of an n-gram's hash and ``grams`` keep its lowest
-    32 bits, so two sets of 500 n-grams have a chance of 1 in 60,000 to be
-    counted one n-gram too similar.
-    """
+    """``node``, ``fragment``, its ``grams`` and the set's ``size`` for the document rows in ``wanted`` (``row``)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column(0):
                 grams = ngram_set(text.as_py(), n)
+                # The fragment is the top of an n-gram's hash.
                 cuts = np.searchsorted(grams, np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // COUNT_FRAGMENTS))
-                parts = [p.astype(np.uint32).view(np.int32) for p in np.split(grams, cuts)]
-                columns = [pa.array([node_of(grams)] * COUNT_FRAGMENTS, pa.int64()), pa.array(range(COUNT_FRAGMENTS), pa.int32()), pa.array(parts, pa.list_(pa.int32())), pa.array([len(grams)] * COUNT_FRAGMENTS, pa.int32())]
+                parts = [p.view(np.int64) for p in np.split(grams, cuts)]
+                columns = [pa.array([node_of(grams)] * COUNT_FRAGMENTS, pa.int64()), pa.array(range(COUNT_FRAGMENTS), pa.int32()), pa.array(parts, pa.list_(pa.int64())), pa.array([len(grams)] * COUNT_FRAGMENTS, pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams", "size"])
 
-    return _numbered(docs).join(wanted, "row", "left_semi").select("text").mapInArrow(scan, "node long, fragment int, grams array<int>, size int")
+    texts = docs.select(row_place(), "text").join(wanted, "row", "left_semi").select("text")
+    return texts.mapInArrow(scan, "node long, fragment int, grams array<long>, size int")
 
 
-def jaccard_groups(
-    docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCENT, max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
+def jaccard_groups(docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document row: ``row``, ``doc_id``, ``n_ngrams``, ``component`` and ``component_id``.
 
     Two documents are linked when the Jaccard index of their sets of distinct
@@ -151,29 +139,37 @@ def jaccard_groups(
     is one shorter n-gram. ``component_id`` is the smallest doc_id that links
     reach; ``component`` identifies the group even where doc_ids repeat. Null and
     wordless texts have an empty set, stand alone and have no ``component``. Repeated
-    rows share a component; other columns are ignored.
+    rows share a component; other columns are ignored. ``row`` is the row's
+    place in the files of ``docs``; a table that does not come straight from files is stored first.
     """
-    rows = written(_nodes(docs, n), "document_nodes")
-    nodes = written(rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "nodes")
-
-    def load(wanted: DataFrame) -> DataFrame:
-        places = written(nodes.join(wanted, "node").select("row"), "wanted_documents")
-        return _fragments(docs, broadcast_within(places, max_broadcast_rows), n)
-
-    groups = similar_groups(_keys(docs, n, min_percent), load, min_percent)
-
-    labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    placed_nodes = labelled.join(smallest, "component").select("node", "component", "component_id")
-    return rows.join(placed_nodes, "node", "left").select(
+    docs = stored(docs)
+    with temporary_tables(docs.sparkSession):
+        sets = written(_documents(docs, n, min_percent), "document_sets")
+        rows = written(sets.select("row", "doc_id", "node", F.col("size").alias("n_ngrams")), "document_nodes", result=True)
+        nodes = written(rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "nodes")
+
+        def load(wanted: DataFrame) -> DataFrame:
+            return _fragments(docs, written(nodes.join(wanted, "node").select("row"), "wanted_documents"), n)
+
+        groups = similar_groups(sets, load, min_percent)
+        labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        placed = written(labelled.join(smallest, "component").select("node", "component", "component_id"), "placed_nodes", result=True)
+    return rows.join(placed, "node", "left").select(
         "row", "doc_id", "n_ngrams", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, groups: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """``docs`` with only the row of the smallest doc_id of each group that ``jaccard_groups`` found in it."""
-    groups = written(groups.filter("component is not null").select("row", "doc_id", "component"), "groups")
-    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
-    others = written(groups.join(first, ["component", "row"], "left_anti").select(F.col("row").alias("_row")), "copies")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(broadcast_within(others, max_broadcast_rows), "_row", "left_anti").select(*docs.columns)
+def keep_one_of_each_group(docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """``docs`` with only the row of the smallest doc_id of each group that ``jaccard_groups`` finds.
+
+    Null and wordless texts stay. All columns are kept as they are.
+    """
+    docs = stored(docs)
+    with temporary_tables(docs.sparkSession):
+        groups = jaccard_groups(docs, n, min_percent).filter("component is not null")
+        groups = written(groups.select("row", "doc_id", "component"), "groups")
+        first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+        place = unused_name(docs, "row")
+        copies = written(groups.join(first, ["component", "row"], "left_anti").select(F.col("row").alias(place)), "copies", result=True)
+    return docs.withColumn(place, row_place()).join(copies, place, "left_anti").select(*docs.columns)

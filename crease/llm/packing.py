@@ -32,17 +32,13 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, los
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder(dict):
-    """Byte-level BPE ids (little-endian 32-bit) of texts, remembering frequent words.
+class Encoder:
+    """Byte-level BPE ids (little-endian 32-bit) of texts.
 
-    A blank between two other characters always starts a token, so texts are
-    cut there and each part is encoded once. The vocabulary comes from a
-    tokenizer file; the same merges run in tiktoken, which is several times
-    faster than the file's own library.
+    The vocabulary comes from a tokenizer file; the same merges run in
+    tiktoken, which is several times faster than the file's own library.
     """
 
-    MOST_WORDS = 300_000
-
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
@@ -52,21 +48,8 @@ class Encoder(dict):
         }
         self._bpe = tiktoken.Encoding("packing", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=special)
 
-    def _encode(self, text: str) -> bytes:
-        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.MOST_WORDS:
-            self.clear()
-        self[word] = ids = self._encode(" " + word)
-        return ids
-
     def ids(self, text: str) -> bytes:
-        words = text.split(" ")
-        # After white space a blank belongs to the run before it.
-        if not all(words[:-1]) or any(w[-1].isspace() for w in words[:-1]):
-            return self._encode(text)
-        return self._encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def byte_characters() -> dict[int, str]:

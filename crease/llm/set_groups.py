@@ -7,6 +7,10 @@ and in large ones in blocks, where matrix products count all overlaps and only
 a spanning set of links leaves the task. A group of near copies thus never
 expands into all its pairs, and every pair that shares a key is settled.
 
+Most pairs are ruled out before any set is fetched, by their sizes and by
+sketches: each member sets one of 256 bits, and two sets differ in at least as
+many members as their sketches differ in bits.
+
 Sets come as fragments: each row holds the members of one set (``node``) that
 fall into one part (``fragment``, from 0) of the global order, and the whole
 set's ``size``. Overlaps are counted fragment by fragment and summed.
@@ -14,7 +18,7 @@ set's ``size``. Overlaps are counted fragment by fragment and summed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.storage import broadcast_within, written
+from crease.llm.storage import temporary_tables, written
 
 # Groups of more nodes than this are compared in blocks.
 SMALL_GROUP = 32
@@ -30,13 +34,59 @@ SMALL_GROUP = 32
 # matrices have a row and a column for each of their sets.
 BLOCK_MEMBERS = 400_000
 BLOCK_SETS = 1_000
+SKETCH_WORDS = 4  # of 64 bits
+
+
+def sketches(place: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+    """A row of ``SKETCH_WORDS`` integers for each of ``count`` sets, given as (set, member hash) entries."""
+    bits = np.zeros((count, 64 * SKETCH_WORDS), dtype=bool)
+    bits[place, (hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` (``key``, ``node``) whose key has several nodes, each once.
+
+    The table crosses the network once, sorted over all tasks, and a row stays if
+    the one before or after it has the same key. However many nodes a key has,
+    they spread over tasks. The first and last row of a task stay too, since
+    their neighbours lie in other tasks.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, node = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)  # the row whose next one is not known yet
+        paired = True
+        for batch in batches:
+            key, node = (np.concatenate([held, batch.column(i).to_numpy()]) for i, held in enumerate((key, node)))
+            new = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]
+            key, node = key[new], node[new]
+            same = key[1:] == key[:-1]
+            stays = np.r_[paired, same]
+            stays[:-1] |= same
+            yield pa.RecordBatch.from_arrays([pa.array(key[:-1][stays[:-1]]), pa.array(node[:-1][stays[:-1]])], names=["key", "node"])
+            key, node, paired = key[-1:], node[-1:], bool(stays[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], names=["key", "node"])
+
+    ranged = keys.select("key", "node").repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    return ranged.mapInArrow(keep, "key long, node long")
+
+
+def _described(nodes: DataFrame, sets: DataFrame, node: str) -> DataFrame:
+    """``nodes`` with the ``size`` and ``sketch`` of the set named in the column ``node``."""
+    return nodes.join(sets.select(F.col("node").alias(node), F.struct("size", "sketch").alias(f"{node}_set")), node)
+
+
+def possible(a: Column, b: Column, min_percent: int) -> Column:
+    """Whether the ``size`` and ``sketch`` of two sets leave a Jaccard index of ``min_percent`` possible."""
+    differing = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    fits = 100 * F.least(a["size"], b["size"]) >= min_percent * F.greatest(a["size"], b["size"])
+    return fits & ((100 + min_percent) * differing <= (100 - min_percent) * (a["size"] + b["size"]))
 
 
 def _common(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """``a``, ``b``, ``both`` (members in common), ``sizes`` (of both sets) and ``left`` (most that other fragments can add)."""
     a = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("a_grams"), F.col("size").alias("a_size"))
     b = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("b_grams"), F.col("size").alias("b_size"))
-    b = b.join(pairs.select("b"), "b", "left_semi")
     return pairs.select("a", "b").join(a, "a").join(b, ["b", "fragment"]).select(
         "a",
         "b",
@@ -46,19 +96,18 @@ def _common(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     )
 
 
-def pair_links(pairs: DataFrame, fragments: DataFrame, min_percent: int, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def pair_links(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose exact Jaccard index reaches ``min_percent``.
 
-    The first fragment settles most pairs: they miss the threshold even if the
-    sets agree in all others. Only the rest is counted to the end.
+    The first fragment settles most of the others: they miss the threshold even
+    if the sets agree in all that is left. Only the rest is counted to the end.
     """
 
     def reached(both: Column) -> Column:
         return 100 * both >= min_percent * (F.col("sizes") - both)
 
-    pairs = broadcast_within(written(pairs, "pairs"), max_broadcast_rows)
     first = _common(pairs, fragments.filter("fragment = 0")).filter(reached(F.col("both") + F.col("left")))
-    first = broadcast_within(written(first.drop("left"), "open_pairs"), max_broadcast_rows)
+    first = written(first.drop("left"), "open_pairs")
     others = _common(first, fragments.filter("fragment > 0")).drop("left")
     counted = first.unionByName(others).groupBy("a", "b", "sizes").agg(F.sum("both").alias("both"))
     return counted.filter(reached(F.col("both"))).select("a", "b")
@@ -79,20 +128,21 @@ def _overlaps(place: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
     return total
 
 
-def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Links that connect what belongs together within each group (``leader``, ``node``).
+def block_meetings(groups: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``leader``, ``x``, ``y`` and ``node``: each group in blocks, of which every two meet.
 
-    A group is dealt into blocks of about ``BLOCK_MEMBERS`` set members or
-    ``BLOCK_SETS`` sets, whichever are smaller, and every two blocks meet in one task.
+    A block holds about ``BLOCK_MEMBERS`` set members or ``BLOCK_SETS`` sets, whichever are fewer.
     """
-    groups = written(groups, "large_groups")
     sizes = fragments.filter("fragment = 0").select("node", "size")
     needed = F.greatest(F.ceil(F.sum("size") / BLOCK_MEMBERS), F.ceil(F.count("*") / BLOCK_SETS))
     blocks = groups.join(sizes, "node").groupBy("leader").agg(needed.cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     met = groups.join(blocks, "leader").select("leader", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    met = met.select("leader", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    met = broadcast_within(written(met, "meetings"), max_broadcast_rows)
+    return met.select("leader", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+
+def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
+    """Links that connect what belongs together within each group (``leader``, ``node``), a stored table."""
 
     def link(table: pa.Table) -> pa.Table:
         nodes, place = np.unique(table["node"].to_numpy(), return_inverse=True)
@@ -118,51 +168,60 @@ def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int, max_b
         apart = np.flatnonzero(label != np.arange(len(nodes)))
         return pa.table({"a": pa.array(nodes[label[apart]], pa.int64()), "b": pa.array(nodes[apart], pa.int64())})
 
-    return met.join(fragments.drop("size"), "node").groupBy("leader", "x", "y").applyInArrow(link, "a long, b long")
+    return block_meetings(groups, fragments).join(fragments.drop("size"), "node").groupBy("leader", "x", "y").applyInArrow(link, "a long, b long")
 
 
 def _pair(first: str, second: str) -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
-def similar_groups(
-    keys: DataFrame, load: Callable[[DataFrame], DataFrame], min_percent: int, max_broadcast_rows: int = 1_000_000
-) -> DataFrame:
+def similar_groups(sets: DataFrame, load: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
     """``node`` and ``component`` for every node linked to another.
 
-    ``keys`` holds ``node`` and ``key``; two nodes that share a key are linked
-    if their sets' Jaccard index is at least ``min_percent`` percent.
+    ``sets`` is a stored table with ``node``, ``size``, ``sketch`` and ``keys``
+    of every set, in which sets may repeat. Two nodes that share a key are
+    linked if their sets' Jaccard index is at least ``min_percent`` percent.
     ``load`` gets a table of nodes and returns their fragments (``node``,
     ``fragment``, ``grams``, ``size``), each once.
     """
-    # Most keys have a single holder and end here; a key with many is combined before the shuffle.
-    ends = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-    shared = broadcast_within(written(ends.filter("least <> most").select("key"), "shared_keys"), max_broadcast_rows)
-    members = written(keys.join(shared, "key").select("key", "node").distinct(), "members")
-
-    # The node that shares most keys with others leads each key it has.
-    holders = members.groupBy("key").agg(F.count("*").alias("holders"))
-    standing = members.join(holders, "key").groupBy("node").agg(F.sum("holders").alias("standing"))
-    leaders = members.join(standing, "node").groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
-    members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members")
-    led = written(members.select("leader", "node").distinct(), "led")
-    fragments = written(load(led.select("node").distinct()), "fragments")
-
-    tested = led.filter("node <> leader").select(*_pair("node", "leader")).distinct()
-    links = written(pair_links(tested, fragments, min_percent), "leader_links")
-    groups = connected_components(links)
-
-    # Keys whose holders are still in several components: compare across components.
-    placed = members.join(groups, "node", "left").select("key", "leader", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("key")
-    apart = written(placed.join(split, "key"), "apart")
-    sizes = written(apart.select("leader", "node").distinct().groupBy("leader").agg(F.count("*").alias("size")), "group_sizes")
-    small = apart.join(sizes.filter(F.col("size") <= SMALL_GROUP), "leader").select("key", "node", "component")
-    other = small.select("key", F.col("node").alias("node2"), F.col("component").alias("component2"))
-    rest = small.join(other, "key").filter("component < component2").select(*_pair("node", "node2")).distinct()
-    more = pair_links(rest.join(tested, ["a", "b"], "left_anti"), fragments, min_percent)
-    large = sizes.filter(F.col("size") > SMALL_GROUP)
-    if not large.isEmpty():
-        more = more.unionByName(block_links(apart.join(large, "leader").select("leader", "node").distinct(), fragments, min_percent))
-    more = written(more, "more_links")
-    return groups if more.isEmpty() else connected_components(links.unionByName(more))
+    with temporary_tables(sets.sparkSession):
+        members = written(shared_keys(sets.select("node", F.explode("keys").alias("key"))), "members")
+
+        # The node that shares most keys with others leads each key it has.
+        holders = members.groupBy("key").agg(F.count("*").alias("holders"))
+        standing = members.join(holders, "key").groupBy("node").agg(F.sum("holders").alias("standing"))
+        leaders = members.join(standing, "node").groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
+        members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members")
+        led = written(members.select("leader", "node").distinct(), "led")
+        known = sets.filter("keys is not null").select("node", "size", "sketch").join(led.select("node").distinct(), "node", "left_semi")
+        known = written(known.dropDuplicates(["node"]), "known_sets")
+
+        tested = _described(_described(led.filter("node <> leader"), known, "node"), known, "leader")
+        tested = tested.filter(possible(F.col("node_set"), F.col("leader_set"), min_percent))
+        tested = written(tested.select(*_pair("node", "leader")).distinct(), "leader_pairs")
+        fragments = written(load(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "leader_fragments")
+        links = written(pair_links(tested, fragments, min_percent), "leader_links")
+        groups = connected_components(links)
+
+        # Leaders whose keys have holders in several components: compare across components.
+        placed = members.join(groups, "node", "left").select("key", "leader", "node", F.coalesce("component", "node").alias("component"))
+        split = placed.groupBy("leader", "key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+        split = split.filter("x <> y and n > 2").select("leader").distinct()  # two holders are a tested pair
+        apart = placed.join(split, "leader").select("leader", "node", "component").distinct()
+        apart = written(apart, "apart")
+        sizes = written(apart.groupBy("leader").agg(F.count("*").alias("nodes")), "group_sizes")
+        small = _described(apart.join(sizes.filter(F.col("nodes") <= SMALL_GROUP), "leader"), known, "node")
+        other = small.select("leader", F.col("node").alias("node2"), F.col("component").alias("component2"), F.col("node_set").alias("node2_set"))
+        rest = small.join(other, "leader").filter(F.col("component") < F.col("component2"))
+        rest = rest.filter(possible(F.col("node_set"), F.col("node2_set"), min_percent)).select(*_pair("node", "node2")).distinct()
+        rest = written(rest.join(tested, ["a", "b"], "left_anti"), "other_pairs")
+        large = apart.join(sizes.filter(F.col("nodes") > SMALL_GROUP), "leader").select("leader", "node")
+        large = written(large, "large_groups")
+        wanted = rest.select(F.explode(F.array("a", "b")).alias("node")).unionByName(large.select("node")).distinct()
+        if wanted.isEmpty():
+            return written(groups, "groups", result=True)
+        fragments = written(load(wanted), "other_fragments")
+        more = pair_links(rest, fragments, min_percent)
+        if not large.isEmpty():
+            more = more.unionByName(block_links(large, fragments, min_percent))
+        return written(connected_components(links.unionByName(more)), "groups", result=True)
