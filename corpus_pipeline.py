@@ -28,7 +28,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word sequences."""
-    return ngram_join.keep_one_of_each_group(docs, ngram_join.jaccard_groups(docs, n=5, min_percent=80))
+    return ngram_join.keep_one_of_each_group(docs, n=5, min_percent=80)
 
 
 def benchmark_overlap(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
