@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.set_groups import similar_groups, sketches
-from crease.llm.storage import ROW, row_place, stored, temporary_tables, unused_name, written
+from crease.llm.storage import MAX_BROADCAST_ROWS, ROW, broadcast_within, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix
 from crease.operators.skew import salted_left_join, split_counts
 
@@ -86,15 +86,53 @@ def _portions(lines: list[str], most_chars: int = 1 << 18) -> Iterator[tuple[int
         yield start, len(lines)
 
 
+def distinct_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct character sequences of each line as sorted entries: its place in the list and 40 bits of hash."""
+    place, hashes = shingle_hashes(lines)
+    # Sorted with its line's place in front, a sequence stands next to its repeats.
+    entries = np.sort((place.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24)))
+    entries = entries[np.r_[True, entries[1:] != entries[:-1]]]
+    return (entries >> np.uint64(40)).astype(np.int64), entries
+
+
 def described(lines: list[str]) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Size and sketch of each line's set, and its band keys."""
-    place, hashes = shingle_hashes(lines)
-    # Distinct sequences of each line, found by sorting (line, hash) pairs.
-    order = np.lexsort((hashes, place))
-    place, hashes = place[order], hashes[order]
-    new = np.r_[True, (place[1:] != place[:-1]) | (hashes[1:] != hashes[:-1])]
-    sizes = np.bincount(place[new], minlength=len(lines))
-    return list(zip(sizes.tolist(), sketches(place, hashes, len(lines)), band_keys(lines).view(np.int64)))
+    place, entries = distinct_shingles(lines)
+    sizes = np.bincount(place, minlength=len(lines))
+    return list(zip(sizes.tolist(), sketches(place, entries, len(lines)), band_keys(lines).view(np.int64)))
+
+
+def line_links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of lines (``node``, ``line``) whose exact Jaccard index reaches ``min_percent``.
+
+    Lines travel as text, which is far smaller than their sets.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [batch.column(i).to_pylist() for i in (2, 3)]
+            for start, end in _portions(lines[0]):
+                (place_a, a), (place_b, b) = (distinct_shingles(side[start:end]) for side in lines)
+                both = np.bincount((np.intersect1d(a, b, assume_unique=True) >> np.uint64(40)).astype(np.int64), minlength=end - start)
+                either = np.bincount(place_a, minlength=end - start) + np.bincount(place_b, minlength=end - start) - both
+                linked = pa.array(start + np.flatnonzero(100 * both >= min_percent * either))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(linked), batch.column(1).take(linked)], names=["a", "b"])
+
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("line").alias(f"{end}_line")), end)
+    return pairs.select("a", "b", "a_line", "b_line").mapInArrow(compare, "a long, b long")
+
+
+def line_fragments(texts: DataFrame) -> DataFrame:
+    """The set of each line (``node``, ``line``), in one fragment."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [distinct_shingles([line.as_py()])[1].view(np.int64) for line in batch.column(1)]
+            columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int64())), pa.array(map(len, grams), pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams", "size"])
+
+    return texts.select("node", "line").mapInArrow(sets, "node long, fragment int, grams array<long>, size int")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -126,21 +164,14 @@ def repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: i
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], names=["row", "doc_id", "line_no", "node", "size", "sketch", "keys"])
 
     def load(wanted: DataFrame) -> DataFrame:
-        """Shingle sets of the lines wanted; equal lines count once."""
-
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                grams = [np.unique(shingle_hashes([line.as_py()])[1]).view(np.int64) for line in batch.column(1)]
-                columns = [batch.column(0), pa.array([0] * len(grams), pa.int32()), pa.array(grams, pa.list_(pa.int64())), pa.array(map(len, grams), pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "fragment", "grams", "size"])
-
-        lines = _lines(docs).join(written(wanted, "wanted_lines"), "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        return lines.mapInArrow(sets, "node long, fragment int, grams array<long>, size int")
+        """The text of each line wanted, once."""
+        wanted = broadcast_within(written(wanted, "wanted_lines"), MAX_BROADCAST_ROWS)
+        return _lines(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
 
     with temporary_tables(docs.sparkSession):
         signed = _lines(docs).mapInArrow(sign, f"{ROW}, doc_id long, line_no int, node long, size long, sketch array<long>, keys array<long>")
         signed = written(signed, "signed_lines")
-        groups = similar_groups(signed, load, min_percent)
+        groups = similar_groups(signed, load, min_percent, line_links, line_fragments)
         # Equal lines are counted per node before anything is joined; a line that stands alone ends here.
         place = F.struct("doc_id", "row", "line_no")
         nodes = signed.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("lines"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.set_groups import similar_groups, sketches
-from crease.llm.storage import ROW, row_place, stored, temporary_tables, unused_name, written
+from crease.llm.storage import MAX_BROADCAST_ROWS, ROW, broadcast_within, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix, windows, word_hashes
 
 NGRAM = 4
@@ -149,7 +149,8 @@ def jaccard_groups(docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCE
         nodes = written(rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "nodes")
 
         def load(wanted: DataFrame) -> DataFrame:
-            return _fragments(docs, written(nodes.join(wanted, "node").select("row"), "wanted_documents"), n)
+            places = written(nodes.join(wanted, "node").select("row"), "wanted_documents")
+            return _fragments(docs, broadcast_within(places, MAX_BROADCAST_ROWS), n)
 
         groups = similar_groups(sets, load, min_percent)
         labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

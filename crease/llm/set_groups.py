@@ -129,20 +129,31 @@ def _overlaps(place: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
 
 
 def block_meetings(groups: DataFrame, fragments: DataFrame) -> DataFrame:
-    """``leader``, ``x``, ``y`` and ``node``: each group in blocks, of which every two meet.
+    """``leader``, ``x``, ``y`` and ``node``: the blocks in which each group's nodes meet.
 
-    A block holds about ``BLOCK_MEMBERS`` set members or ``BLOCK_SETS`` sets, whichever are fewer.
+    Nodes in a group's largest component are together already, so their blocks
+    meet only those of the other nodes. A block holds about ``BLOCK_MEMBERS`` set
+    members or ``BLOCK_SETS`` sets, whichever are fewer.
     """
+    largest = groups.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    largest = largest.groupBy("leader").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
     sizes = fragments.filter("fragment = 0").select("node", "size")
-    needed = F.greatest(F.ceil(F.sum("size") / BLOCK_MEMBERS), F.ceil(F.count("*") / BLOCK_SETS))
-    blocks = groups.join(sizes, "node").groupBy("leader").agg(needed.cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = groups.join(blocks, "leader").select("leader", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    sided = groups.join(largest, "leader").join(sizes, "node").select("leader", "node", "size", (F.col("component") == F.col("largest")).alias("main"))
+
+    def needed(side: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(F.when(side, F.col("size"))) / BLOCK_MEMBERS), F.ceil(F.count_if(side) / BLOCK_SETS)).cast("int")
+
+    blocks = sided.groupBy("leader").agg(needed(F.col("main")).alias("mains"), needed(~F.col("main")).alias("others"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("others"))).cast("int")
+    # Blocks of other nodes come first in the numbering and meet all blocks.
+    own = F.when(F.col("main"), own + F.col("others")).otherwise(own)
+    last = F.col("others") - 1 + F.when(F.col("main"), 0).otherwise(F.col("mains"))
+    met = sided.join(blocks, "leader").select("leader", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
     return met.select("leader", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
 
 
 def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
-    """Links that connect what belongs together within each group (``leader``, ``node``), a stored table."""
+    """Links that connect what belongs together within each group (``leader``, ``node``, ``component``), a stored table."""
 
     def link(table: pa.Table) -> pa.Table:
         nodes, place = np.unique(table["node"].to_numpy(), return_inverse=True)
@@ -175,14 +186,20 @@ def _pair(first: str, second: str) -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
-def similar_groups(sets: DataFrame, load: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
+def similar_groups(
+    sets: DataFrame,
+    load: Callable[[DataFrame], DataFrame],
+    min_percent: int,
+    link: Callable[[DataFrame, DataFrame, int], DataFrame] = pair_links,
+    split: Callable[[DataFrame], DataFrame] = lambda loaded: loaded,
+) -> DataFrame:
     """``node`` and ``component`` for every node linked to another.
 
     ``sets`` is a stored table with ``node``, ``size``, ``sketch`` and ``keys``
     of every set, in which sets may repeat. Two nodes that share a key are
     linked if their sets' Jaccard index is at least ``min_percent`` percent.
-    ``load`` gets a table of nodes and returns their fragments (``node``,
-    ``fragment``, ``grams``, ``size``), each once.
+    ``load`` gets a table of nodes and returns what ``link`` needs to compare
+    pairs of them; ``split`` turns that into fragments (``node``, ``fragment``, ``grams``, ``size``).
     """
     with temporary_tables(sets.sparkSession):
         members = written(shared_keys(sets.select("node", F.explode("keys").alias("key"))), "members")
@@ -199,29 +216,29 @@ def similar_groups(sets: DataFrame, load: Callable[[DataFrame], DataFrame], min_
         tested = _described(_described(led.filter("node <> leader"), known, "node"), known, "leader")
         tested = tested.filter(possible(F.col("node_set"), F.col("leader_set"), min_percent))
         tested = written(tested.select(*_pair("node", "leader")).distinct(), "leader_pairs")
-        fragments = written(load(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "leader_fragments")
-        links = written(pair_links(tested, fragments, min_percent), "leader_links")
+        loaded = written(load(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "leader_sets")
+        links = written(link(tested, loaded, min_percent), "leader_links")
         groups = connected_components(links)
 
-        # Leaders whose keys have holders in several components: compare across components.
+        # Keys whose holders are still in several components: compare these holders, whichever key they come by.
         placed = members.join(groups, "node", "left").select("key", "leader", "node", F.coalesce("component", "node").alias("component"))
-        split = placed.groupBy("leader", "key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-        split = split.filter("x <> y and n > 2").select("leader").distinct()  # two holders are a tested pair
-        apart = placed.join(split, "leader").select("leader", "node", "component").distinct()
-        apart = written(apart, "apart")
+        unsettled = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+        unsettled = unsettled.filter("x <> y and n > 2").select("key")  # two holders are a tested pair
+        apart = written(placed.join(unsettled, "key").select("leader", "node", "component").distinct(), "apart")
         sizes = written(apart.groupBy("leader").agg(F.count("*").alias("nodes")), "group_sizes")
         small = _described(apart.join(sizes.filter(F.col("nodes") <= SMALL_GROUP), "leader"), known, "node")
         other = small.select("leader", F.col("node").alias("node2"), F.col("component").alias("component2"), F.col("node_set").alias("node2_set"))
         rest = small.join(other, "leader").filter(F.col("component") < F.col("component2"))
         rest = rest.filter(possible(F.col("node_set"), F.col("node2_set"), min_percent)).select(*_pair("node", "node2")).distinct()
         rest = written(rest.join(tested, ["a", "b"], "left_anti"), "other_pairs")
-        large = apart.join(sizes.filter(F.col("nodes") > SMALL_GROUP), "leader").select("leader", "node")
+        large = apart.join(sizes.filter(F.col("nodes") > SMALL_GROUP), "leader").select("leader", "node", "component")
         large = written(large, "large_groups")
         wanted = rest.select(F.explode(F.array("a", "b")).alias("node")).unionByName(large.select("node")).distinct()
         if wanted.isEmpty():
             return written(groups, "groups", result=True)
-        fragments = written(load(wanted), "other_fragments")
-        more = pair_links(rest, fragments, min_percent)
+        loaded = written(load(wanted), "other_sets")
+        more = link(rest, loaded, min_percent)
         if not large.isEmpty():
+            fragments = written(split(loaded.join(large.select("node").distinct(), "node", "left_semi")), "fragments")
             more = more.unionByName(block_links(large, fragments, min_percent))
         return written(connected_components(links.unionByName(more)), "groups", result=True)

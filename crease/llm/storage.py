@@ -14,6 +14,9 @@ from crease.session import run_folder
 
 ROW = "row struct<file:long,number:long>"  # what ``row_place`` gives
 
+# Rows of one or two numbers that may be broadcast: up to 32 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 # Folders made by ``written`` within each open ``temporary_tables``, the innermost last.
 _made: ContextVar[tuple[list[str], ...]] = ContextVar("made", default=())
 
