@@ -15,7 +15,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from crease.jobs import batch, streams
+from crease.jobs import batch, records, streams
 from crease.session import build_session
 from crease.sources.sinks import write_table
 
@@ -23,7 +23,7 @@ from crease.sources.sinks import write_table
 def job_table() -> dict[str, Callable]:
     """Every job by name."""
     jobs = {}
-    for module in (batch, streams):
+    for module in (batch, records, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 jobs[name] = fn

@@ -42,10 +42,10 @@ def legal_flag() -> Column:
 def flag_to_bool(c: str | Column) -> Column:
     """A flag as a boolean, whether stored as 0/1, as a boolean or as text.
 
-    Text may be true/false, t/f, yes/no, y/n or 1/0 in either case; anything
-    else, such as the number 2, is NULL.
+    Text may be true/false, t/f, yes/no, y/n or 1/0 in either case, or 1.0/0.0, as
+    tools write 0/1 columns with gaps; anything else, such as the number 2, is NULL.
     """
-    return col(c).cast("string").try_cast("boolean")
+    return F.regexp_replace(col(c).cast("string"), r"^\s*([01])\.0+\s*$", "$1").try_cast("boolean")
 
 
 def is_high_impact(wicket_is_true: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import approx, deliveries, matches, players, quality, regression
-from crease.operators.dedupe import dedupe_rows, merge_latest
+from crease.operators.dedupe import dedupe_rows, merge_latest, time_bucket
 from crease.plans import prepare, reports, suite
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
 from crease.session import run_folder
@@ -94,15 +94,16 @@ def dedupe_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_latest_deliveries(
-    spark: SparkSession, source_dir: str, buckets: int = 64, run: str | None = None
+    spark: SparkSession, source_dir: str, hours: int = 24 * 30, run: str | None = None
 ) -> DataFrame:
     """Merge all delivery records into a table holding the latest-published record per ball.
 
     The table is in the folder ``run``, by default a new one; an existing one is merged into.
+    One part of it holds ``hours`` hours of play: a busy feed wants 1, a small archive more.
     """
     target = f"{run or run_folder(spark, 'upsert_latest_deliveries')}/latest"
     balls = CricketSource(spark, source_dir).deliveries()
-    merged = merge_latest(balls, target, BALL_KEY, "feed_ts", buckets=buckets, bucket_by=deliveries.OVER)
+    merged = merge_latest(balls, target, BALL_KEY, "feed_ts", bucket=time_bucket("ball_ts", hours))
     return merged.select(*DELIVERY_COLUMNS)
 
 

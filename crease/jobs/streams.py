@@ -11,8 +11,9 @@ session's shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crease.operators.deliveries import OVER
+from crease.operators.dedupe import time_bucket
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
 from crease.session import run_folder
 from crease.streaming import feed as f
@@ -20,11 +21,11 @@ from crease.streaming import feed as f
 # A glob, as the table may be one file or a folder of them.
 FEED_FILES = "ball_by_ball[.]parquet"
 
-# Hash buckets of each keyed result table: live aggregates hold one row per
-# innings, dismissal type or match-hour, far fewer than the one row per ball
-# of the latest-record table.
-AGGREGATE_BUCKETS = 8
-LATEST_BUCKETS = 64
+# Matches whose live results are rewritten together; match ids grow with time.
+MATCHES_PER_BUCKET = 256
+# Hours of play that one part of a table of balls holds: a busy feed wants 1, a small archive more.
+PLAY_HOURS = 24 * 30
+MATCH_RANGE = f"coalesce(cast(match_id div {MATCHES_PER_BUCKET} as int), -1)"
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def stream_innings_totals(spark: SparkSession, source_dir: str, run: str | None
     stream = f.live_innings_totals(_feed(spark, source_dir))
     f.upsert_by_key(
         stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "innings_no"],
-        buckets=AGGREGATE_BUCKETS,
+        bucket=F.expr(MATCH_RANGE),
     )
     return f.read_upserted(spark, f"{run}/table").select(
         "match_id", "innings_no", "total_runs", "average_runs"
@@ -66,23 +67,32 @@ def stream_dismissal_counts(spark: SparkSession, source_dir: str, run: str | Non
     return f.read_upserted(spark, f"{run}/table").select("out_type", "frequency")
 
 
-def stream_latest_deliveries(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
-    """Upsert the feed into a table of the latest-published record per ball."""
+def stream_latest_deliveries(
+    spark: SparkSession, source_dir: str, run: str | None = None, hours: int = PLAY_HOURS
+) -> DataFrame:
+    """Upsert the feed into a table of the latest-published record per ball, in parts of ``hours`` hours of play."""
     run = run or run_folder(spark, "stream_latest_deliveries")
     f.upsert_by_key(
         _feed(spark, source_dir), f"{run}/table", f"{run}/checkpoint", BALL_KEY,
-        order_by="feed_ts", output_mode="append", buckets=LATEST_BUCKETS, bucket_by=OVER,
+        order_by="feed_ts", output_mode="append", bucket=time_bucket("ball_ts", hours),
     )
     return f.read_upserted(spark, f"{run}/table").select(*DELIVERY_COLUMNS)
 
 
+def stream_live_scoreboard(spark: SparkSession, source_dir: str, run: str | None = None, hours: int = PLAY_HOURS) -> DataFrame:
+    """Live score of every innings, in which a correction takes back the ball's earlier value."""
+    run = run or run_folder(spark, "stream_live_scoreboard")
+    f.keep_scoreboard(_feed(spark, source_dir), f"{run}/table", f"{run}/checkpoint", hours)
+    return f.read_scoreboard(spark, f"{run}/table")
+
+
 def stream_hourly_feed_activity(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Deliveries and bat runs per match and clock hour of play."""
     run = run or run_folder(spark, "stream_hourly_feed_activity")
     stream = f.hourly_feed_activity(_feed(spark, source_dir))
     f.upsert_by_key(
         stream, f"{run}/table", f"{run}/checkpoint", ["match_id", "window_start"],
-        buckets=AGGREGATE_BUCKETS,
+        bucket=F.expr(MATCH_RANGE),
     )
     return f.read_upserted(spark, f"{run}/table").select(
         "match_id", "window_start", "deliveries", "runs"

@@ -16,7 +16,7 @@ on arrival order or batching.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def bucket_of(columns: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
+def time_bucket(column: str, hours: int = 1) -> F.Column:
+    """The number of the ``hours``-long stretch of time that a timestamp falls in."""
+    return F.coalesce(F.floor(F.unix_seconds(column) / (3600 * hours)).cast("int"), F.lit(-1))
+
+
 def live_versions(spark: SparkSession, target: str) -> dict[int, int]:
     """The newest finished version of each bucket of a merge target: one entry per bucket.
 
@@ -97,19 +102,21 @@ def merge_latest(
     key: Sequence[str],
     order_by: str,
     buckets: int = 64,
-    bucket_by: Sequence[str] | None = None,
+    bucket: F.Column | None = None,
 ) -> DataFrame:
     """Upsert ``updates`` into the table at ``target``, keeping the latest row per key.
 
-    The table is split into ``buckets`` hash buckets of ``bucket_by``, columns
-    of the key (default: all of them). Choose columns whose values a batch
-    shares, such as the over in play, and a small batch touches few buckets.
+    ``bucket`` is an integer made from columns of the key that says which part
+    of the table a row belongs to. Choose one that the rows of a batch share, such as
+    ``time_bucket`` of the time of play: a batch then rewrites only the hours it
+    touches, however old and large the table is. Without it, rows are spread over
+    ``buckets`` hash buckets of the whole key.
     A merge reads the current rows of the buckets the batch touches, reduces
     them with the batch, and writes those buckets as a new version
     (``rows/_version=N/_bucket=B``), which readers use once it is finished.
     Nothing is overwritten or deleted, so a merge that fails part way
-    leaves the previous version in force. A table keeps the bucket count and
-    columns it was first written with, and one writer merges into a table at
+    leaves the previous version in force. A table keeps the buckets
+    it was first written with, and one writer merges into a table at
     a time. Merging is idempotent and order-free: a re-run or a replayed batch
     leaves the current rows unchanged, and an older record never replaces a
     newer one. An empty batch changes nothing.
@@ -120,7 +127,7 @@ def merge_latest(
     if read_if_exists(spark, f"{target}/columns") is None:
         # No rows, only their columns: what readers get before the first row arrives.
         spark.createDataFrame([], updates.schema).write.mode("append").parquet(f"{target}/columns")
-    rows = updates.withColumn("_bucket", bucket_of(bucket_by or key, buckets))
+    rows = updates.withColumn("_bucket", bucket_of(key, buckets) if bucket is None else bucket)
     live = live_versions(spark, target)
     if live:
         touched = {r["_bucket"] for r in rows.select("_bucket").distinct().collect()}
@@ -134,6 +141,19 @@ def merge_latest(
     return read_current(spark, target)
 
 
+def replace_buckets(rows: DataFrame, target: str) -> None:
+    """Make ``rows`` (with their ``_bucket``) the whole content of their buckets in the table at ``target``."""
+    spark = rows.sparkSession
+    if read_if_exists(spark, f"{target}/columns") is None:
+        spark.createDataFrame([], rows.drop("_bucket").schema).write.mode("append").parquet(f"{target}/columns")
+    _write_version(rows, target, max(live_versions(spark, target).values(), default=-1))
+
+
+def read_buckets(spark: SparkSession, target: str, buckets: Collection[int]) -> DataFrame:
+    """The current rows of some buckets of a merge target, with their ``_bucket``."""
+    return _read_buckets(spark, target, {b: v for b, v in live_versions(spark, target).items() if b in buckets})
+
+
 def compact(spark: SparkSession, target: str) -> DataFrame:
     """Write every current bucket of a merge target as one new version.
 

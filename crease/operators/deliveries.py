@@ -40,7 +40,7 @@ def lbw_deliveries(balls: DataFrame) -> DataFrame:
 
     Accepts the raw 0/1 flag, a boolean or its text. ``out_type`` is not consulted.
     """
-    return balls.where(flag_to_bool("lbw"))
+    return balls.where(_is_set(balls, "lbw"))
 
 
 def powerplay_deliveries(balls: DataFrame, last_over: int = POWERPLAY_LAST_OVER) -> DataFrame:
@@ -57,10 +57,12 @@ def normalise_flags(balls: DataFrame, flags: tuple[str, ...] = ("lbw", "bowler_w
     return balls.withColumns({name: flag_to_bool(name) for name in flags})
 
 
-def _wicket_is_true(balls: DataFrame) -> F.Column:
-    if dict(balls.dtypes)["bowler_wicket"] == "boolean":
-        return F.col("bowler_wicket")
-    return F.col("bowler_wicket") == 1
+def _is_set(balls: DataFrame, flag: str) -> F.Column:
+    """Whether a flag is true, tested as it is stored, so that the test reaches the file scan."""
+    kind = dict(balls.dtypes)[flag]
+    if kind == "boolean":
+        return F.col(flag)
+    return flag_to_bool(flag) if kind == "string" else F.col(flag) == 1
 
 
 def flag_high_impact(balls: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def flag_high_impact(balls: DataFrame) -> DataFrame:
 
     Never NULL. Works on the raw 0/1 ``bowler_wicket`` and on its boolean form.
     """
-    return balls.withColumn("high_impact", is_high_impact(_wicket_is_true(balls)))
+    return balls.withColumn("high_impact", is_high_impact(_is_set(balls, "bowler_wicket")))
 
 
 def _over_totals(legal: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.jobs import batch, expected_sql, expected_sql_names, streams
+from crease.jobs import batch, expected_sql, expected_sql_names, records, streams
 
 from .oracle import diff, spark_rows, sql_rows, sql_types
 
@@ -19,7 +19,7 @@ def test_job_matches_expected_sql(spark, data_root, request, name, source):
         source_dir = request.getfixturevalue("handmade_root")
     else:
         source_dir = f"{data_root}/{source}"
-    job = getattr(batch, name, None) or getattr(streams, name)
+    job = next(getattr(module, name) for module in (batch, records, streams) if hasattr(module, name))
     result = job(spark, source_dir)
     cols, actual = spark_rows(result)
     want_cols, expected = sql_rows(source_dir, expected_sql(name))

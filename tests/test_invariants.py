@@ -170,16 +170,17 @@ def test_empty_batches_change_nothing(spark, src):
     assert merge_latest(balls.limit(0), target, BALL_KEY, "feed_ts").count() == expected
 
 
-def test_small_batch_leaves_most_buckets_untouched(spark, src):
-    from crease.operators.dedupe import live_versions
+def test_a_batch_rewrites_only_the_hours_it_touches(spark, src):
+    from crease.operators.dedupe import live_versions, time_bucket
 
-    over = ["match_id", "innings_no", "over_id"]
     target = tempfile.mkdtemp(prefix="crease-touched-") + "/t"
-    merge_latest(src.deliveries(), target, BALL_KEY, "feed_ts", buckets=16, bucket_by=over)
+    balls = src.deliveries().where("match_id between 400000 and 400030")
+    merge_latest(balls, target, BALL_KEY, "feed_ts", bucket=time_bucket("ball_ts"))
     before = live_versions(spark, target)
-    files = spark.read.parquet(f"{target}/rows").inputFiles()
-    assert len(files) <= 2 * len(before)
-    batch = src.deliveries().where("match_id = 400000 AND innings_no = 1 AND over_id = 3")
-    merge_latest(batch, target, BALL_KEY, "feed_ts", buckets=16, bucket_by=over)
+    assert len(before) > 20
+    hour = balls.groupBy(time_bucket("ball_ts").alias("hour")).count().orderBy(F.desc("count"), "hour").first()["hour"]
+    # 200 overs of one hour, made up from the balls bowled in it.
+    batch = balls.where(time_bucket("ball_ts") == hour).crossJoin(spark.range(200)).withColumn("over_id", F.col("id").cast("int")).drop("id")
+    merge_latest(batch, target, BALL_KEY, "feed_ts", bucket=time_bucket("ball_ts"))
     after = live_versions(spark, target)
-    assert sum(after[b] != before[b] for b in before) == 1
+    assert {b for b in after if after[b] != before.get(b)} == {hour}
