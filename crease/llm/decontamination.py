@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.storage import broadcast_within, drop_texts, written
+from crease.llm.storage import drop_texts, row_place, stored, written
 
 # Words are runs of a-z, 0-9 and everything beyond ASCII, once A-Z is folded.
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -76,35 +76,52 @@ def find_contamination(
     (sorted), ``hit_spans`` (first word from 0, number of words) and
     ``contaminated`` (some word hit, and at least ``min_percent`` percent of
     them). Null and wordless texts have no words and are clean. Repeated rows
-    each get their own row. ``docs`` should be a stored table: rows are told
-    apart by their place in it. Other columns of either table are ignored.
+    each get their own row. Other columns of either table are ignored. A table
+    that does not come straight from files is stored first, as rows are told
+    apart by their place there.
+
+    Up to ``max_broadcast_windows`` windows are broadcast. More are joined in two
+    steps: first the hashes of all places where a window may begin, then the
+    words of the few places that have one.
     """
+    docs = stored(docs)
     windows = written(benchmark_windows(benchmark, window_words), "benchmark_windows")
     leads = [r[0] for r in windows.select("lead_words").distinct().collect()]  # at most LEAD_WORDS values
-    # Every document also probes for this row once, so that it keeps a row without hits.
-    itself = windows.sparkSession.range(1).select(
-        F.lit(0).cast("long").alias("lead"), F.lit("").alias("window"), F.lit(0).alias("length"), F.array().cast("array<string>").alias("item_ids")
-    )
-    table = broadcast_within(written(windows.drop("lead_words").unionByName(itself), "window_table"), max_broadcast_windows)
+    few = windows.count() <= max_broadcast_windows
+    table = windows.drop("lead_words")
+    if few:
+        # Every document also probes for this row once, so that it keeps a row without hits.
+        itself = windows.sparkSession.range(1).select(
+            F.lit(0).cast("long").alias("lead"), F.lit("").alias("window"), F.lit(0).alias("length"), F.array().cast("array<string>").alias("item_ids")
+        )
+        table = F.broadcast(written(table.unionByName(itself), "window_table"))
 
     words = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
-        F.monotonically_increasing_id().alias("row"),
+        row_place(),
         F.concat(F.array(F.lit("")), words_of(F.col("text"))).alias("words"),
     )
-    at = words.select("*", F.posexplode("words").alias("pos", "word")).drop("word")
-
     words_col, pos = F.col("words"), F.col("pos")
     probes = [_lead(words_col, pos, k) for k in sorted(leads)] or [F.lit(0).cast("long")]
-    if len(probes) == 1:
-        at = at.withColumn("lead", F.when(pos == 0, F.lit(0).cast("long")).otherwise(probes[0]))
-    else:
-        at = at.withColumn("lead", F.explode(F.when(pos == 0, F.array(F.lit(0).cast("long"))).otherwise(F.array(*probes))))
+
+    def with_leads(at: DataFrame) -> DataFrame:
+        if len(probes) == 1:
+            return at.withColumn("lead", F.when(pos == 0, F.lit(0).cast("long")).otherwise(probes[0]))
+        return at.withColumn("lead", F.explode(F.when(pos == 0, F.array(F.lit(0).cast("long"))).otherwise(F.array(*probes))))
+
+    at = with_leads(words.select("*", F.posexplode("words").alias("pos", "word")).drop("word"))
+    if not few:
+        begun = at.filter("pos > 0").select("row", "pos", "lead").join(table.select("lead").distinct(), "lead", "left_semi")
+        begun = written(begun.groupBy("row").agg(F.collect_set("pos").alias("places")), "begun_windows")
+        at = with_leads(words.join(begun, "row").select(*words.columns, F.explode("places").alias("pos")))
     # "words" starts with the empty entry at place 0, and slices count from 1.
     follows = F.array_join(F.slice("words", pos + 1, F.greatest("length", F.lit(1))), " ") == F.col("window")
     same = F.when(F.col("length") == 0, pos == 0).otherwise((pos > 0) & follows)
     hits = at.join(table, "lead").filter(same)
+    if not few:
+        itself = words.select("*", F.lit(0).alias("pos"), F.lit(0).cast("long").alias("lead"), F.lit("").alias("window"), F.lit(0).alias("length"))
+        hits = hits.unionByName(itself.withColumn("item_ids", F.array().cast("array<string>")))
 
     span = F.when(F.col("length") > 0, F.struct((F.col("pos") - 1).alias("start"), F.col("length").alias("length")))
     found = hits.groupBy("row", "doc_id", "text_hash").agg(

@@ -33,7 +33,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # What may be personal data: numbers with blanks, brackets, dots and hyphens in them, and other
 # words with a digit or @. A label written right before a value is not part of it.
 NUMBER = r"\+?\(?[0-9](?:[0-9().-]| (?=[0-9(])){4,60}(?<=[0-9])(?![A-Za-z0-9@])"
-WORD = r"(?![A-Za-z][A-Za-z_-]{0,30}[:=#])(?=[^\s,;]{0,60}[0-9@])[^\s,;:=#][^\s,;]{5,59}"
+WORD = r"(?![A-Za-z][A-Za-z_-]{0,30}[:=#])(?=[^\s,;0-9@]*+[0-9@])[^\s,;:=#][^\s,;]{5,}+"
 VALUE = rf"(?<![^\s:=#(\"'<])(?:{NUMBER}|{WORD})"
 # Characters around a value in which its context is looked for.
 NEARBY = 64
@@ -134,15 +134,35 @@ def learn_labels(
 
     ``instances`` holds one row per labelled value: ``label``, ``shape``,
     ``value`` and ``seed_kind`` (null unless the fixed patterns know it).
+    In each of ``rounds`` rounds, labels are scored by the values they introduce, and
+    all values behind good labels become seeds, wherever else they stand. They
+    may then vouch for labels that introduce none of the first seeds.
+    """
+    known = instances.groupBy("label", "shape", "value").agg(F.max("seed_kind").alias("seed_kind"))
+    known = written(known, "labelled_values")
+    labels = score_labels(known, min_score, min_values)
+    for _ in range(rounds - 1):
+        best = F.max_by("kind", F.struct("score", "kind")).alias("new_kind")
+        new = known.filter("seed_kind is null").join(labels, "label").groupBy("value").agg(best)
+        new = written(new, "new_seeds")
+        if new.isEmpty():
+            break
+        known = known.join(new, "value", "left").select("label", "shape", "value", F.coalesce("seed_kind", "new_kind").alias("seed_kind"))
+        known = written(known, "labelled_values")
+        labels = score_labels(known, min_score, min_values)
+    return labels
+
+
+def score_labels(known: DataFrame, min_score: float, min_values: int, rounds: int = 3) -> DataFrame:
+    """The good labels among ``known`` (distinct ``label``, ``shape``, ``value`` and its ``seed_kind``).
+
     Labels and value shapes form a graph weighted by distinct values. A shape
     scores the share of its values that are seeds or stand behind good labels,
     a label the share of its values that are seeds or have good shapes; the two
-    are computed in turn for ``rounds`` rounds.
+    are computed in turn.
     """
     edges = written(
-        instances.groupBy("label", "shape", "value")
-        .agg(F.max("seed_kind").alias("seed_kind"))
-        .groupBy("label", "shape")
+        known.groupBy("label", "shape")
         .agg(
             F.count("*").alias("n"),
             *[F.count(F.when(F.col("seed_kind") == k, 1)).alias(k) for k in KINDS],
@@ -169,7 +189,7 @@ def learn_labels(
         )
     best = Window.partitionBy("label").orderBy(F.desc("score"), "kind")
     good = labels.filter((F.col("score") >= min_score) & (F.col("values") >= min_values))
-    return good.withColumn("place", F.row_number().over(best)).filter("place = 1").drop("place", "values")
+    return written(good.withColumn("place", F.row_number().over(best)).filter("place = 1").drop("place", "values"), "good_labels")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 5) -> DataFrame:

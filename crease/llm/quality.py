@@ -56,16 +56,22 @@ _table: np.ndarray | None = None
 
 
 def ngrams(text: str) -> np.ndarray:
-    """The key of each character 4-gram, the first ones reaching back over blanks."""
+    """The key of each character 4-gram, the first ones reaching back over blanks.
+
+    A run of the same mark or blank counts as one: the second star in "word***"
+    is no surprise, and would dilute that of the first.
+    """
     global _table
     if _table is None:
         _table = np.full(0x110000, 29, dtype=np.uint32)
         _table[:0x10000] = [_symbol(chr(c)) if not 0xD800 <= c < 0xE000 else 29 for c in range(0x10000)]
-    symbols = np.zeros(len(text) + ORDER - 1, dtype=np.uint32)
-    symbols[ORDER - 1 :] = _table[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
-    keys = np.zeros(len(text), dtype=np.uint32)
+    symbols = _table[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+    letter = (symbols >= 1) & (symbols <= 26)
+    symbols = symbols[np.r_[True, symbols[1:] != symbols[:-1]][: len(symbols)] | letter]
+    keys = np.zeros(len(symbols), dtype=np.uint32)
+    symbols = np.concatenate([np.zeros(ORDER - 1, dtype=np.uint32), symbols])
     for i in range(ORDER):
-        keys = keys * np.uint32(SYMBOLS) + symbols[i : i + len(text)]
+        keys = keys * np.uint32(SYMBOLS) + symbols[i : i + len(keys)]
     return keys
 
 
@@ -109,11 +115,12 @@ def cross_entropy(model: dict[str, np.ndarray], text: str) -> float | None:
     """Mean negative log-probability per character, the logarithm of the perplexity; None for empty texts."""
     if not text:
         return None
-    keys, counts = np.unique(ngrams(text), return_counts=True)
+    found = ngrams(text)
+    keys, counts = np.unique(found, return_counts=True)
     at = np.minimum(np.searchsorted(model["keys"], keys), len(model["keys"]) - 1)
     unseen = model["weight"][keys // SYMBOLS] + model["lower"][keys % SYMBOLS ** (ORDER - 1)]
     scores = np.where(model["keys"][at] == keys, model["values"][at], unseen)
-    return float(-(scores * counts).sum() / len(text))
+    return float(-(scores * counts).sum() / len(found))
 
 
 def text_measures(text: str) -> tuple[int, int, int, int, int]:

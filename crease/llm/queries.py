@@ -27,6 +27,9 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 
+# Documents that may share a training sequence of 2,048 tokens.
+MAX_SEGMENTS = 64
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -74,7 +77,7 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents tokenised and packed into sequences of 2,048 tokens."""
-    return packing.pack_documents(_table(spark, source_dir, "documents")).select(
+    return packing.pack_documents(_table(spark, source_dir, "documents"), max_segments=MAX_SEGMENTS).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
