@@ -2,8 +2,8 @@
 
 Sets are compared exactly, by Jaccard index. Each is first compared with its
 leader, the best connected set among those it shares a key with. What is still
-apart afterwards is compared across components: pair by pair in small groups,
-and in large ones in blocks, where matrix products count all overlaps and only
+apart afterwards is compared across components: pair by pair where few pairs are
+possible, and else in blocks, where matrix products count all overlaps and only
 a spanning set of links leaves the task. A group of near copies thus never
 expands into all its pairs, and every pair that shares a key is settled.
 
@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 from crease.llm.components import connected_components
 from crease.llm.storage import temporary_tables, written
 
-# Groups of more nodes than this are compared in blocks.
+# In groups of more nodes than this, possible pairs are found in blocks.
 SMALL_GROUP = 32
 # Set members and sets that one block holds; two blocks meet in a task, whose
 # matrices have a row and a column for each of their sets.
 BLOCK_MEMBERS = 400_000
 BLOCK_SETS = 1_000
 SKETCH_WORDS = 4  # of 64 bits
+# Nodes in a block that is compared by sketches, and possible partners a node may have there.
+SKETCH_BLOCK = 2_000
+DENSE = 16
 
 
 def sketches(place: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
@@ -182,6 +185,40 @@ def block_links(groups: DataFrame, fragments: DataFrame, min_percent: int) -> Da
     return block_meetings(groups, fragments).join(fragments.drop("size"), "node").groupBy("leader", "x", "y").applyInArrow(link, "a long, b long")
 
 
+def sketch_pairs(groups: DataFrame, min_percent: int) -> DataFrame:
+    """``leader``, ``a`` and ``b``: pairs in each group that sketches leave possible, across components.
+
+    ``groups`` holds ``leader``, ``node``, ``component`` and ``node_set``. Every two
+    blocks of a group meet in a task, with sketches only. Where a node has
+    more than ``DENSE`` possible partners on average, the nodes are returned without
+    partners (``b`` is null), as their sets are better compared block by block.
+    """
+    blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") / SKETCH_BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    met = groups.join(blocks, "leader").select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = met.select("leader", "node", "component", "node_set.size", "node_set.sketch", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, component, size = (table[c].to_numpy() for c in ("node", "component", "size"))
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        found_a, found_b = [], []
+        for i in range(0, len(node), 256):
+            rows = slice(i, i + 256)
+            differing = np.bitwise_count(sketch[rows, None, :] ^ sketch[None, :, :]).sum(axis=2, dtype=np.int64)
+            sizes = size[rows, None], size[None, :]
+            near = (100 + min_percent) * differing <= (100 - min_percent) * (sizes[0] + sizes[1])
+            near &= 100 * np.minimum(*sizes) >= min_percent * np.maximum(*sizes)
+            near &= (component[rows, None] != component[None, :]) & (node[rows, None] < node[None, :])
+            at = np.nonzero(near)
+            found_a.append(node[rows][at[0]]), found_b.append(node[at[1]])
+            if sum(map(len, found_a)) > DENSE * len(node):
+                return pa.table({"leader": table["leader"], "a": table["node"], "b": pa.nulls(len(node), pa.int64())})
+        a, b = np.concatenate(found_a), np.concatenate(found_b)
+        return pa.table({"leader": pa.array(np.full(len(a), table["leader"][0].as_py())), "a": pa.array(a), "b": pa.array(b)})
+
+    return met.groupBy("leader", "x", "y").applyInArrow(compare, "leader long, a long, b long")
+
+
 def _pair(first: str, second: str) -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
@@ -230,9 +267,12 @@ def similar_groups(
         other = small.select("leader", F.col("node").alias("node2"), F.col("component").alias("component2"), F.col("node_set").alias("node2_set"))
         rest = small.join(other, "leader").filter(F.col("component") < F.col("component2"))
         rest = rest.filter(possible(F.col("node_set"), F.col("node2_set"), min_percent)).select(*_pair("node", "node2")).distinct()
+        large = _described(apart.join(sizes.filter(F.col("nodes") > SMALL_GROUP), "leader"), known, "node")
+        across = written(sketch_pairs(large, min_percent), "sketch_pairs")
+        rest = rest.unionByName(across.filter("b is not null").select("a", "b")).distinct()
         rest = written(rest.join(tested, ["a", "b"], "left_anti"), "other_pairs")
-        large = apart.join(sizes.filter(F.col("nodes") > SMALL_GROUP), "leader").select("leader", "node", "component")
-        large = written(large, "large_groups")
+        dense = across.filter("b is null").select("leader", F.col("a").alias("node")).distinct()
+        large = written(dense.join(apart, ["leader", "node"]).select("leader", "node", "component"), "dense_groups")
         wanted = rest.select(F.explode(F.array("a", "b")).alias("node")).unionByName(large.select("node")).distinct()
         if wanted.isEmpty():
             return written(groups, "groups", result=True)
