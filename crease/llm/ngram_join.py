@@ -32,6 +32,8 @@ NGRAM = 4
 MIN_PERCENT = 85
 # Sizes within one class share a fragment count; classes grow by this factor.
 CLASS_GROWTH = 1.5
+# Sketches of 2,048 bits tell documents of up to about 3,000 words apart.
+SKETCH_WORDS = 32
 # Fragments in which overlaps are counted.
 COUNT_FRAGMENTS = 4
 
@@ -104,7 +106,7 @@ def _documents(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
                     found.append((node, len(grams), None, None))
                 else:
                     seen.add(node)
-                    sketch = sketches(np.zeros(len(grams), dtype=np.int64), grams, 1)[0]
+                    sketch = sketches(np.zeros(len(grams), dtype=np.int64), grams, 1, SKETCH_WORDS)[0]
                     found.append((node, len(grams), sketch, fragment_keys(grams, min_percent).view(np.int64)))
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds)]
@@ -152,7 +154,7 @@ def jaccard_groups(docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCE
             places = written(nodes.join(wanted, "node").select("row"), "wanted_documents")
             return _fragments(docs, broadcast_within(places, MAX_BROADCAST_ROWS), n)
 
-        groups = similar_groups(sets, load, min_percent)
+        groups = similar_groups(sets, load, min_percent, sketch_words=SKETCH_WORDS)
         labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         placed = written(labelled.join(smallest, "component").select("node", "component", "component_id"), "placed_nodes", result=True)

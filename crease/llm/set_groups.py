@@ -8,7 +8,7 @@ a spanning set of links leaves the task. A group of near copies thus never
 expands into all its pairs, and every pair that shares a key is settled.
 
 Most pairs are ruled out before any set is fetched, by their sizes and by
-sketches: each member sets one of 256 bits, and two sets differ in at least as
+sketches: each member sets one of a few hundred bits, and two sets differ in at least as
 many members as their sketches differ in bits.
 
 Sets come as fragments: each row holds the members of one set (``node``) that
@@ -34,16 +34,17 @@ SMALL_GROUP = 32
 # matrices have a row and a column for each of their sets.
 BLOCK_MEMBERS = 400_000
 BLOCK_SETS = 1_000
-SKETCH_WORDS = 4  # of 64 bits
+# Words of 64 bits in a sketch. With more members than bits, it says little.
+SKETCH_WORDS = 4
 # Nodes in a block that is compared by sketches, and possible partners a node may have there.
 SKETCH_BLOCK = 2_000
 DENSE = 16
 
 
-def sketches(place: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
-    """A row of ``SKETCH_WORDS`` integers for each of ``count`` sets, given as (set, member hash) entries."""
-    bits = np.zeros((count, 64 * SKETCH_WORDS), dtype=bool)
-    bits[place, (hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)] = True
+def sketches(place: np.ndarray, hashes: np.ndarray, count: int, words: int = SKETCH_WORDS) -> np.ndarray:
+    """A row of ``words`` integers for each of ``count`` sets, given as (set, member hash) entries."""
+    bits = np.zeros((count, 64 * words), dtype=bool)
+    bits[place, (hashes % np.uint64(64 * words)).astype(np.int64)] = True
     return np.packbits(bits, axis=1).view(np.int64)
 
 
@@ -79,9 +80,9 @@ def _described(nodes: DataFrame, sets: DataFrame, node: str) -> DataFrame:
     return nodes.join(sets.select(F.col("node").alias(node), F.struct("size", "sketch").alias(f"{node}_set")), node)
 
 
-def possible(a: Column, b: Column, min_percent: int) -> Column:
+def possible(a: Column, b: Column, min_percent: int, words: int = SKETCH_WORDS) -> Column:
     """Whether the ``size`` and ``sketch`` of two sets leave a Jaccard index of ``min_percent`` possible."""
-    differing = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    differing = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(words)), F.lit(0))
     fits = 100 * F.least(a["size"], b["size"]) >= min_percent * F.greatest(a["size"], b["size"])
     return fits & ((100 + min_percent) * differing <= (100 - min_percent) * (a["size"] + b["size"]))
 
@@ -200,10 +201,11 @@ def sketch_pairs(groups: DataFrame, min_percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         node, component, size = (table[c].to_numpy() for c in ("node", "component", "size"))
-        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         found_a, found_b = [], []
-        for i in range(0, len(node), 256):
-            rows = slice(i, i + 256)
+        step = max(1, (1 << 22) // sketch.size)  # 32 MB of compared words at one time
+        for i in range(0, len(node), step):
+            rows = slice(i, i + step)
             differing = np.bitwise_count(sketch[rows, None, :] ^ sketch[None, :, :]).sum(axis=2, dtype=np.int64)
             sizes = size[rows, None], size[None, :]
             near = (100 + min_percent) * differing <= (100 - min_percent) * (sizes[0] + sizes[1])
@@ -229,6 +231,7 @@ def similar_groups(
     min_percent: int,
     link: Callable[[DataFrame, DataFrame, int], DataFrame] = pair_links,
     split: Callable[[DataFrame], DataFrame] = lambda loaded: loaded,
+    sketch_words: int = SKETCH_WORDS,
 ) -> DataFrame:
     """``node`` and ``component`` for every node linked to another.
 
@@ -251,7 +254,7 @@ def similar_groups(
         known = written(known.dropDuplicates(["node"]), "known_sets")
 
         tested = _described(_described(led.filter("node <> leader"), known, "node"), known, "leader")
-        tested = tested.filter(possible(F.col("node_set"), F.col("leader_set"), min_percent))
+        tested = tested.filter(possible(F.col("node_set"), F.col("leader_set"), min_percent, sketch_words))
         tested = written(tested.select(*_pair("node", "leader")).distinct(), "leader_pairs")
         loaded = written(load(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "leader_sets")
         links = written(link(tested, loaded, min_percent), "leader_links")
@@ -266,7 +269,7 @@ def similar_groups(
         small = _described(apart.join(sizes.filter(F.col("nodes") <= SMALL_GROUP), "leader"), known, "node")
         other = small.select("leader", F.col("node").alias("node2"), F.col("component").alias("component2"), F.col("node_set").alias("node2_set"))
         rest = small.join(other, "leader").filter(F.col("component") < F.col("component2"))
-        rest = rest.filter(possible(F.col("node_set"), F.col("node2_set"), min_percent)).select(*_pair("node", "node2")).distinct()
+        rest = rest.filter(possible(F.col("node_set"), F.col("node2_set"), min_percent, sketch_words)).select(*_pair("node", "node2")).distinct()
         large = _described(apart.join(sizes.filter(F.col("nodes") > SMALL_GROUP), "leader"), known, "node")
         across = written(sketch_pairs(large, min_percent), "sketch_pairs")
         rest = rest.unionByName(across.filter("b is not null").select("a", "b")).distinct()
