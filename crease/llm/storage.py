@@ -17,6 +17,9 @@ ROW = "row struct<file:long,number:long>"  # what ``row_place`` gives
 # Rows of one or two numbers that may be broadcast: up to 32 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Lets Spark delete a query's shuffle files when it ends, instead of when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Folders made by ``written`` within each open ``temporary_tables``, the innermost last.
 _made: ContextVar[tuple[list[str], ...]] = ContextVar("made", default=())
 
@@ -39,7 +42,8 @@ def written(df: DataFrame, name: str, partition_by: Sequence[str] = (), result:
     """Write ``df`` under the cluster's shared folder and read it back.
 
     Later steps then depend on stored files rather than on the executors that
-    computed them, and expensive steps run once. A ``result`` outlives the
+    computed them, and expensive steps run once. What was shuffled to make the
+    table is deleted as soon as it is written. A ``result`` outlives the
     ``temporary_tables`` it is made in and belongs to the one around that.
     """
     spark = df.sparkSession
@@ -47,7 +51,12 @@ def written(df: DataFrame, name: str, partition_by: Sequence[str] = (), result:
     scopes = _made.get()[: -1 if result else None]
     if scopes:
         scopes[-1].append(path)
-    df.write.partitionBy(*partition_by).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
