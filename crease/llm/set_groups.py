@@ -242,13 +242,14 @@ def similar_groups(
     pairs of them; ``split`` turns that into fragments (``node``, ``fragment``, ``grams``, ``size``).
     """
     with temporary_tables(sets.sparkSession):
-        members = written(shared_keys(sets.select("node", F.explode("keys").alias("key"))), "members")
-
-        # The node that shares most keys with others leads each key it has.
-        holders = members.groupBy("key").agg(F.count("*").alias("holders"))
-        standing = members.join(holders, "key").groupBy("node").agg(F.sum("holders").alias("standing"))
-        leaders = members.join(standing, "node").groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
-        members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members")
+        with temporary_tables(sets.sparkSession):
+            members = written(shared_keys(sets.select("node", F.explode("keys").alias("key"))), "members")
+
+            # The node that shares most keys with others leads each key it has.
+            holders = members.groupBy("key").agg(F.count("*").alias("holders"))
+            standing = members.join(holders, "key").groupBy("node").agg(F.sum("holders").alias("standing"))
+            leaders = members.join(standing, "node").groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
+            members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members", result=True)
         led = written(members.select("leader", "node").distinct(), "led")
         known = sets.filter("keys is not null").select("node", "size", "sketch").join(led.select("node").distinct(), "node", "left_semi")
         known = written(known.dropDuplicates(["node"]), "known_sets")
@@ -256,8 +257,9 @@ def similar_groups(
         tested = _described(_described(led.filter("node <> leader"), known, "node"), known, "leader")
         tested = tested.filter(possible(F.col("node_set"), F.col("leader_set"), min_percent, sketch_words))
         tested = written(tested.select(*_pair("node", "leader")).distinct(), "leader_pairs")
-        loaded = written(load(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "leader_sets")
-        links = written(link(tested, loaded, min_percent), "leader_links")
+        with temporary_tables(sets.sparkSession):
+            loaded = written(load(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "leader_sets")
+            links = written(link(tested, loaded, min_percent), "leader_links", result=True)
         groups = connected_components(links)
 
         # Keys whose holders are still in several components: compare these holders, whichever key they come by.
