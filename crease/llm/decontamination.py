@@ -101,7 +101,7 @@ def find_contamination(
         F.xxhash64("text").alias("text_hash"),
         row_place(),
         F.concat(F.array(F.lit("")), words_of(F.col("text"))).alias("words"),
-    )
+    ).withColumn("n_words", F.size("words") - 1)  # counted here, so that no text has to reach the aggregation
     words_col, pos = F.col("words"), F.col("pos")
     probes = [_lead(words_col, pos, k) for k in sorted(leads)] or [F.lit(0).cast("long")]
 
@@ -125,7 +125,7 @@ def find_contamination(
 
     span = F.when(F.col("length") > 0, F.struct((F.col("pos") - 1).alias("start"), F.col("length").alias("length")))
     found = hits.groupBy("row", "doc_id", "text_hash").agg(
-        F.max(F.when(F.col("length") == 0, F.size("words") - 1)).cast("long").alias("n_words"),
+        F.max(F.when(F.col("length") == 0, F.col("n_words"))).cast("long").alias("n_words"),
         F.sort_array(F.collect_set(span)).alias("hit_spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
