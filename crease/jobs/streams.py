@@ -21,11 +21,13 @@ from crease.streaming import feed as f
 # A glob, as the table may be one file or a folder of them.
 FEED_FILES = "ball_by_ball[.]parquet"
 
-# Matches whose live results are rewritten together; match ids grow with time.
+# Matches whose live results are rewritten together; match ids grow with time. Their
+# parts are dealt over a fixed number of folders, so that a long history does not mean more files.
 MATCHES_PER_BUCKET = 256
+MATCH_BUCKETS = 32
 # Hours of play that one part of a table of balls holds: a busy feed wants 1, a small archive more.
 PLAY_HOURS = 24 * 30
-MATCH_RANGE = f"coalesce(cast(match_id div {MATCHES_PER_BUCKET} as int), -1)"
+MATCH_RANGE = f"coalesce(cast(pmod(match_id div {MATCHES_PER_BUCKET}, {MATCH_BUCKETS}) as int), -1)"
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -177,3 +177,8 @@ def test_late_balls_of_a_final_over_are_dropped(spark, data_root):
     # Match 1's over is final by now, so its third ball comes too late; match 3's is new and in time.
     deliver((1, 2), (3, 310))
     assert deliver((4, 900), (4, 901)) == {(1, 2), (2, 1), (3, 1)}
+
+
+def test_live_tables_keep_few_folders_however_many_matches(spark):
+    matches = spark.range(0, 1_000_000, 256).toDF("match_id").select(F.expr(streams.MATCH_RANGE).alias("bucket"))
+    assert matches.distinct().count() == streams.MATCH_BUCKETS
