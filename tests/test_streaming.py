@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.jobs import batch, streams
+from crease.operators.dedupe import row_digest
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
 from crease.streaming import feed as f
 
@@ -182,3 +183,23 @@ def test_late_balls_of_a_final_over_are_dropped(spark, data_root):
 def test_live_tables_keep_few_folders_however_many_matches(spark):
     matches = spark.range(0, 1_000_000, 256).toDF("match_id").select(F.expr(streams.MATCH_RANGE).alias("bucket"))
     assert matches.distinct().count() == streams.MATCH_BUCKETS
+
+
+def test_resent_records_are_remembered_on_disk_by_their_digest(spark, data_root):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    run = tempfile.mkdtemp(prefix="crease-digest-") + "/run"
+    try:
+        streams.stream_dedupe_deliveries(spark, f"{data_root}/sf0.001", run)
+        assert spark.conf.get(provider).endswith("HDFSBackedStateStoreProvider")
+    finally:
+        spark.conf.set(provider, before)
+    with open(f"{run}/checkpoint/offsets/0") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
+
+
+def test_digests_tell_apart_what_only_looks_alike(spark):
+    rows = [(None, "a", 1), ("a", None, 1), ("null", "a", 1), ("", "a", 1), ("a, 1:a", "a", 1), ("a", "1:a, a", 1), (None, "a", None)]
+    table = spark.createDataFrame(rows + rows, "a string, b string, n int")
+    assert table.select(row_digest(table).alias("d")).distinct().count() == len(rows)
