@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.dedupe import time_bucket
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
-from crease.session import run_folder, settings
+from crease.session import run_folder, settings, sorted_scans
 from crease.streaming import feed as f
 
 # A glob, as the table may be one file or a folder of them.
@@ -113,11 +113,7 @@ def stream_watermarked_over_runs(spark: SparkSession, source_dir: str, run: str
     run = run or run_folder(spark, "stream_watermarked_over_runs")
     stream = f.watermarked_over_runs(_feed(spark, source_dir))
     # Each task then merges its balls into sessions before the shuffle, so a hot over stays small.
-    merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    before = spark.conf.get(merge_early)
-    spark.conf.set(merge_early, "true")
-    try:
+    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    with settings(spark, merge_early | sorted_scans(spark)):
         f.append_to_table(stream, f"{run}/table", f"{run}/checkpoint")
-    finally:
-        spark.conf.set(merge_early, before)
     return spark.read.parquet(f"{run}/table")

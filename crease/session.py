@@ -76,6 +76,12 @@ def scale_conf(
     }
 
 
+# How much of a file one task takes on where it sorts whole delivery records: about
+# 1.5 million of them, which need some 500 MB of memory.
+SORTED_SCAN_BYTES = 32 << 20
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply some session settings to what runs inside, then restore the earlier ones."""
@@ -89,6 +95,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def sorted_scans(spark: SparkSession) -> dict[str, str]:
+    """Settings for a step that sorts records as it reads them: scan splits of at most ``SORTED_SCAN_BYTES``."""
+    current = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(SCAN_BYTES))
+    return {SCAN_BYTES: str(min(current, SORTED_SCAN_BYTES))}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

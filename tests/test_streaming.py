@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crease.jobs import batch, streams
 from crease.operators.dedupe import row_digest
 from crease.schemas import BALL_KEY, DELIVERY_COLUMNS
+from crease.session import SCAN_BYTES, SORTED_SCAN_BYTES
 from crease.streaming import feed as f
 
 from .oracle import diff, spark_rows
@@ -203,3 +204,11 @@ def test_digests_tell_apart_what_only_looks_alike(spark):
     rows = [(None, "a", 1), ("a", None, 1), ("null", "a", 1), ("", "a", 1), ("a, 1:a", "a", 1), ("a", "1:a, a", 1), (None, "a", None)]
     table = spark.createDataFrame(rows + rows, "a string, b string, n int")
     assert table.select(row_digest(table).alias("d")).distinct().count() == len(rows)
+
+
+def test_overs_are_merged_in_small_portions(spark, data_root, monkeypatch):
+    seen = []
+    append = f.append_to_table
+    monkeypatch.setattr(f, "append_to_table", lambda *args: seen.append(int(spark.conf.get(SCAN_BYTES))) or append(*args))
+    streams.stream_watermarked_over_runs(spark, f"{data_root}/sf0.001")
+    assert seen == [SORTED_SCAN_BYTES]
