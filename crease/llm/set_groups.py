@@ -19,6 +19,7 @@ set's ``size``. Overlaps are counted fragment by fragment and summed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ BLOCK_MEMBERS = 400_000
 BLOCK_SETS = 1_000
 # Words of 64 bits in a sketch. With more members than bits, it says little.
 SKETCH_WORDS = 4
+# Keys are searched for common ones in so many portions, as their shuffle is the largest of all.
+KEY_PORTIONS = 4
 # Nodes in a block that is compared by sketches, and possible partners a node may have there.
 SKETCH_BLOCK = 2_000
 DENSE = 16
@@ -243,7 +246,9 @@ def similar_groups(
     """
     with temporary_tables(sets.sparkSession):
         with temporary_tables(sets.sparkSession):
-            members = written(shared_keys(sets.select("node", F.explode("keys").alias("key"))), "members")
+            keys = sets.select("node", F.explode("keys").alias("key"))
+            portions = [written(shared_keys(keys.filter(F.pmod("key", F.lit(KEY_PORTIONS)) == i)), "members") for i in range(KEY_PORTIONS)]
+            members = reduce(DataFrame.unionAll, portions)
 
             # The node that shares most keys with others leads each key it has.
             holders = members.groupBy("key").agg(F.count("*").alias("holders"))
