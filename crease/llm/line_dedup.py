@@ -74,7 +74,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
-def _portions(lines: list[str], most_chars: int = 1 << 18) -> Iterator[tuple[int, int]]:
+def _portions(lines: list[str], most_chars: int = 1 << 16) -> Iterator[tuple[int, int]]:
     """Ranges of the list with about ``most_chars`` characters each."""
     start = chars = 0
     for i, line in enumerate(lines):
