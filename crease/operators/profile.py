@@ -1,4 +1,4 @@
-"""Column profiles: missing and distinct values of every column, in one pass."""
+"""Column profiles: missing and distinct values of every column."""
 
 from __future__ import annotations
 
@@ -8,34 +8,50 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint", "boolean")
 
-def _texts(table: DataFrame) -> list[Column]:
-    """Each column as text that differs wherever its values differ."""
-    kinds = dict(table.dtypes)
-    return [(F.unix_micros(c) if kinds[c] == "timestamp" else F.col(c)).cast("string") for c in table.columns]
+
+def _values(table: DataFrame) -> dict[str, tuple[bool, Column]]:
+    """Each column as a value that differs wherever its values differ: a long (marked true) where one can hold it, else text."""
+
+    def value(c: str, kind: str) -> tuple[bool, Column]:
+        if kind in WHOLE_NUMBERS:
+            return True, F.col(c).cast("long")
+        if kind in ("date", "timestamp"):
+            return True, (F.unix_date(c) if kind == "date" else F.unix_micros(c)).cast("long")
+        return False, F.col(c).cast("string")
+
+    return {c: value(c, kind) for c, kind in table.dtypes}
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count``, ``repeated_rows``, ``null_count`` and exact ``distinct_count`` per table and column.
 
-    Every row is dealt into one (column, value) entry per column and one for the
-    whole row. Entries are counted where they are read, then once more per
-    column, so all columns share one shuffle and a frequent value stays small.
+    Every row is dealt into one (column, value) entry per column. Entries are
+    counted where they are read, then once more per column, so a frequent value
+    stays small. Numbers, dates and times are counted as numbers, which is many times faster
+    than as text. Whole rows are counted apart from that.
     """
-
-    def entries(name: str, table: DataFrame) -> DataFrame:
-        texts = _texts(table)
-        whole = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
-        return table.select(F.lit(name).alias("table_name"), F.posexplode(F.array(*texts, whole)).alias("place", "value"))
-
-    counted = reduce(DataFrame.unionByName, (entries(n, t) for n, t in tables.items())).groupBy("table_name", "place", "value").agg(F.count("*").alias("n"))
-    columns = counted.groupBy("table_name", "place").agg(
-        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"), F.count("value").alias("distinct_count")
-    )
-    # A few rows per table are left: the last entry of each table counts its distinct rows.
-    per_table = columns.groupBy("table_name").agg(
-        F.max_by(F.col("row_count") - F.col("distinct_count"), "place").alias("repeated_rows"), F.collect_list(F.struct("place", "row_count", "null_count", "distinct_count")).alias("columns")
-    )
-    names = F.create_map(*[x for n, t in tables.items() for x in (F.lit(n), F.array(*map(F.lit, t.columns)))])
-    named = per_table.select("table_name", "repeated_rows", F.inline("columns")).withColumn("column_name", F.get(names[F.col("table_name")], F.col("place")))
-    return named.filter("column_name is not null").select("table_name", "column_name", "row_count", "repeated_rows", "null_count", "distinct_count")
+    values = {name: _values(table) for name, table in tables.items()}
+    profiles = []
+    for numeric in (True, False):
+        names, parts = [], []
+        for name, table in tables.items():
+            chosen = {c: v for c, (is_number, v) in values[name].items() if is_number == numeric}
+            if chosen:
+                parts.append(table.select(F.posexplode(F.array(*chosen.values())).alias("place", "value")).withColumn("place", F.col("place") + len(names)))
+                names += [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name")) for c in chosen]
+        if parts:
+            counted = reduce(DataFrame.unionByName, parts).groupBy("place", "value").agg(F.count("*").alias("n"))
+            columns = counted.groupBy("place").agg(
+                F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"), F.count("value").alias("distinct_count")
+            )
+            profiles.append(columns.select(F.get(F.array(*names), F.col("place")).alias("of"), "row_count", "null_count", "distinct_count").select("of.*", "row_count", "null_count", "distinct_count"))
+
+    def repeats(name: str, table: DataFrame) -> DataFrame:
+        rows = table.groupBy(*[v.alias(f"_{i}") for i, (_, v) in enumerate(values[name].values())]).agg(F.count("*").alias("n"))
+        return rows.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_rows")).select(F.lit(name).alias("table_name"), "repeated_rows")
+
+    repeated = reduce(DataFrame.unionByName, (repeats(n, t) for n, t in tables.items()))  # a row per table
+    profile = reduce(DataFrame.unionByName, profiles).join(F.broadcast(repeated), "table_name")
+    return profile.select("table_name", "column_name", "row_count", "repeated_rows", "null_count", "distinct_count")

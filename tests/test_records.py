@@ -14,6 +14,7 @@ from crease.sources.delivery_csv import read_delivery_csv, write_delivery_csv
 from crease.streaming import feed
 
 from .fixtures import frame, ts
+from .test_skew import plan_of
 
 
 def ball(minute: int, published: int = 0, **values) -> dict:
@@ -81,6 +82,13 @@ def test_profile_counts_repeats_missing_and_distinct_values(spark):
     assert sorted(map(tuple, found)) == [("one", "n", 6, 2, 0, 4), ("one", "t", 6, 2, 2, 3)]
 
 
+def test_profile_counts_numbers_and_times_without_turning_them_into_text(spark):
+    table = spark.createDataFrame([(1, ts(1), None), (1, ts(1), None), (None, ts(2), True)], "n int, t timestamp, b boolean")
+    found = profile_tables({"one": table})
+    assert sorted(map(tuple, found.collect())) == [("one", "b", 3, 1, 2, 1), ("one", "n", 3, 1, 1, 1), ("one", "t", 3, 1, 0, 2)]
+    assert "as string" not in plan_of(found)
+
+
 def test_runs_by_batting_style_and_veterans(spark, balls):
     players = frame(spark, PLAYER_SCHEMA, [dict(player_sk=i, player_id=i, player_name=f"p{i}", batting_hand=h) for i, h in ((1, "left-hand bat"), (2, "right"), (3, None))])
     lineups = frame(spark, LINEUP_SCHEMA, [dict(player_match_sk=i, match_id=1, player_id=i, season_year=2010, age_as_on_match=a) for i, a in ((1, 35), (2, 34), (3, None))])
