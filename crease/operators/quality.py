@@ -15,6 +15,10 @@ from crease.operators.skew import salted_left_join, split_counts
 from crease.sources.sinks import write_table
 
 
+# Match ids that are broadcast to the deliveries: about 64 MB.
+MAX_BROADCAST_MATCHES = 2_000_000
+
+
 def check_deliveries(balls: DataFrame, matches: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add ``reason`` to each delivery: the first failing rule, or NULL.
 
@@ -22,16 +26,21 @@ def check_deliveries(balls: DataFrame, matches: DataFrame, tasks: int | None = N
     ``match_id``; ``missing_value`` when runs, extras, wides or no-balls is
     NULL; ``out_of_range`` when the innings is not 1 or 2 or the over is not
     1 to 20. The known match ids are reduced to distinct keys before the
-    left join, so repeated sheets cannot multiply deliveries, and a match
-    with more than an even share of the deliveries is split over as many of
+    left join, so repeated sheets cannot multiply deliveries. Up to
+    ``MAX_BROADCAST_MATCHES`` of them are broadcast, and deliveries stay where they
+    are read. With more, or with ``tasks`` given, deliveries are shuffled by match, and a match
+    with more than an even share of them is split over as many of
     the ``tasks`` join tasks (default: the session's shuffle partitions) as
     its share amounts to.
     """
-    tasks = tasks or int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = matches.select("match_id").distinct().withColumn("_known", F.lit(True))
-    per_match = balls.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
-    splits = split_counts(per_match, ["match_id"], "rows", tasks)
-    joined = salted_left_join(balls, known, ["match_id"], splits)
+    if tasks is None and known.count() <= MAX_BROADCAST_MATCHES:
+        joined = balls.join(F.broadcast(known), "match_id", "left")
+    else:
+        tasks = tasks or int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_match = balls.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
+        splits = split_counts(per_match, ["match_id"], "rows", tasks)
+        joined = salted_left_join(balls, known, ["match_id"], splits)
     reason = (
         F.when(F.col("_known").isNull(), "unknown_match")
         .when(

@@ -7,13 +7,17 @@ import tempfile
 
 import pytest
 
+from crease.operators import quality
 from crease.operators.profile import profile_tables
 from crease.plans import reports, scores
 from crease.schemas import DELIVERY_SCHEMA, LINEUP_SCHEMA, PLAYER_SCHEMA
+from crease.session import settings
 from crease.sources.delivery_csv import read_delivery_csv, write_delivery_csv
+from crease.sources.tables import CricketSource
 from crease.streaming import feed
 
 from .fixtures import frame, ts
+from .oracle import rows_of
 from .test_skew import plan_of
 
 
@@ -89,6 +93,15 @@ def test_profile_counts_numbers_and_times_without_turning_them_into_text(spark):
     assert "as string" not in plan_of(found)
 
 
+def test_known_matches_reach_the_deliveries_without_a_shuffle(spark, data_root):
+    odd = CricketSource(spark, f"{data_root}/odd")
+    # As for a table of matches too large for Spark to broadcast by itself.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        checked = quality.check_deliveries(odd.deliveries(), odd.matches())
+        assert "SortMergeJoin" not in plan_of(checked)
+    assert rows_of(checked.collect()) == rows_of(quality.check_deliveries(odd.deliveries(), odd.matches(), tasks=50).collect())
+
+
 def test_runs_by_batting_style_and_veterans(spark, balls):
     players = frame(spark, PLAYER_SCHEMA, [dict(player_sk=i, player_id=i, player_name=f"p{i}", batting_hand=h) for i, h in ((1, "left-hand bat"), (2, "right"), (3, None))])
     lineups = frame(spark, LINEUP_SCHEMA, [dict(player_match_sk=i, match_id=1, player_id=i, season_year=2010, age_as_on_match=a) for i, a in ((1, 35), (2, 34), (3, None))])
