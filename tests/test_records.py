@@ -7,11 +7,12 @@ import tempfile
 
 import pytest
 
+from crease.jobs import records
 from crease.operators import quality
 from crease.operators.profile import profile_tables
 from crease.plans import reports, scores
 from crease.schemas import DELIVERY_SCHEMA, LINEUP_SCHEMA, PLAYER_SCHEMA
-from crease.session import settings
+from crease.session import SCAN_BYTES, SORTED_SCAN_BYTES, settings
 from crease.sources.delivery_csv import read_delivery_csv, write_delivery_csv
 from crease.sources.tables import CricketSource
 from crease.streaming import feed
@@ -102,6 +103,14 @@ def test_known_matches_reach_the_deliveries_without_a_shuffle(spark, data_root):
     assert rows_of(checked.collect()) == rows_of(quality.check_deliveries(odd.deliveries(), odd.matches(), tasks=50).collect())
 
 
+def test_tables_of_corrected_balls_are_sorted_in_small_portions(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(records, "write_table", lambda df, path: seen.append(int(spark.conf.get(SCAN_BYTES))) or df)
+    before = spark.conf.get(SCAN_BYTES)
+    records.delivery_mart(spark, f"{data_root}/odd")
+    assert seen == [SORTED_SCAN_BYTES] and spark.conf.get(SCAN_BYTES) == before
+
+
 def test_runs_by_batting_style_and_veterans(spark, balls):
     players = frame(spark, PLAYER_SCHEMA, [dict(player_sk=i, player_id=i, player_name=f"p{i}", batting_hand=h) for i, h in ((1, "left-hand bat"), (2, "right"), (3, None))])
     lineups = frame(spark, LINEUP_SCHEMA, [dict(player_match_sk=i, match_id=1, player_id=i, season_year=2010, age_as_on_match=a) for i, a in ((1, 35), (2, 34), (3, None))])
