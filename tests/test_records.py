@@ -108,7 +108,8 @@ def test_tables_of_corrected_balls_are_sorted_in_small_portions(spark, data_root
     monkeypatch.setattr(records, "write_table", lambda df, path: seen.append(int(spark.conf.get(SCAN_BYTES))) or df)
     before = spark.conf.get(SCAN_BYTES)
     records.delivery_mart(spark, f"{data_root}/odd")
-    assert seen == [SORTED_SCAN_BYTES] and spark.conf.get(SCAN_BYTES) == before
+    records.season_standings(spark, f"{data_root}/odd")
+    assert seen == [SORTED_SCAN_BYTES] * 2 and spark.conf.get(SCAN_BYTES) == before
 
 
 def test_runs_by_batting_style_and_veterans(spark, balls):
