@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.set_groups import similar_groups, sketches
+from crease.llm.set_groups import key_holders, similar_groups, sketches
 from crease.llm.storage import MAX_BROADCAST_ROWS, ROW, broadcast_within, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix
 from crease.operators.skew import salted_left_join, split_counts
@@ -169,9 +169,13 @@ def repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: i
         return _lines(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
 
     with temporary_tables(docs.sparkSession):
-        signed = _lines(docs).mapInArrow(sign, f"{ROW}, doc_id long, line_no int, node long, size long, sketch array<long>, keys array<long>")
-        signed = written(signed, "signed_lines")
-        groups = similar_groups(signed, load, min_percent, line_links, line_fragments)
+        with temporary_tables(docs.sparkSession):
+            signed = _lines(docs).mapInArrow(sign, f"{ROW}, doc_id long, line_no int, node long, size long, sketch array<long>, keys array<long>")
+            signed = written(signed, "signed_lines")
+            members, known = key_holders(signed)
+            # Keys and sketches are most of the table; the rest is kept without them.
+            signed = written(signed.select("row", "doc_id", "line_no", "node"), "lines", result=True)
+        groups = similar_groups(members, known, load, min_percent, line_links, line_fragments)
         # Equal lines are counted per node before anything is joined; a line that stands alone ends here.
         place = F.struct("doc_id", "row", "line_no")
         nodes = signed.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("lines"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.set_groups import similar_groups, sketches
+from crease.llm.set_groups import key_holders, similar_groups, sketches, words_for
 from crease.llm.storage import MAX_BROADCAST_ROWS, ROW, broadcast_within, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix, windows, word_hashes
 
@@ -32,8 +32,6 @@ NGRAM = 4
 MIN_PERCENT = 85
 # Sizes within one class share a fragment count; classes grow by this factor.
 CLASS_GROWTH = 1.5
-# Sketches of 2,048 bits tell documents of up to about 3,000 words apart.
-SKETCH_WORDS = 32
 # Fragments in which overlaps are counted.
 COUNT_FRAGMENTS = 4
 
@@ -106,7 +104,7 @@ def _documents(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
                     found.append((node, len(grams), None, None))
                 else:
                     seen.add(node)
-                    sketch = sketches(np.zeros(len(grams), dtype=np.int64), grams, 1, SKETCH_WORDS)[0]
+                    sketch = sketches(np.zeros(len(grams), dtype=np.int64), grams, 1, words_for(len(grams)))[0]
                     found.append((node, len(grams), sketch, fragment_keys(grams, min_percent).view(np.int64)))
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds)]
@@ -146,21 +144,24 @@ def jaccard_groups(docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCE
     """
     docs = stored(docs)
     with temporary_tables(docs.sparkSession):
-        sets = written(_documents(docs, n, min_percent), "document_sets")
-        rows = written(sets.select("row", "doc_id", "node", F.col("size").alias("n_ngrams")), "document_nodes", result=True)
+        with temporary_tables(docs.sparkSession):
+            sets = written(_documents(docs, n, min_percent), "document_sets")
+            rows = written(sets.select("row", "doc_id", "node", F.col("size").alias("n_ngrams")), "document_nodes", result=True)
+            members, known = key_holders(sets)
         nodes = written(rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "nodes")
 
         def load(wanted: DataFrame) -> DataFrame:
             places = written(nodes.join(wanted, "node").select("row"), "wanted_documents")
             return _fragments(docs, broadcast_within(places, MAX_BROADCAST_ROWS), n)
 
-        groups = similar_groups(sets, load, min_percent, sketch_words=SKETCH_WORDS)
+        groups = similar_groups(members, known, load, min_percent, sketch_words=None)
         labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        placed = written(labelled.join(smallest, "component").select("node", "component", "component_id"), "placed_nodes", result=True)
-    return rows.join(placed, "node", "left").select(
-        "row", "doc_id", "n_ngrams", "component", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+        placed = labelled.join(smallest, "component").select("node", "component", "component_id")
+        found = rows.join(placed, "node", "left").select(
+            "row", "doc_id", "n_ngrams", "component", F.coalesce("component_id", "doc_id").alias("component_id")
+        )
+        return written(found, "document_groups", result=True)
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = NGRAM, min_percent: int = MIN_PERCENT) -> DataFrame:

@@ -8,8 +8,9 @@ a spanning set of links leaves the task. A group of near copies thus never
 expands into all its pairs, and every pair that shares a key is settled.
 
 Most pairs are ruled out before any set is fetched, by their sizes and by
-sketches: each member sets one of a few hundred bits, and two sets differ in at least as
-many members as their sketches differ in bits.
+sketches: each member turns over one of a few hundred bits, and two sets differ in at least as
+many members as their sketches differ in bits. Where sets differ much in size, larger ones
+have longer sketches, which are folded to the length of a shorter one.
 
 Sets come as fragments: each row holds the members of one set (``node``) that
 fall into one part (``fragment``, from 0) of the global order, and the whole
@@ -37,6 +38,8 @@ BLOCK_MEMBERS = 400_000
 BLOCK_SETS = 1_000
 # Words of 64 bits in a sketch. With more members than bits, it says little.
 SKETCH_WORDS = 4
+# The longest sketch of a large set. Larger ones still are told apart when their members are compared.
+MOST_SKETCH_WORDS = 1024
 # Keys are searched for common ones in so many portions, as their shuffle is the largest of all.
 KEY_PORTIONS = 4
 # Nodes in a block that is compared by sketches, and possible partners a node may have there.
@@ -45,10 +48,15 @@ DENSE = 16
 
 
 def sketches(place: np.ndarray, hashes: np.ndarray, count: int, words: int = SKETCH_WORDS) -> np.ndarray:
-    """A row of ``words`` integers for each of ``count`` sets, given as (set, member hash) entries."""
-    bits = np.zeros((count, 64 * words), dtype=bool)
-    bits[place, (hashes % np.uint64(64 * words)).astype(np.int64)] = True
-    return np.packbits(bits, axis=1).view(np.int64)
+    """A row of ``words`` integers for each of ``count`` sets, given as (set, distinct member hash) entries."""
+    bits = 64 * words
+    turned = np.bincount(place * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=count * bits)
+    return np.packbits((turned & 1).astype(bool).reshape(count, bits), axis=1).view(np.int64)
+
+
+def words_for(size: int) -> int:
+    """The length of a sketch with at least two bits per member, a power of two."""
+    return min(MOST_SKETCH_WORDS, max(SKETCH_WORDS, 1 << (max(size, 1) * 2 - 1 >> 6).bit_length()))
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
@@ -83,9 +91,27 @@ def _described(nodes: DataFrame, sets: DataFrame, node: str) -> DataFrame:
     return nodes.join(sets.select(F.col("node").alias(node), F.struct("size", "sketch").alias(f"{node}_set")), node)
 
 
-def possible(a: Column, b: Column, min_percent: int, words: int = SKETCH_WORDS) -> Column:
-    """Whether the ``size`` and ``sketch`` of two sets leave a Jaccard index of ``min_percent`` possible."""
-    differing = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(words)), F.lit(0))
+def _differing(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ, the longer one folded once. Where that does not make them equally long: 0."""
+
+    def folded(sketch: Column, other: Column) -> Column:
+        half = F.size(other)
+        ends = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) == 2 * half, ends).otherwise(sketch)
+
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+
+
+def possible(a: Column, b: Column, min_percent: int, words: int | None = SKETCH_WORDS) -> Column:
+    """Whether the ``size`` and ``sketch`` of two sets leave a Jaccard index of ``min_percent`` possible.
+
+    ``words`` is the length of all sketches, or None if larger sets have longer ones.
+    """
+    if words is None:
+        differing = _differing(a["sketch"], b["sketch"])
+    else:
+        differing = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(words)), F.lit(0))
     fits = 100 * F.least(a["size"], b["size"]) >= min_percent * F.greatest(a["size"], b["size"])
     return fits & ((100 + min_percent) * differing <= (100 - min_percent) * (a["size"] + b["size"]))
 
@@ -203,22 +229,39 @@ def sketch_pairs(groups: DataFrame, min_percent: int) -> DataFrame:
     met = met.select("leader", "node", "component", "node_set.size", "node_set.sketch", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(np.argsort(table["size"].to_numpy(), kind="stable")))
         node, component, size = (table[c].to_numpy() for c in ("node", "component", "size"))
-        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        sketch = table["sketch"].combine_chunks()
+        start = sketch.offsets.to_numpy()
+        # Without a sign, as numpy counts the bits of a negative number's absolute value.
+        words, values = np.diff(start), sketch.flatten().to_numpy().view(np.uint64)
         found_a, found_b = [], []
-        step = max(1, (1 << 22) // sketch.size)  # 32 MB of compared words at one time
-        for i in range(0, len(node), step):
-            rows = slice(i, i + step)
-            differing = np.bitwise_count(sketch[rows, None, :] ^ sketch[None, :, :]).sum(axis=2, dtype=np.int64)
-            sizes = size[rows, None], size[None, :]
-            near = (100 + min_percent) * differing <= (100 - min_percent) * (sizes[0] + sizes[1])
-            near &= 100 * np.minimum(*sizes) >= min_percent * np.maximum(*sizes)
-            near &= (component[rows, None] != component[None, :]) & (node[rows, None] < node[None, :])
-            at = np.nonzero(near)
-            found_a.append(node[rows][at[0]]), found_b.append(node[at[1]])
-            if sum(map(len, found_a)) > DENSE * len(node):
-                return pa.table({"leader": table["leader"], "a": table["node"], "b": pa.nulls(len(node), pa.int64())})
-        a, b = np.concatenate(found_a), np.concatenate(found_b)
+        for length in np.unique(words):  # larger sets never have shorter sketches
+            low, high = np.searchsorted(words, [length, length + 1])
+            own = values[start[low] : start[high]].reshape(-1, length)
+            for longer in np.unique(words[low:]):
+                first, last = np.searchsorted(words, [longer, longer + 1])
+                last = min(last, np.searchsorted(size, 100 * size[high - 1] // min_percent, side="right"))
+                if first >= last:
+                    break
+                # Bits that fall together when a sketch is folded turn each other over.
+                others = np.bitwise_xor.reduce(values[start[first] : start[last]].reshape(last - first, -1, length), axis=1)
+                step = max(1, (1 << 22) // others.size)  # 32 MB of compared words at one time
+                for i in range(low, high, step):
+                    end = min(i + step, high)
+                    j, k = max(first, i), min(last, np.searchsorted(size, 100 * size[end - 1] // min_percent, side="right"))
+                    if j >= k:
+                        continue
+                    differing = np.bitwise_count(own[i - low : end - low, None, :] ^ others[None, j - first : k - first, :]).sum(axis=2, dtype=np.int64)
+                    near = (100 + min_percent) * differing <= (100 - min_percent) * (size[i:end, None] + size[None, j:k])
+                    near &= 100 * size[i:end, None] >= min_percent * size[None, j:k]
+                    near &= (component[i:end, None] != component[None, j:k]) & (np.arange(i, end)[:, None] < np.arange(j, k)[None, :])
+                    at = np.nonzero(near)
+                    pair = node[i + at[0]], node[j + at[1]]
+                    found_a.append(np.minimum(*pair)), found_b.append(np.maximum(*pair))
+                    if sum(map(len, found_a)) > DENSE * len(node):
+                        return pa.table({"leader": table["leader"], "a": table["node"], "b": pa.nulls(len(node), pa.int64())})
+        a, b = (np.concatenate([np.empty(0, dtype=np.int64), *found]) for found in (found_a, found_b))
         return pa.table({"leader": pa.array(np.full(len(a), table["leader"][0].as_py())), "a": pa.array(a), "b": pa.array(b)})
 
     return met.groupBy("leader", "x", "y").applyInArrow(compare, "leader long, a long, b long")
@@ -228,41 +271,48 @@ def _pair(first: str, second: str) -> list[Column]:
     return [F.least(first, second).alias("a"), F.greatest(first, second).alias("b")]
 
 
+def key_holders(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``similar_groups`` needs of ``sets``, in two tables that outlive the ``temporary_tables`` this is called in.
+
+    ``sets`` is a stored table with ``node``, ``size``, ``sketch`` and ``keys`` of every set, in which
+    sets may repeat. The first table returned has ``key``, ``node`` and ``leader`` for the keys that
+    several nodes share, the second ``node``, ``size`` and ``sketch`` of these nodes.
+    """
+    keys = sets.select("node", F.explode("keys").alias("key"))
+    portions = [written(shared_keys(keys.filter(F.pmod("key", F.lit(KEY_PORTIONS)) == i)), "members") for i in range(KEY_PORTIONS)]
+    members = reduce(DataFrame.unionAll, portions)
+
+    # The node that shares most keys with others leads each key it has.
+    holders = members.groupBy("key").agg(F.count("*").alias("holders"))
+    standing = members.join(holders, "key").groupBy("node").agg(F.sum("holders").alias("standing"))
+    leaders = members.join(standing, "node").groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
+    members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members", result=True)
+    known = sets.filter("keys is not null").select("node", "size", "sketch").join(members.select("node").distinct(), "node", "left_semi")
+    return members, written(known.dropDuplicates(["node"]), "known_sets", result=True)
+
+
 def similar_groups(
-    sets: DataFrame,
+    members: DataFrame,
+    known: DataFrame,
     load: Callable[[DataFrame], DataFrame],
     min_percent: int,
     link: Callable[[DataFrame, DataFrame, int], DataFrame] = pair_links,
     split: Callable[[DataFrame], DataFrame] = lambda loaded: loaded,
-    sketch_words: int = SKETCH_WORDS,
+    sketch_words: int | None = SKETCH_WORDS,
 ) -> DataFrame:
     """``node`` and ``component`` for every node linked to another.
 
-    ``sets`` is a stored table with ``node``, ``size``, ``sketch`` and ``keys``
-    of every set, in which sets may repeat. Two nodes that share a key are
+    ``members`` and ``known`` come from ``key_holders``. Two nodes that share a key are
     linked if their sets' Jaccard index is at least ``min_percent`` percent.
     ``load`` gets a table of nodes and returns what ``link`` needs to compare
     pairs of them; ``split`` turns that into fragments (``node``, ``fragment``, ``grams``, ``size``).
     """
-    with temporary_tables(sets.sparkSession):
-        with temporary_tables(sets.sparkSession):
-            keys = sets.select("node", F.explode("keys").alias("key"))
-            portions = [written(shared_keys(keys.filter(F.pmod("key", F.lit(KEY_PORTIONS)) == i)), "members") for i in range(KEY_PORTIONS)]
-            members = reduce(DataFrame.unionAll, portions)
-
-            # The node that shares most keys with others leads each key it has.
-            holders = members.groupBy("key").agg(F.count("*").alias("holders"))
-            standing = members.join(holders, "key").groupBy("node").agg(F.sum("holders").alias("standing"))
-            leaders = members.join(standing, "node").groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
-            members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members", result=True)
+    with temporary_tables(members.sparkSession):
         led = written(members.select("leader", "node").distinct(), "led")
-        known = sets.filter("keys is not null").select("node", "size", "sketch").join(led.select("node").distinct(), "node", "left_semi")
-        known = written(known.dropDuplicates(["node"]), "known_sets")
-
         tested = _described(_described(led.filter("node <> leader"), known, "node"), known, "leader")
         tested = tested.filter(possible(F.col("node_set"), F.col("leader_set"), min_percent, sketch_words))
         tested = written(tested.select(*_pair("node", "leader")).distinct(), "leader_pairs")
-        with temporary_tables(sets.sparkSession):
+        with temporary_tables(members.sparkSession):
             loaded = written(load(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "leader_sets")
             links = written(link(tested, loaded, min_percent), "leader_links", result=True)
         groups = connected_components(links)
