@@ -12,7 +12,7 @@ from crease.operators import quality
 from crease.operators.profile import profile_tables
 from crease.plans import scores
 from crease.schemas import TABLE_FILES
-from crease.session import run_folder, settings, sorted_scans
+from crease.session import run_folder, settings, sorted_records
 from crease.sources.delivery_csv import read_delivery_csv
 from crease.sources.sinks import write_table
 from crease.sources.tables import CricketSource
@@ -23,7 +23,7 @@ def _balls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    with settings(spark, sorted_scans(spark)):
+    with settings(spark, sorted_records(spark)):
         return write_table(df, f"{run_folder(spark, name)}/{name}")
 
 
@@ -31,7 +31,7 @@ def match_scorecards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set unusable records aside, apply corrections and write the batting scorecards."""
     src, run = CricketSource(spark, source_dir), run_folder(spark, "match_scorecards")
     clean, _ = quality.write_checked(quality.check_deliveries(src.deliveries(), src.matches()), f"{run}/deliveries")
-    with settings(spark, sorted_scans(spark)):
+    with settings(spark, sorted_records(spark)):
         balls = write_table(scores.corrected(clean), f"{run}/corrected")
     return write_table(scores.match_scorecards(balls), f"{run}/scorecards")
 

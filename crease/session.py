@@ -80,6 +80,12 @@ def scale_conf(
 # 1.5 million of them, which need some 500 MB of memory.
 SORTED_SCAN_BYTES = 32 << 20
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+# Whole delivery records are shuffled in at least so many parts, and small ones are joined up to
+# this size only: compressed, records take a tenth of the memory they are sorted in, or less.
+RECORD_PARTITIONS = 200
+RECORD_SHUFFLE_BYTES = 16 << 20
+PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @contextmanager
@@ -95,10 +101,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def _at_most(spark: SparkSession, key: str, size: int) -> dict[str, str]:
+    """The setting ``key``, lowered to ``size`` bytes where it is above."""
+    current = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    return {key: str(min(current, size))}
+
+
 def sorted_scans(spark: SparkSession) -> dict[str, str]:
     """Settings for a step that sorts records as it reads them: scan splits of at most ``SORTED_SCAN_BYTES``."""
-    current = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(SCAN_BYTES))
-    return {SCAN_BYTES: str(min(current, SORTED_SCAN_BYTES))}
+    return _at_most(spark, SCAN_BYTES, SORTED_SCAN_BYTES)
+
+
+def sorted_records(spark: SparkSession) -> dict[str, str]:
+    """Settings for a step that also sorts whole records after a shuffle, which keep each of its tasks small."""
+    current = spark.conf.get(PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    parts = {PARTITIONS: str(max(int(current), RECORD_PARTITIONS))}
+    return sorted_scans(spark) | parts | _at_most(spark, SHUFFLE_BYTES, RECORD_SHUFFLE_BYTES)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

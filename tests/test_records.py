@@ -12,7 +12,7 @@ from crease.operators import quality
 from crease.operators.profile import profile_tables
 from crease.plans import reports, scores
 from crease.schemas import DELIVERY_SCHEMA, LINEUP_SCHEMA, PLAYER_SCHEMA
-from crease.session import SCAN_BYTES, SORTED_SCAN_BYTES, settings
+from crease.session import PARTITIONS, RECORD_PARTITIONS, RECORD_SHUFFLE_BYTES, SCAN_BYTES, SHUFFLE_BYTES, SORTED_SCAN_BYTES, settings
 from crease.sources.delivery_csv import read_delivery_csv, write_delivery_csv
 from crease.sources.tables import CricketSource
 from crease.streaming import feed
@@ -103,6 +103,15 @@ def test_known_matches_reach_the_deliveries_without_a_shuffle(spark, data_root):
     assert rows_of(checked.collect()) == rows_of(quality.check_deliveries(odd.deliveries(), odd.matches(), tasks=50).collect())
 
 
+def test_corrected_balls_are_shuffled_in_small_parts(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(records, "write_table", lambda df, path: seen.append([int(spark.conf.get(k)) for k in (PARTITIONS, SHUFFLE_BYTES)]) or df)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8", SHUFFLE_BYTES: "128m"}):
+        records.season_standings(spark, f"{data_root}/odd")
+        assert spark.conf.get(SHUFFLE_BYTES) == "128m"
+    assert seen == [[RECORD_PARTITIONS, RECORD_SHUFFLE_BYTES]]
+
+
 def test_tables_of_corrected_balls_are_sorted_in_small_portions(spark, data_root, monkeypatch):
     seen = []
     monkeypatch.setattr(records, "write_table", lambda df, path: seen.append(int(spark.conf.get(SCAN_BYTES))) or df)
