@@ -21,8 +21,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.session import settings
 from crease.sources.sinks import read_if_exists
 
+# Without adaptive execution, which streams turn off for their batches, Spark ignores a request to
+# rebalance rows. Each task would then write a file for every bucket.
+ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Distinct rows over all columns, NULL equal to NULL."""
@@ -88,7 +93,8 @@ def _write_version(rows: DataFrame, target: str, newest: int) -> None:
     spark = rows.sparkSession
     version = max(time.time_ns(), newest + 1)
     folder = f"{target}/rows/_version={version}"
-    rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+    with settings(spark, ADAPTIVE):
+        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
     stored = read_if_exists(spark, folder)
     if stored is not None:
         record = stored.select(F.col("_bucket").alias("bucket"), F.lit(version).alias("version")).distinct()

@@ -186,6 +186,13 @@ def test_live_tables_keep_few_folders_however_many_matches(spark):
     assert matches.distinct().count() == streams.MATCH_BUCKETS
 
 
+def test_live_tables_keep_one_file_for_each_part(spark, data_root, tmp_path):
+    streams.stream_innings_totals(spark, f"{data_root}/sf0.1", str(tmp_path))
+    parts = list(tmp_path.glob("table/rows/*/_bucket=*"))
+    assert len(parts) > 1
+    assert [len(list(part.glob("*.parquet"))) for part in parts] == [1] * len(parts)
+
+
 def test_resent_records_are_remembered_on_disk_by_their_digest(spark, data_root):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
