@@ -207,11 +207,13 @@ def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_cha
     place, drop = unused_name(docs, "row"), unused_name(docs, "drop")
     with temporary_tables(docs.sparkSession):
         dropped = repeated_lines(docs, min_percent, min_chars)
+        few = dropped.count() <= MAX_BROADCAST_ROWS
         dropped = dropped.groupBy(F.col("row").alias(place)).agg(F.collect_list("line_no").alias(drop))
         dropped = written(dropped, "dropped_lines", result=True)
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(drop, i)), "\n")
-    marked = docs.withColumn(place, row_place()).join(dropped, place, "left")
+    # Texts are far larger than the numbers of their repeated lines, so these travel where possible.
+    marked = docs.withColumn(place, row_place()).join(F.broadcast(dropped) if few else dropped, place, "left")
     text = F.when(F.col(drop).isNull(), F.col("text")).otherwise(kept).alias("text")
     return marked.select(
         *[text if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.storage import temporary_tables, written
+from crease.llm.storage import MAX_BROADCAST_ROWS, broadcast_within, temporary_tables, written
+from crease.llm.text_hash import mix
 
 # In groups of more nodes than this, possible pairs are found in blocks.
 SMALL_GROUP = 32
@@ -42,6 +43,8 @@ SKETCH_WORDS = 4
 MOST_SKETCH_WORDS = 1024
 # Keys are searched for common ones in so many portions, as their shuffle is the largest of all.
 KEY_PORTIONS = 4
+# Keys that a task sorts and packs at one time: 16 MB of them.
+PACKED_KEYS = 1 << 20
 # Nodes in a block that is compared by sketches, and possible partners a node may have there.
 SKETCH_BLOCK = 2_000
 DENSE = 16
@@ -59,31 +62,60 @@ def words_for(size: int) -> int:
     return min(MOST_SKETCH_WORDS, max(SKETCH_WORDS, 1 << (max(size, 1) * 2 - 1 >> 6).bit_length()))
 
 
+def _distinct_pairs(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Key and node of the distinct rows in arrays of (key, node), sorted."""
+    key, node = np.concatenate([np.empty((0, 2), dtype=np.int64), *pairs]).T
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+    return key[new], node[new]
+
+
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` (``key``, ``node``) whose key has several nodes, each once.
+    """The rows of ``keys`` (``key``, ``node``) whose key has several nodes.
 
-    The table crosses the network once, sorted over all tasks, and a row stays if
-    the one before or after it has the same key. However many nodes a key has,
-    they spread over tasks. The first and last row of a task stay too, since
-    their neighbours lie in other tasks.
+    Rows cross the network packed by slices of the keys, and each slice is sorted
+    on its own. Where a task finds more than two nodes with a key, two of them
+    tell the key's slice that it is shared; the others are dealt over all slices. However
+    many nodes a key has, they thus spread over tasks. A few of them may be returned twice.
     """
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, node = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)  # the row whose next one is not known yet
-        paired = True
+    slices = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        key, node = _distinct_pairs(pairs)
+        known = np.zeros(len(key), dtype=bool)
+        known[2:] = key[2:] == key[:-2]
+        place = (mix(np.where(known, node, key).view(np.uint64)) % np.uint64(slices)).astype(np.int64) * 2 + known
+        order = np.argsort(place, kind="stable")
+        found, start = np.unique(place[order], return_index=True)
+        parts = np.split(np.stack([key[order], node[order]], axis=1), start[1:]) if len(found) else []
+        columns = [pa.array(found // 2, pa.int32()), pa.array(found % 2 == 1), pa.array([part.tobytes() for part in parts], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["slice", "known", "pairs"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        rows = 0
         for batch in batches:
-            key, node = (np.concatenate([held, batch.column(i).to_numpy()]) for i, held in enumerate((key, node)))
-            new = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]
-            key, node = key[new], node[new]
-            same = key[1:] == key[:-1]
-            stays = np.r_[paired, same]
-            stays[:-1] |= same
-            yield pa.RecordBatch.from_arrays([pa.array(key[:-1][stays[:-1]]), pa.array(node[:-1][stays[:-1]])], names=["key", "node"])
-            key, node, paired = key[-1:], node[-1:], bool(stays[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], names=["key", "node"])
-
-    ranged = keys.select("key", "node").repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-    return ranged.mapInArrow(keep, "key long, node long")
+            held.append(np.stack([batch.column(i).to_numpy() for i in (0, 1)], axis=1))
+            rows += batch.num_rows
+            if rows >= PACKED_KEYS:
+                yield packed(held)
+                held, rows = [], 0
+        yield packed(held)
+
+    def keep(table: pa.Table) -> pa.Table:
+        pairs: tuple[list[np.ndarray], list[np.ndarray]] = [], []
+        for known, part in zip(table["known"].to_pylist(), table["pairs"]):
+            pairs[known].append(np.frombuffer(part.as_buffer(), dtype=np.int64).reshape(-1, 2))
+        key, node = _distinct_pairs(pairs[0])
+        same = key[1:] == key[:-1]
+        shared = np.r_[False, same] | np.r_[same, False] if len(key) else np.empty(0, dtype=bool)
+        more = _distinct_pairs(pairs[1])
+        return pa.table({"key": np.r_[key[shared], more[0]], "node": np.r_[node[shared], more[1]]})
+
+    packs = keys.select("key", "node").mapInArrow(pack, "slice int, known boolean, pairs binary")
+    return packs.groupBy("slice").applyInArrow(keep, "key long, node long")
 
 
 def _described(nodes: DataFrame, sets: DataFrame, node: str) -> DataFrame:
@@ -287,7 +319,8 @@ def key_holders(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     standing = members.join(holders, "key").groupBy("node").agg(F.sum("holders").alias("standing"))
     leaders = members.join(standing, "node").groupBy("key").agg(F.max(F.struct("standing", "node"))["node"].alias("leader"))
     members = written(members.join(leaders, "key").select("key", "node", "leader"), "led_members", result=True)
-    known = sets.filter("keys is not null").select("node", "size", "sketch").join(members.select("node").distinct(), "node", "left_semi")
+    holders = broadcast_within(written(members.select("node").distinct(), "holders"), MAX_BROADCAST_ROWS)
+    known = sets.filter("keys is not null").select("node", "size", "sketch").join(holders, "node", "left_semi")
     return members, written(known.dropDuplicates(["node"]), "known_sets", result=True)
 
 
