@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.set_groups import key_holders, similar_groups, sketches
+from crease.llm.set_groups import SKETCH_WORDS, in_portions, key_holders, similar_groups, sketches
 from crease.llm.storage import MAX_BROADCAST_ROWS, ROW, broadcast_within, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix
 from crease.operators.skew import salted_left_join, split_counts
@@ -35,40 +35,55 @@ _ELSEWHERE = np.random.Generator(np.random.PCG64(7)).integers(0, BANDS * BAND_HA
 _PLACES = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 
-def shingle_hashes(lines: list[str], length: int = SHINGLE_CHARS) -> tuple[np.ndarray, np.ndarray]:
-    """For each sequence of ``length`` characters in the lines: the line's place in the list, and a hash."""
-    padded = [line.ljust(length, "\0") for line in lines]
-    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    counts = np.array([len(line) for line in padded])
-    hashes = np.zeros(len(chars) - length + 1, dtype=np.uint64)
-    for i in range(length):
-        hashes = hashes * np.uint64(0x100000001B3) + chars[i : i + len(hashes)]
-    # Sequences that run into the next line do not count.
-    left = np.repeat(np.cumsum(counts), counts)[: len(hashes)] - np.arange(len(hashes))
-    inside = left >= length
-    return np.repeat(np.arange(len(lines)), counts)[: len(hashes)][inside], mix(hashes[inside])
+def shingle_hashes(lines: list[str], *lengths: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A hash of the character sequence that starts at each character of the lines, for each of the rising ``lengths``.
 
-
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row per line with a key per band of its MinHash signature.
+    The first array returned has the line's place in the list. Where a sequence would run into the
+    next line, the hash of the line's first one stands again, so that each line's set is complete.
+    """
+    longest = lengths[-1]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    text = "".join(line.ljust(longest, "\0") for line in lines) + "\0" * (longest - 1)
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    padded = np.maximum(sizes, longest)
+    ends = np.cumsum(padded)
+    starts, count = ends - padded, len(chars) - longest + 1
+    found, sums, done = [], np.zeros(count, dtype=np.uint64), 0
+    for length in lengths:
+        for i in range(done, length):
+            sums *= np.uint64(0x100000001B3)
+            sums += chars[i : i + count]
+        done = length
+        hashes = sums.copy()
+        last = starts + np.maximum(sizes, length) - length
+        for back in range(1, longest):
+            over = ends - back > last
+            hashes[ends[over] - back] = hashes[starts[over]]
+        found.append(mix(hashes))
+    return np.repeat(np.arange(len(lines)), padded), found
+
+
+def band_keys(line: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+    """One row for each of ``count`` lines with a key per band of its MinHash signature.
 
     One hash function serves all places: each hash competes for the place its
     top half names, and empty places borrow from others in a fixed random order.
     """
     size = BANDS * BAND_HASHES
-    line, hashes = shingle_hashes(lines, SIGNED_CHARS)
     none = np.uint64(2**64 - 1)
-    signature = np.full(len(lines) * size, none)
+    signature = np.full(count * size, none)
     place = ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
     np.minimum.at(signature, line * size + place, hashes & np.uint64(2**32 - 1))
-    signature = signature.reshape(len(lines), size)
     filled = signature.copy()
+    empty = np.flatnonzero(filled == none)
     for elsewhere in _ELSEWHERE:
-        row, column = np.nonzero(filled == none)
-        if not len(row):
+        if not len(empty):
             break
-        filled[row, column] = signature[row, elsewhere[column]]
-    keys = np.tile(_PLACES, (len(lines), 1))
+        column = empty % size
+        filled[empty] = signature[empty - column + elsewhere[column]]
+        empty = empty[filled[empty] == none]
+    filled = filled.reshape(count, size)
+    keys = np.tile(_PLACES, (count, 1))
     for i in range(BAND_HASHES):
         keys = mix(keys ^ filled[:, i::BAND_HASHES])
     return keys
@@ -86,20 +101,28 @@ def _portions(lines: list[str], most_chars: int = 1 << 16) -> Iterator[tuple[int
         yield start, len(lines)
 
 
-def distinct_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct character sequences of each line as sorted entries: its place in the list and 40 bits of hash."""
-    place, hashes = shingle_hashes(lines)
+def _distinct(place: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Sorted with its line's place in front, a sequence stands next to its repeats.
-    entries = np.sort((place.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24)))
-    entries = entries[np.r_[True, entries[1:] != entries[:-1]]]
+    entries = (place.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24))
+    entries.sort()
+    new = np.ones(len(entries), dtype=bool)
+    np.not_equal(entries[1:], entries[:-1], out=new[1:])
+    entries = entries[new]
     return (entries >> np.uint64(40)).astype(np.int64), entries
 
 
-def described(lines: list[str]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+def distinct_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct character sequences of each line as sorted entries: its place in the list and 40 bits of hash."""
+    place, (hashes,) = shingle_hashes(lines, SHINGLE_CHARS)
+    return _distinct(place, hashes)
+
+
+def described(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Size and sketch of each line's set, and its band keys."""
-    place, entries = distinct_shingles(lines)
+    line, (hashes, signed) = shingle_hashes(lines, SHINGLE_CHARS, SIGNED_CHARS)
+    place, entries = _distinct(line, hashes)
     sizes = np.bincount(place, minlength=len(lines))
-    return list(zip(sizes.tolist(), sketches(place, entries, len(lines)), band_keys(lines).view(np.int64)))
+    return sizes, sketches(place, entries, len(lines)), band_keys(line, signed, len(lines))
 
 
 def line_links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
@@ -135,11 +158,11 @@ def line_fragments(texts: DataFrame) -> DataFrame:
     return texts.select("node", "line").mapInArrow(sets, "node long, fragment int, grams array<long>, size int")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``line_no``, ``node`` (equal lines are one) and ``line`` of all lines that are not blank."""
+def _all_lines(docs: DataFrame) -> DataFrame:
+    """``row``, ``doc_id``, ``line_no``, ``node`` (equal lines are one) and ``line`` of all lines."""
     rows = docs.select(row_place(), F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.col("line").rlike(r"[^\s\p{Z}]")).select("row", "doc_id", "line_no", F.xxhash64("line").alias("node"), "line")
+    return lines.select("row", "doc_id", "line_no", F.xxhash64("line").alias("node"), "line")
 
 
 def repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
@@ -155,22 +178,29 @@ def repeated_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, min_chars: i
         for batch in batches:
             nodes, lines = batch.column(3).to_pylist(), batch.column(4).to_pylist()
             new = [i for i, node in enumerate(nodes) if len(lines[i]) >= min_chars and not (node in seen or seen.add(node))]
-            sets: list[tuple] = [(None, None, None)] * len(nodes)
-            for start, end in _portions([lines[i] for i in new]):
-                for i, found in zip(new[start:end], described([lines[i] for i in new[start:end]])):
-                    sets[i] = found
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            columns = [pa.array([x[i] for x in sets], kind) for i, kind in enumerate(kinds)]
+            given = np.zeros(len(nodes), dtype=bool)
+            given[new] = True
+            texts = [lines[i] for i in new]
+            parts = [described(texts[start:end]) for start, end in _portions(texts)] or [described([])]
+            sizes, sketch, keys = (np.concatenate(part) for part in zip(*parts))
+            size = np.zeros(len(nodes), dtype=np.int64)
+            size[new] = sizes
+            ends = np.r_[0, np.cumsum(given)] * SKETCH_WORDS
+            columns = [
+                pa.array(size, mask=~given),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.r_[~given, False]), pa.array(sketch.ravel())),
+                in_portions(keys.ravel(), given * BANDS, given),
+            ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], names=["row", "doc_id", "line_no", "node", "size", "sketch", "keys"])
 
     def load(wanted: DataFrame) -> DataFrame:
         """The text of each line wanted, once."""
         wanted = broadcast_within(written(wanted, "wanted_lines"), MAX_BROADCAST_ROWS)
-        return _lines(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
+        return _all_lines(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
 
     with temporary_tables(docs.sparkSession):
         with temporary_tables(docs.sparkSession):
-            signed = _lines(docs).mapInArrow(sign, f"{ROW}, doc_id long, line_no int, node long, size long, sketch array<long>, keys array<long>")
+            signed = _all_lines(docs).filter(F.col("line").rlike(r"[^\s\p{Z}]")).mapInArrow(sign, f"{ROW}, doc_id long, line_no int, node long, size long, sketch array<long>, keys array<array<long>>")
             signed = written(signed, "signed_lines")
             members, known = key_holders(signed)
             # Keys and sketches are most of the table; the rest is kept without them.

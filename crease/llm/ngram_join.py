@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.set_groups import key_holders, similar_groups, sketches, words_for
+from crease.llm.set_groups import in_portions, key_holders, similar_groups, sketches, words_for
 from crease.llm.storage import MAX_BROADCAST_ROWS, ROW, broadcast_within, row_place, stored, temporary_tables, unused_name, written
 from crease.llm.text_hash import mix, windows, word_hashes
 
@@ -106,12 +106,15 @@ def _documents(docs: DataFrame, n: int, min_percent: int) -> DataFrame:
                     seen.add(node)
                     sketch = sketches(np.zeros(len(grams), dtype=np.int64), grams, 1, words_for(len(grams)))[0]
                     found.append((node, len(grams), sketch, fragment_keys(grams, min_percent).view(np.int64)))
-            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
             columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds)]
+            given = np.array([x[3] is not None for x in found], dtype=bool)
+            keys = [np.empty(0, dtype=np.int64) if x[3] is None else x[3] for x in found]
+            columns.append(in_portions(np.concatenate([np.empty(0, dtype=np.int64), *keys]), np.array([len(x) for x in keys], dtype=np.int64), given))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["row", "doc_id", "node", "size", "sketch", "keys"])
 
     rows = docs.select(row_place(), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(scan, f"{ROW}, doc_id long, node long, size long, sketch array<long>, keys array<long>")
+    return rows.mapInArrow(scan, f"{ROW}, doc_id long, node long, size long, sketch array<long>, keys array<array<long>>")
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:

@@ -51,9 +51,9 @@ DENSE = 16
 
 
 def sketches(place: np.ndarray, hashes: np.ndarray, count: int, words: int = SKETCH_WORDS) -> np.ndarray:
-    """A row of ``words`` integers for each of ``count`` sets, given as (set, distinct member hash) entries."""
+    """A row of ``words`` integers, a power of two, for each of ``count`` sets, given as (set, distinct member hash) entries."""
     bits = 64 * words
-    turned = np.bincount(place * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=count * bits)
+    turned = np.bincount(place * bits + (hashes & np.uint64(bits - 1)).astype(np.int64), minlength=count * bits)
     return np.packbits((turned & 1).astype(bool).reshape(count, bits), axis=1).view(np.int64)
 
 
@@ -62,19 +62,36 @@ def words_for(size: int) -> int:
     return min(MOST_SKETCH_WORDS, max(SKETCH_WORDS, 1 << (max(size, 1) * 2 - 1 >> 6).bit_length()))
 
 
+def in_portions(keys: np.ndarray, counts: np.ndarray, given: np.ndarray) -> pa.ListArray:
+    """A row of ``KEY_PORTIONS`` lists for each set: its keys, dealt by their value.
+
+    ``keys`` holds those of all sets in turn, ``counts`` how many each has. Rows where ``given`` is false are null.
+    """
+    starts = np.r_[0, np.cumsum(given)] * KEY_PORTIONS  # a null row takes no room
+    place = np.repeat(starts[:-1], counts) + (keys.view(np.uint64) % np.uint64(KEY_PORTIONS)).astype(np.int64)
+    ends = np.cumsum(np.bincount(place, minlength=starts[-1]))
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(keys.view(np.int64)[np.argsort(place, kind="stable")]))
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32(), mask=np.r_[~given, False]), lists)
+
+
 def _distinct_pairs(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Key and node of the distinct rows in arrays of (key, node), sorted."""
     key, node = np.concatenate([np.empty((0, 2), dtype=np.int64), *pairs]).T
-    order = np.lexsort((node, key))
+    order = np.argsort(key)
     key, node = key[order], node[order]
+    # Most keys stand alone; only where one repeats are its nodes sorted, too.
+    same = key[1:] == key[:-1]
+    tied = np.flatnonzero(np.r_[False, same] | np.r_[same, False]) if len(key) else np.empty(0, dtype=np.int64)
+    node[tied] = node[tied][np.lexsort((node[tied], key[tied]))]
     new = np.ones(len(key), dtype=bool)
     new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
     return key[new], node[new]
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` (``key``, ``node``) whose key has several nodes.
+    """The pairs ``key`` and ``node`` in ``keys`` whose key has several nodes.
 
+    A row of ``keys`` holds a ``node`` and, as ``key``, one key or a list of them.
     Rows cross the network packed by slices of the keys, and each slice is sorted
     on its own. Where a task finds more than two nodes with a key, two of them
     tell the key's slice that it is shared; the others are dealt over all slices. However
@@ -87,7 +104,7 @@ def shared_keys(keys: DataFrame) -> DataFrame:
         known = np.zeros(len(key), dtype=bool)
         known[2:] = key[2:] == key[:-2]
         place = (mix(np.where(known, node, key).view(np.uint64)) % np.uint64(slices)).astype(np.int64) * 2 + known
-        order = np.argsort(place, kind="stable")
+        order = np.argsort(place.astype(np.min_scalar_type(2 * slices)), kind="stable")
         found, start = np.unique(place[order], return_index=True)
         parts = np.split(np.stack([key[order], node[order]], axis=1), start[1:]) if len(found) else []
         columns = [pa.array(found // 2, pa.int32()), pa.array(found % 2 == 1), pa.array([part.tobytes() for part in parts], pa.binary())]
@@ -97,8 +114,11 @@ def shared_keys(keys: DataFrame) -> DataFrame:
         held: list[np.ndarray] = []
         rows = 0
         for batch in batches:
-            held.append(np.stack([batch.column(i).to_numpy() for i in (0, 1)], axis=1))
-            rows += batch.num_rows
+            key, node = batch.column(0), batch.column(1).to_numpy()
+            if pa.types.is_list(key.type):
+                node, key = np.repeat(node, key.value_lengths().fill_null(0).to_numpy()), key.flatten()
+            held.append(np.stack([key.to_numpy(), node], axis=1))
+            rows += len(node)
             if rows >= PACKED_KEYS:
                 yield packed(held)
                 held, rows = [], 0
@@ -306,12 +326,13 @@ def _pair(first: str, second: str) -> list[Column]:
 def key_holders(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What ``similar_groups`` needs of ``sets``, in two tables that outlive the ``temporary_tables`` this is called in.
 
-    ``sets`` is a stored table with ``node``, ``size``, ``sketch`` and ``keys`` of every set, in which
-    sets may repeat. The first table returned has ``key``, ``node`` and ``leader`` for the keys that
+    ``sets`` is a stored table with ``node``, ``size``, ``sketch`` and ``keys`` (from ``in_portions``) of every
+    set, in which sets may repeat. The first table returned has ``key``, ``node`` and ``leader`` for the keys that
     several nodes share, the second ``node``, ``size`` and ``sketch`` of these nodes.
     """
-    keys = sets.select("node", F.explode("keys").alias("key"))
-    portions = [written(shared_keys(keys.filter(F.pmod("key", F.lit(KEY_PORTIONS)) == i)), "members") for i in range(KEY_PORTIONS)]
+    # Keys reach the tasks as lists: a row for each would cost far more than the keys themselves.
+    keyed = sets.filter("keys is not null")
+    portions = [written(shared_keys(keyed.select(F.col("keys")[i].alias("key"), "node")), "members") for i in range(KEY_PORTIONS)]
     members = reduce(DataFrame.unionAll, portions)
 
     # The node that shares most keys with others leads each key it has.
